@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,13 +77,30 @@ def product_vectors(pairs: DataFrame, eligible: DataFrame) -> DataFrame:
         .select(F.transform("b", lambda x: x["z"]).alias("base"))
     z = F.when(F.col("sd") > 0, (F.col("v") - F.col("mean")) / F.col("sd")).otherwise(F.lit(0.0))
     rows = (cells.join(stats, "j")
-            .groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", z.alias("z")))).alias("m")))
-    dense = rows.crossJoin(F.broadcast(base)).select(
-        "i", F.transform("base", lambda v, j: F.coalesce(F.element_at("m", j), v)).alias("features"))
+            .groupBy("i").agg(F.collect_list("j").alias("idx"), F.collect_list(z).alias("val")))
+    dense = rows.crossJoin(F.broadcast(base)).select("i", _densify("base", "idx", "val").alias("features"))
     return dense.join(e_side.withColumnRenamed("position", "i"), "i").select("product", "features")
 
 
-def _vectors(vectors: DataFrame) -> DataFrame:
+def _densify(base, idx, val):
+    """Dense rows: each row's non-zero cells overlaid on the column defaults.
+
+    A pandas UDF (Arrow batches, one NumPy index assignment per row); the body
+    is a closure so that workers need only NumPy and pandas.
+    """
+
+    def overlay(b_s: pd.Series, i_s: pd.Series, v_s: pd.Series) -> pd.Series:
+        out = []
+        for b, i, v in zip(b_s, i_s, v_s):
+            d = np.asarray(b, dtype=float).copy()
+            d[np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=float)
+            out.append(d)
+        return pd.Series(out)
+
+    return F.pandas_udf(overlay, "array<double>")(base, idx, val)
+
+
+def _as_ml_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("product", array_to_vector("features").alias("fv"))
 
 
@@ -94,41 +112,57 @@ def cluster_means(vectors: DataFrame, labels: DataFrame, label_col: str = "clust
 
 
 def labelling_cost(vectors: DataFrame, labels: DataFrame, label_col: str = "cluster") -> float:
-    """Within-cluster sum of squared Euclidean distances to the cluster means."""
-    coords = vectors.select("product", F.posexplode("features").alias("j", "x"))
-    means = cluster_means(vectors, labels, label_col)
-    joined = coords.join(labels.select("product", label_col), "product").join(means, [label_col, "j"])
-    return float(joined.agg(F.sum((F.col("x") - F.col("mu")) ** 2)).first()[0] or 0.0)
+    """Within-cluster sum of squared Euclidean distances to the cluster means.
+
+    One aggregation: per cluster, sum_i |x_i|^2 - |sum_i x_i|^2 / n_c.
+    """
+    data = vectors.join(labels.select("product", label_col), "product").select(
+        label_col, array_to_vector("features").alias("fv"),
+        F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x).alias("sq"))
+    per = data.groupBy(label_col).agg(Summarizer.sum(F.col("fv")).alias("s"), F.sum("sq").alias("sq"),
+                                      F.count(F.lit(1)).alias("n"))
+    arr = vector_to_array("s")
+    norm = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x)
+    row = per.agg(F.sum(F.col("sq") - norm / F.col("n"))).first()
+    return float(row[0] or 0.0)
 
 
 def fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int = 300):
-    """One seeded MLlib K-means run to convergence; returns ``product, cluster``."""
-    data = _vectors(vectors)
+    """One seeded MLlib K-means run to convergence.
+
+    Returns ``(labels, cost)``: ``product, cluster`` checkpointed to the shared
+    folder, and MLlib's training cost. With ``tol=0`` the run stops only when no
+    centre moves, so the centres are the means of the final clusters and the
+    cost is the within-cluster sum of squares of the returned labelling.
+    """
+    data = _as_ml_vectors(vectors)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="fv",
                    predictionCol="cluster").fit(data)
-    return model.transform(data).select("product", F.col("cluster").cast("int"))
+    labels = model.transform(data).select("product", F.col("cluster").cast("int")).checkpoint(eager=True)
+    return labels, float(model.summary.trainingCost)
+
+
+def _fit_all(vectors: DataFrame, runs: list[tuple[int, int]], parallel: int = 4):
+    """Fit several (k, seed) runs as concurrent Spark jobs from a small thread pool."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(runs)))) as pool:
+        return list(pool.map(lambda ks: fit_kmeans(vectors, ks[0], ks[1]), runs))
 
 
 def kmeans_segments(vectors: DataFrame, k: int = 4, n_init: int = 10, seeds=None) -> DataFrame:
     """Best of ``n_init`` seeded K-means runs by within-cluster cost.
 
     Returns ``product, cluster, cost``; clusters are renumbered 0..k'-1 over the
-    non-empty ones.
+    non-empty ones, and ``cost`` is recomputed from the returned labelling.
     """
-    vectors = vectors.persist()
     n = vectors.count()
-    k = max(1, min(k, n))
-    best = None
-    for seed in (seeds or range(n_init)):
-        labels = fit_kmeans(vectors, k, seed).persist()
-        cost = labelling_cost(vectors, labels)
-        if best is None or cost < best[0] - 1e-12:
-            best = (cost, labels)
-        else:
-            labels.unpersist()
-    if best is None:
+    if n == 0:
         return vectors.sparkSession.createDataFrame([], "product string, cluster int, cost double")
-    cost, labels = best
+    k = max(1, min(k, n))
+    fits = _fit_all(vectors, [(k, seed) for seed in (seeds or range(n_init))])
+    labels, _ = min(fits, key=lambda f: f[1])
+    cost = labelling_cost(vectors, labels)
     dense = labels.select("cluster").distinct().withColumn(
         "new", F.dense_rank().over(Window.orderBy("cluster")) - 1)
     return (labels.join(F.broadcast(dense), "cluster")
@@ -182,10 +216,13 @@ def silhouette_values(vectors: DataFrame, labels: DataFrame, label_cols: list[st
         return vectors.sparkSession.createDataFrame([], "product string, labelling int, cluster int, s double")
     n_blocks = (n + block_size - 1) // block_size
     v = v.withColumn("_blk", (F.col("_pos") / F.lit(block_size)).cast("int"))
+    # Both sides are fresh projections of ``v`` so that their columns have
+    # distinct identities in the cogroup.
     left = v.select(F.col("_blk").alias("bi"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("bj"),
-                    "product", "features")
+                    F.col("product").alias("product"), F.col("features").alias("features"))
     right = v.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("bi"), F.col("_blk").alias("bj"),
-                     "product", "features", *label_cols)
+                     F.col("product").alias("product"), F.col("features").alias("features"),
+                     *[F.col(c).alias(c) for c in label_cols])
     schema = "product string, labelling int, cluster int, dist double, n long"
     sums = (left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj"))
             .applyInPandas(_block_sums(label_cols), schema))
@@ -218,13 +255,12 @@ def select_k(vectors: DataFrame, k_min: int = 2, k_max: int = 8, seed: int = 42)
     ks = list(range(max(2, k_min), min(n - 1, k_max) + 1))
     labels = vectors.select("product")
     kept = []
-    for k in ks:
-        fit = fit_kmeans(vectors, k, seed).withColumnRenamed("cluster", f"k_{k}")
-        if fit.select(f"k_{k}").distinct().count() < k:
+    for k, (fit, _) in zip(ks, _fit_all(vectors, [(k, seed) for k in ks])):
+        if fit.select("cluster").distinct().count() < k:
             continue
-        labels = labels.join(fit, "product")
+        labels = labels.join(fit.withColumnRenamed("cluster", f"k_{k}"), "product")
         kept.append(k)
-    labels = labels.persist()
+    labels = labels.checkpoint(eager=True)
     if not kept:
         return spark.createDataFrame([], "k int, n_clusters int, silhouette double, chosen boolean"), labels
     cols = [f"k_{k}" for k in kept]

@@ -12,7 +12,7 @@ from cartlens.operators.rules import top_rules
 from cartlens.plans.common import MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, mined
 from cartlens.plans.segment_jobs import MIN_FREQUENCY, segments_from_vectors
 from cartlens.operators import segments as seg
-from cartlens.session import new_work_path, path_exists
+from cartlens.session import checkpoint_root, new_work_path, path_exists
 from cartlens.sources import results
 from cartlens.sources.feed import BASKET_COLUMNS
 
@@ -120,6 +120,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None =
     ones, and returns a one-row summary.
     """
     out = out_path or new_work_path(spark, "analysis")
+    checkpoint_root(spark)
     from cartlens.plans.common import raw_rows
     from cartlens.sources.feed import clean_feed
 
@@ -139,8 +140,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None =
     seed_row = recs.first() if recs is not None else None
     n_recs = recs.count() if recs is not None else 0
     freq = profile.item_counts(b)
-    eligible = seg.eligible_products(freq, MIN_FREQUENCY).persist()
-    vectors = seg.product_vectors(seg.co_occurrence(b), eligible).persist()
+    eligible = seg.eligible_products(freq, MIN_FREQUENCY).checkpoint(eager=True)
+    vectors = seg.product_vectors(seg.co_occurrence(b), eligible).checkpoint(eager=True)
     segments = segments_from_vectors(vectors, eligible).persist()
     results.write_table(segments.select("product", "frequency", "cluster"), f"{out}/segments")
     seg_row = segments.select("n_clusters", "silhouette").first()

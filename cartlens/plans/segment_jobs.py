@@ -9,7 +9,7 @@ from cartlens.operators import segments as seg
 from cartlens.operators.catalog import placed_products
 from cartlens.operators.profile import item_counts
 from cartlens.plans.common import baskets
-from cartlens.session import new_work_path
+from cartlens.session import checkpoint_root, new_work_path
 from cartlens.sources.results import read_segments, read_segments_csv, write_segments_csv, write_table
 from cartlens.sources.tables import read_table
 
@@ -25,9 +25,17 @@ def eligible_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Eligible products and their vectors, checkpointed to the shared folder.
+
+    K-means, the silhouette and PCA each run many jobs over the vectors; a
+    reliable checkpoint cuts the long lineage behind them (so planning every
+    job stays cheap) and lets a lost executor's blocks be re-read rather than
+    recomputed from the baskets.
+    """
+    checkpoint_root(spark)
     b = baskets(spark, data_dir)
-    eligible = seg.eligible_products(item_counts(b), MIN_FREQUENCY).persist()
-    vectors = seg.product_vectors(seg.co_occurrence(b), eligible).persist()
+    eligible = seg.eligible_products(item_counts(b), MIN_FREQUENCY).checkpoint(eager=True)
+    vectors = seg.product_vectors(seg.co_occurrence(b), eligible).checkpoint(eager=True)
     return vectors, eligible
 
 
@@ -44,7 +52,7 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean silhouette of the shelf-plan aisles over the product vectors."""
     vectors = _vectors(spark, data_dir)[0]
     placed = placed_products(read_table(spark, data_dir, "shelf_plan"))
-    labels = vectors.select("product").join(placed, "product").persist()
+    labels = vectors.select("product").join(placed, "product").checkpoint(eager=True)
     if labels.select("aisle").distinct().count() < 2:
         return spark.createDataFrame([], "product string, aisle int, s double")
     sil = seg.silhouette_values(vectors, labels.select("product", F.col("aisle").alias("aisle_label")),
