@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import catalog
 from cartlens.operators.profile import item_counts
 from cartlens.operators.rules import rule_products
-from cartlens.plans.common import baskets, default_rules
+from cartlens.plans.common import BASKETS_CTE, DEFAULT_RULES_WITH, baskets, default_rules
 from cartlens.sources.tables import read_table
 
 
@@ -46,3 +46,52 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.largest_segment(segment_summary(spark, data_dir), "aisle")
+
+
+# Reference SQL (DuckDB, input tables registered as views) for the tests.
+_CATALOG_WITH = f"""{DEFAULT_RULES_WITH},
+rp AS (SELECT DISTINCT unnest(list_concat(antecedents, consequents)) AS product FROM rules),
+placed AS (SELECT product, aisle FROM shelf_plan WHERE aisle IS NOT NULL),
+unseg AS (SELECT product FROM rp WHERE product NOT IN (SELECT product FROM placed)),
+aisles AS (
+  SELECT aisle::INTEGER AS id, 'Aisle ' || (aisle + 1)::VARCHAR AS name, list_sort(list(product)) AS products
+  FROM placed GROUP BY aisle
+  UNION ALL
+  SELECT -1, 'Other products', list_sort(list(product)) FROM unseg HAVING count(*) > 0)"""
+
+UNSEGMENTED_PRODUCTS_SQL = f"{_CATALOG_WITH} SELECT product FROM unseg"
+
+BUILD_AISLES_SQL = f"{_CATALOG_WITH} SELECT id, name, products, len(products)::INTEGER AS n_products FROM aisles"
+
+SEARCH_CATALOG_SQL = f"""{_CATALOG_WITH}
+SELECT id, name, kept AS products, len(kept)::INTEGER AS n_hits
+FROM (SELECT id, name, list_filter(products, lambda x: contains(lower(x), 'cream')) AS kept FROM aisles)
+WHERE len(kept) > 0"""
+
+_SEGMENT_WITH = f"""WITH {BASKETS_CTE},
+counts AS (SELECT item AS product, count(*) AS frequency FROM (SELECT unnest(items) AS item FROM baskets) GROUP BY item),
+seg AS (SELECT p.product, p.aisle, coalesce(c.frequency, 0) AS frequency
+        FROM (SELECT product, aisle FROM shelf_plan WHERE aisle IS NOT NULL) p LEFT JOIN counts c USING (product)),
+r AS (SELECT *, row_number() OVER (PARTITION BY aisle ORDER BY frequency DESC, product) AS rn FROM seg),
+summary AS (
+  SELECT aisle::INTEGER AS aisle, count(*) AS size,
+         round_even(count(*) / (SELECT count(*) FROM seg) * 1000, 0) / 1000 AS share,
+         list(product ORDER BY rn) FILTER (WHERE rn <= 5) AS top_products
+  FROM r GROUP BY aisle)"""
+
+SEGMENT_SUMMARY_SQL = f"{_SEGMENT_WITH} SELECT * FROM summary"
+
+LARGEST_SEGMENT_SQL = f"{_SEGMENT_WITH} SELECT * FROM summary ORDER BY size DESC, aisle LIMIT 1"
+
+TAG_PRODUCTS_SQL = f"""WITH {BASKETS_CTE},
+products AS (SELECT DISTINCT unnest(items) AS product FROM baskets),
+v AS (SELECT product, list_filter([lower(product),
+        CASE WHEN suffix(lower(product), 'ies') THEN regexp_replace(lower(product), 'ies$', 'y') END,
+        CASE WHEN suffix(lower(product), 'es') THEN regexp_replace(lower(product), 'es$', '') END,
+        CASE WHEN suffix(lower(product), 's') THEN regexp_replace(lower(product), 's$', '') END],
+        lambda x: x IS NOT NULL) AS variants FROM products),
+hits AS (SELECT v.product, t.priority, t.tag FROM v, tag_patterns t
+         WHERE len(list_filter(v.variants, lambda x: regexp_matches(x, t.pattern))) > 0),
+best AS (SELECT product, arg_min(tag, priority) AS tag, min(priority) AS priority FROM hits GROUP BY product)
+SELECT p.product, coalesce(best.tag, 'other') AS tag, best.priority::INTEGER AS priority
+FROM products p LEFT JOIN best USING (product)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import profile
-from cartlens.plans.common import baskets, raw_rows
+from cartlens.plans.common import BASKETS_CTE, baskets, raw_rows
 from cartlens.session import new_work_path
 from cartlens.sources import csv_lines
 from cartlens.sources.feed import BASKET_COLUMNS
@@ -54,3 +54,23 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, raw width, cleaned baskets and distinct products in one row."""
     rows = raw_rows(spark, data_dir)
     return profile.ingest_summary(rows, baskets(spark, data_dir))
+
+
+# Reference SQL (DuckDB, input tables registered as views) for the tests.
+MISSING_PROFILE_SQL = """
+WITH w AS (SELECT count(*) AS n_rows, greatest(coalesce(max(len(cells)), 0), 1) AS w FROM basket_rows),
+present AS (SELECT p - 1 AS position, count(*) AS n_present
+            FROM (SELECT unnest(cells) AS cell, generate_subscripts(cells, 1) AS p FROM basket_rows)
+            WHERE cell IS NOT NULL GROUP BY p)
+SELECT g.position::INTEGER AS position, w.n_rows, (w.n_rows - coalesce(present.n_present, 0))::BIGINT AS n_missing,
+       (w.n_rows - coalesce(present.n_present, 0)) / w.n_rows AS share_missing
+FROM w, (SELECT unnest(range(0, (SELECT w FROM w))) AS position) g
+LEFT JOIN present ON present.position = g.position"""
+
+INGEST_SUMMARY_SQL = f"""WITH {BASKETS_CTE}
+SELECT (SELECT count(*) FROM basket_rows) AS raw_rows,
+       (SELECT count(DISTINCT basket_id) FROM basket_rows) AS distinct_baskets,
+       (SELECT coalesce(max(len(cells)), 0) FROM basket_rows)::INTEGER AS raw_width,
+       (SELECT count(*) FROM baskets) AS n_baskets,
+       (SELECT count(DISTINCT item) FROM (SELECT unnest(items) AS item FROM baskets)) AS n_products,
+       (SELECT count(DISTINCT basket_id) FROM basket_rows) - (SELECT count(*) FROM baskets) AS n_dropped"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import recommend as rec
 from cartlens.operators.mining import Miner, association_rules
-from cartlens.plans.common import MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, mined
+from cartlens.plans.common import DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, mined
 from cartlens.session import new_work_path
 from cartlens.sources.results import read_table_at, write_table
 from cartlens.sources.tables import read_table
@@ -56,3 +56,28 @@ def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cutoff: str
     itemsets = miner._keep(miner.itemsets(MIN_SUPPORT, MAX_LEN))
     rules = miner._keep(association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()))
     return rec.holdout_hit_rate(rules, test, 5)
+
+
+# Reference SQL (DuckDB, input tables registered as views) for the tests.
+_MATCH_WITH = f"""{DEFAULT_RULES_WITH},
+lb AS (SELECT basket_id, list_sort(list_distinct(list_transform(items, lambda x: lower(x)))) AS b_set FROM baskets),
+lr AS (SELECT *, list_sort(list_distinct(list_transform(antecedents, lambda x: lower(x)))) AS a_set,
+              list_sort(list_distinct(list_transform(consequents, lambda x: lower(x)))) AS c_set FROM rules),
+m AS (SELECT lb.basket_id, lr.antecedents, lr.consequents,
+             len(list_intersect(lb.b_set, lr.a_set)) / len(lr.a_set) AS coverage, lr.confidence, lr.lift,
+             lb.b_set, lr.a_set, lr.c_set
+      FROM lb JOIN lr ON len(list_intersect(lb.b_set, lr.a_set)) > 0)"""
+
+MATCH_RULES_SQL = f"{_MATCH_WITH} SELECT basket_id, antecedents, consequents, coverage, confidence, lift FROM m"
+
+RECOMMEND_SQL = f"""{_MATCH_WITH},
+o AS (SELECT basket_id, coverage, confidence, lift, a_set, c_set, antecedents, consequents,
+             unnest(list_filter(c_set, lambda x: NOT list_contains(b_set, x))) AS product FROM m),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY basket_id, product ORDER BY coverage DESC,
+                                 lift DESC, confidence DESC, a_set, c_set, antecedents, consequents) AS r FROM o)
+         WHERE r = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY basket_id ORDER BY coverage DESC, lift DESC, confidence DESC,
+                                        a_set, c_set, product) AS rank FROM best)
+SELECT basket_id, rank::INTEGER AS rank, product, coverage, round_even(confidence * 1000, 0) / 1000 AS confidence,
+       round_even(lift * 100, 0) / 100 AS lift, array_to_string(a_set, ', ') AS rule
+FROM ranked WHERE rank <= 5"""

@@ -9,8 +9,8 @@ from cartlens.operators import rules as R
 from cartlens.operators.mining import (RULE_COLUMNS, Miner, adaptive_mining as _adaptive, association_rules,
                                        frequent_itemsets as _itemsets, rule_metrics as _metrics)
 from cartlens.operators.quality import utc_month
-from cartlens.plans.common import (MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets,
-                                   default_rule_metrics, default_rules, mined)
+from cartlens.plans.common import (BASKETS_CTE, DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT,
+                                   RULE_METRICS_CTE, baskets, default_rule_metrics, default_rules, mined)
 from cartlens.sources.tables import read_table
 
 
@@ -114,3 +114,71 @@ def monthly_rule_drift(spark: SparkSession, data_dir: str, first: str = "2026-01
     per_rule = rules.groupBy("antecedents", "consequents").agg(
         F.count(F.lit(1)).alias("n_months"), F.first("month").alias("month"), F.first("lift").alias("lift"))
     return per_rule.where(F.col("n_months") == 1).select("antecedents", "consequents", "month", "lift")
+
+
+# Reference SQL (DuckDB, input tables registered as views) for the tests.
+FREQUENT_ITEMSETS_SQL = f"{DEFAULT_RULES_WITH} SELECT itemsets, n_items, freq, support FROM itemsets"
+
+ASSOCIATION_RULES_SQL = f"{DEFAULT_RULES_WITH} SELECT * FROM rules"
+
+RULE_METRICS_SQL = f"{DEFAULT_RULES_WITH}, {RULE_METRICS_CTE} SELECT * FROM metrics"
+
+TOP_ITEMSETS_SQL = f"""{DEFAULT_RULES_WITH}
+SELECT (row_number() OVER (ORDER BY support DESC, itemsets))::INTEGER AS rank, itemsets, freq, support
+FROM itemsets ORDER BY support DESC, itemsets LIMIT 10"""
+
+TOP_RULES_SQL = f"""{DEFAULT_RULES_WITH}
+SELECT (row_number() OVER (ORDER BY lift DESC, antecedents, consequents))::INTEGER AS rank,
+       antecedents, consequents, support, confidence, lift
+FROM rules ORDER BY lift DESC, antecedents, consequents LIMIT 20"""
+
+TOP_COMBINATIONS_SQL = f"""{DEFAULT_RULES_WITH}
+SELECT (row_number() OVER (ORDER BY lift DESC, antecedents, consequents))::INTEGER AS rank,
+       antecedents, consequents, round_even(support * 10000, 0) / 10000 AS support,
+       round_even(confidence * 10000, 0) / 10000 AS confidence, round_even(lift * 100, 0) / 100 AS lift
+FROM rules ORDER BY lift DESC, antecedents, consequents LIMIT 10"""
+
+SCALE_RULE_METRICS_SQL = f"""{DEFAULT_RULES_WITH},
+top AS (SELECT (row_number() OVER (ORDER BY lift DESC, antecedents, consequents))::INTEGER AS rank, support,
+               confidence, lift FROM rules ORDER BY lift DESC, antecedents, consequents LIMIT 20)
+SELECT rank, support / max(support) OVER () AS support_scaled, confidence / max(confidence) OVER () AS confidence_scaled,
+       CASE WHEN max(lift) OVER () > min(lift) OVER ()
+            THEN (lift - min(lift) OVER ()) / (max(lift) OVER () - min(lift) OVER ()) ELSE 0.5 END AS lift_scaled
+FROM top"""
+
+RULE_PRODUCTS_SQL = f"""{DEFAULT_RULES_WITH}
+SELECT DISTINCT unnest(list_concat(antecedents, consequents)) AS product FROM rules"""
+
+SEARCH_RULES_SQL = f"""{DEFAULT_RULES_WITH}
+SELECT * FROM rules
+WHERE len(list_filter(list_concat(antecedents, consequents), lambda x: contains(lower(x), 'cream'))) > 0"""
+
+THRESHOLD_RULES_SQL = f"{DEFAULT_RULES_WITH} SELECT * FROM rules WHERE confidence >= 0.3 AND lift >= 2.0"
+
+EXPLORE_RULES_SQL = f"""{DEFAULT_RULES_WITH}
+SELECT (row_number() OVER (ORDER BY confidence DESC, antecedents, consequents))::INTEGER AS rank,
+       antecedents, consequents, support, confidence, lift
+FROM rules
+WHERE len(list_filter(list_concat(antecedents, consequents), lambda x: contains(lower(x), 'milk'))) > 0
+  AND confidence >= 0.2 AND lift >= 2.0
+ORDER BY confidence DESC, antecedents, consequents LIMIT 50"""
+
+STORE_ASSOCIATION_RULES_SQL = f"""WITH {BASKETS_CTE},
+b AS (SELECT basket_id, store_code, list_sort(list_distinct(items)) AS items FROM baskets WHERE store_code IS NOT NULL),
+n AS (SELECT store_code, count(*)::DOUBLE AS n FROM b GROUP BY store_code),
+occ AS (SELECT basket_id, store_code, unnest(items) AS item FROM b),
+cand AS (
+  SELECT store_code, [item] AS itemsets, count(*) AS freq FROM occ GROUP BY store_code, item
+  UNION ALL
+  SELECT x.store_code, [x.item, y.item], count(*) FROM occ x
+    JOIN occ y ON x.basket_id = y.basket_id AND x.item < y.item GROUP BY x.store_code, x.item, y.item),
+sets AS (SELECT cand.*, n.n FROM cand JOIN n USING (store_code) WHERE freq / n.n >= 0.01),
+splits AS (SELECT store_code, freq AS f_s, n, [itemsets[1]] AS antecedents, [itemsets[2]] AS consequents
+           FROM sets WHERE len(itemsets) = 2
+           UNION ALL
+           SELECT store_code, freq, n, [itemsets[2]], [itemsets[1]] FROM sets WHERE len(itemsets) = 2)
+SELECT p.store_code, p.antecedents, p.consequents, p.f_s / p.n AS support, p.f_s::DOUBLE / a.freq AS confidence,
+       (p.f_s::DOUBLE * p.n) / (a.freq::DOUBLE * c.freq::DOUBLE) AS lift
+FROM splits p JOIN sets a ON a.store_code = p.store_code AND a.itemsets = p.antecedents
+JOIN sets c ON c.store_code = p.store_code AND c.itemsets = p.consequents
+WHERE p.f_s::DOUBLE / a.freq >= 0.2 AND (p.f_s::DOUBLE * p.n) / (a.freq::DOUBLE * c.freq::DOUBLE) >= 1.5"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import segments as seg
 from cartlens.operators.catalog import placed_products
 from cartlens.operators.profile import item_counts
-from cartlens.plans.common import baskets
+from cartlens.plans.common import BASKETS_CTE, baskets
 from cartlens.session import checkpoint_root, new_work_path
 from cartlens.sources.results import read_segments, read_segments_csv, write_segments_csv, write_table
 from cartlens.sources.tables import read_table
@@ -127,3 +127,15 @@ def segments_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.pca_projection(_vectors(spark, data_dir)[0], 2)
+
+
+# Reference SQL (DuckDB, input tables registered as views) for the tests.
+CO_OCCURRENCE_SQL = f"""WITH {BASKETS_CTE},
+occ AS (SELECT basket_id, unnest(list_distinct(items)) AS p FROM baskets)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS n_baskets FROM occ x JOIN occ y USING (basket_id)
+GROUP BY x.p, y.p"""
+
+ELIGIBLE_PRODUCTS_SQL = f"""WITH {BASKETS_CTE},
+counts AS (SELECT item AS product, count(*) AS frequency FROM (SELECT unnest(items) AS item FROM baskets) GROUP BY item)
+SELECT product, frequency, (row_number() OVER (ORDER BY product) - 1)::INTEGER AS position
+FROM counts WHERE frequency >= 5"""

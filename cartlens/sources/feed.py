@@ -36,25 +36,23 @@ def clean_feed(rows: DataFrame) -> DataFrame:
     return merged.where(F.col("n_items") > 0).select(*BASKET_COLUMNS)
 
 
-def clean_baskets_sql(source: str = "basket_rows") -> str:
-    """DuckDB SQL computing the same cleaned baskets, for tests of the Spark plan."""
-    ws = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-    return f"""
-    SELECT basket_id, store_code, checkout_at, items, len(items) AS n_items FROM (
-      SELECT basket_id, any_value(store_code) AS store_code, any_value(checkout_at) AS checkout_at,
-             any_value(items) AS items
+# DuckDB SQL for the cleaned baskets of ``clean_feed``, used as a common table
+# expression by the reference queries that test the Spark jobs.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+CLEAN_BASKETS_SQL = f"""
+    SELECT basket_id, any_value(store_code) AS store_code, any_value(checkout_at) AS checkout_at,
+           any_value(items) AS items, len(any_value(items))::INTEGER AS n_items
+    FROM (
+      SELECT basket_id, store_code, checkout_at,
+             list_filter(kept, lambda x, i: list_position(list_transform(kept, lambda y: lower(y)), lower(x)) = i) AS items
       FROM (
         SELECT basket_id, store_code, checkout_at,
-               list_filter(kept, (x, i) -> list_position(list_transform(kept, y -> lower(y)), lower(x)) = i) AS items
-        FROM (
-          SELECT basket_id, store_code, checkout_at,
-                 list_filter(list_transform(coalesce(cells, []::VARCHAR[]),
-                                            x -> regexp_replace(x, '^{ws}+|{ws}+$', '', 'g')),
-                             x -> x IS NOT NULL AND lower(x) NOT IN ('', 'nan', 'none', 'null', '-', 'n/a')) AS kept
-          FROM {source}
-        )
+               list_filter(list_transform(coalesce(cells, []::VARCHAR[]),
+                                          lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
+                           lambda x: x IS NOT NULL AND lower(x) NOT IN ('', 'nan', 'none', 'null', '-', 'n/a')) AS kept
+        FROM basket_rows
       )
-      WHERE len(items) > 0
-      GROUP BY basket_id
     )
-    """
+    WHERE len(items) > 0
+    GROUP BY basket_id
+"""
