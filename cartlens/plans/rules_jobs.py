@@ -11,6 +11,7 @@ from cartlens.operators.mining import (RULE_COLUMNS, Miner, adaptive_mining as _
 from cartlens.operators.quality import utc_month
 from cartlens.plans.common import (BASKETS_CTE, DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT,
                                    RULE_METRICS_CTE, baskets, default_rule_metrics, default_rules, mined)
+from cartlens.sources.feed import WHITE_SPACE_SQL_CLASS
 from cartlens.sources.tables import read_table
 
 
@@ -182,3 +183,28 @@ SELECT p.store_code, p.antecedents, p.consequents, p.f_s / p.n AS support, p.f_s
 FROM splits p JOIN sets a ON a.store_code = p.store_code AND a.itemsets = p.antecedents
 JOIN sets c ON c.store_code = p.store_code AND c.itemsets = p.consequents
 WHERE p.f_s::DOUBLE / a.freq >= 0.2 AND (p.f_s::DOUBLE * p.n) / (a.freq::DOUBLE * c.freq::DOUBLE) >= 1.5"""
+
+RULE_REQUESTS_ANSWERS_SQL = f"""{DEFAULT_RULES_WITH}, {RULE_METRICS_CTE},
+req AS (SELECT request_id,
+               nullif(lower(regexp_replace(coalesce(product, ''),
+                      '^{WHITE_SPACE_SQL_CLASS}+|{WHITE_SPACE_SQL_CLASS}+$', '', 'g')), '') AS needle,
+               coalesce(min_confidence, 0.0) AS min_c, coalesce(min_lift, 0.0) AS min_l,
+               coalesce(sort_by, 'lift') AS sort_key,
+               least(greatest(coalesce(row_limit, 50), 1), 500) AS lim FROM rule_requests),
+hits AS (
+  SELECT req.request_id, req.lim, m.*,
+         CASE req.sort_key WHEN 'support' THEN m.support WHEN 'confidence' THEN m.confidence
+              WHEN 'antecedent_support' THEN m.antecedent_support WHEN 'consequent_support' THEN m.consequent_support
+              WHEN 'leverage' THEN m.leverage WHEN 'conviction' THEN m.conviction
+              WHEN 'zhangs_metric' THEN m.zhangs_metric WHEN 'jaccard' THEN m.jaccard
+              WHEN 'certainty' THEN m.certainty WHEN 'kulczynski' THEN m.kulczynski ELSE m.lift END AS sort_value
+  FROM req JOIN metrics m
+    ON (req.needle IS NULL
+        OR len(list_filter(list_concat(m.antecedents, m.consequents), lambda x: contains(lower(x), req.needle))) > 0)
+   AND (req.min_c <= 0 OR m.confidence >= req.min_c) AND (req.min_l <= 0 OR m.lift >= req.min_l)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sort_value DESC, antecedents, consequents)
+                  AS rank FROM hits)
+SELECT request_id, rank::INTEGER AS rank, antecedents, consequents,
+       round_even(support * 10000, 0) / 10000 AS support, round_even(confidence * 10000, 0) / 10000 AS confidence,
+       round_even(lift * 100, 0) / 100 AS lift
+FROM ranked WHERE rank <= lim"""

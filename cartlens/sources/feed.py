@@ -38,7 +38,7 @@ def clean_feed(rows: DataFrame) -> DataFrame:
 
 # DuckDB SQL for the cleaned baskets of ``clean_feed``, used as a common table
 # expression by the reference queries that test the Spark jobs.
-_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE_SQL_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 CLEAN_BASKETS_SQL = f"""
     SELECT basket_id, any_value(store_code) AS store_code, any_value(checkout_at) AS checkout_at,
            any_value(items) AS items, len(any_value(items))::INTEGER AS n_items
@@ -48,7 +48,7 @@ CLEAN_BASKETS_SQL = f"""
       FROM (
         SELECT basket_id, store_code, checkout_at,
                list_filter(list_transform(coalesce(cells, []::VARCHAR[]),
-                                          lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
+                                          lambda x: regexp_replace(x, '^{WHITE_SPACE_SQL_CLASS}+|{WHITE_SPACE_SQL_CLASS}+$', '', 'g')),
                            lambda x: x IS NOT NULL AND lower(x) NOT IN ('', 'nan', 'none', 'null', '-', 'n/a')) AS kept
         FROM basket_rows
       )

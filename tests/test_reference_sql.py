@@ -23,6 +23,7 @@ CASES = [
     (rules_jobs.threshold_rules, rules_jobs.THRESHOLD_RULES_SQL),
     (rules_jobs.explore_rules, rules_jobs.EXPLORE_RULES_SQL),
     (rules_jobs.store_association_rules, rules_jobs.STORE_ASSOCIATION_RULES_SQL),
+    (rules_jobs.rule_requests_answers, rules_jobs.RULE_REQUESTS_ANSWERS_SQL),
     (profiling.weighted_baskets, profiling.WEIGHTED_BASKETS_SQL),
     (profiling.basket_sizes, profiling.BASKET_SIZES_SQL),
     (profiling.item_frequencies, profiling.ITEM_FREQUENCIES_SQL),

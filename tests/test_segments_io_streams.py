@@ -128,3 +128,22 @@ def test_stream_ingest_survives_a_stop(spark, small_dir):
     want = clean_feed(rows)
     assert got.count() == want.count()
     assert got.select("basket_id", "items").exceptAll(want.select("basket_id", "items")).count() == 0
+
+
+def _same(a, b, cols):
+    a, b = a.select(*cols), b.select(*cols)
+    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streaming_jobs_end_equal_to_batch_jobs(spark, small_dir):
+    from cartlens.plans import profiling, recommend_jobs, rules_jobs
+
+    assert _same(stream.item_frequencies_stream(spark, small_dir), profiling.item_frequencies(spark, small_dir),
+                 ["product", "frequency"])
+    streamed = stream.rules_stream_refresh(spark, small_dir)
+    batch = rules_jobs.association_rules_job(spark, small_dir)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.select("antecedents", "consequents").exceptAll(batch.select("antecedents", "consequents")).count() == 0
+    assert _same(stream.recommend_requests_stream(spark, small_dir),
+                 recommend_jobs.recommend_for_requests(spark, small_dir),
+                 ["request_id", "rank", "product", "coverage", "confidence", "lift", "rule"])
