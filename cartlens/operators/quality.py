@@ -28,7 +28,8 @@ def duplicate_message_report(rows: DataFrame) -> DataFrame:
 def late_arrival_profile(rows: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Per store: baskets, baskets received more than ``late_hours`` after checkout, longest lag."""
     lag = F.unix_micros("received_at") - F.unix_micros("checkout_at")
-    one = rows.select("basket_id", "store_code", lag.alias("lag")).dropDuplicates(["basket_id"])
+    # Messages of one basket are copies, so a whole-row hash aggregate keeps one each.
+    one = rows.select("basket_id", "store_code", lag.alias("lag")).distinct()
     return one.groupBy("store_code").agg(
         F.count(F.lit(1)).alias("n_baskets"),
         F.count(F.when(F.col("lag") > F.lit(int(late_hours * MICROS_PER_HOUR)), True)).alias("n_late"),

@@ -26,12 +26,14 @@ def _rule_side(rules: DataFrame) -> DataFrame:
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None,
-                key: str = "basket_id", basket_set: str | None = None) -> DataFrame:
+                key: str = "basket_id", basket_set: str | None = None, with_plan: bool = False):
     """Every (basket, rule) whose lower-cased antecedent shares a product with the basket.
 
     ``baskets`` has ``key`` and ``items`` (or an already lower-cased ``basket_set``
     column). Output: key, antecedents, consequents, coverage, confidence, lift,
-    plus ``b_set``, ``a_set``, ``c_set`` for ranking.
+    plus ``b_set``, ``a_set``, ``c_set`` for ranking. With ``with_plan`` it
+    returns ``(matches, broadcast)``, telling whether the rule side was
+    broadcast (so the basket side kept its partitioning).
     """
     if n_rules is None:
         n_rules = rules.count()
@@ -39,14 +41,18 @@ def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None
     b = baskets.select(key, b_set.alias("b_set"))
     b_exp = b.select(key, "b_set", F.explode("b_set").alias("item"))
     r = _rule_side(rules)
-    r_exp = r.select("*", F.explode("a_set").alias("item"))
-    # Each rule is exploded once per antecedent product, so size the exploded side.
-    joined = b_exp.join(sized_broadcast(r_exp, n_rules * 4), "item")
+    r_exp = r.select("*", F.explode("a_set").alias("item")).persist()
+    # The exploded rule side (one row per antecedent product) is counted before
+    # it may be broadcast.
+    n_exp = r_exp.count()
+    broadcast = n_exp <= broadcast_limit(rules)
+    joined = b_exp.join(sized_broadcast(r_exp, n_exp), "item")
     shared = F.array_intersect("b_set", "a_set")
-    return (joined.where(F.col("item") == F.array_min(shared))
-            .select(key, "antecedents", "consequents",
-                    (F.size(shared) / F.size("a_set")).alias("coverage"),
-                    "confidence", "lift", "b_set", "a_set", "c_set"))
+    matches = (joined.where(F.col("item") == F.array_min(shared))
+               .select(key, "antecedents", "consequents",
+                       (F.size(shared) / F.size("a_set")).alias("coverage"),
+                       "confidence", "lift", "b_set", "a_set", "c_set"))
+    return (matches, broadcast) if with_plan else matches
 
 
 def _offer_order():
@@ -86,9 +92,8 @@ def recommend(baskets: DataFrame, rules: DataFrame, top_n: int = 5, n_rules: int
         raise ValueError("top_n must be at least 1")
     if n_rules is None:
         n_rules = rules.count()
-    matches = match_rules(baskets, rules, n_rules, key=key, basket_set=basket_set)
-    broadcasted = n_rules * 4 <= broadcast_limit(rules)
-    return rank_offers(matches, key=key, top_n=top_n, repartition=not broadcasted)
+    matches, broadcast = match_rules(baskets, rules, n_rules, key=key, basket_set=basket_set, with_plan=True)
+    return rank_offers(matches, key=key, top_n=top_n, repartition=not broadcast)
 
 
 def validate_requests(requests: DataFrame, default_top_n: int = 5) -> DataFrame:
@@ -113,11 +118,11 @@ def answer_requests(valid: DataFrame, rules: DataFrame, n_rules: int | None = No
     if n_rules is None:
         n_rules = rules.count()
     accepted = valid.where(F.col("rejected_reason").isNull())
-    matches = match_rules(accepted, rules, n_rules, key="request_id", basket_set="basket")
+    matches, broadcast = match_rules(accepted, rules, n_rules, key="request_id", basket_set="basket",
+                                     with_plan=True)
     limits = accepted.select("request_id", "limit")
     matches = matches.join(limits, "request_id")
-    broadcasted = n_rules * 4 <= broadcast_limit(rules)
-    return rank_offers(matches, key="request_id", top_n=F.col("limit"), repartition=not broadcasted)
+    return rank_offers(matches, key="request_id", top_n=F.col("limit"), repartition=not broadcast)
 
 
 def top_antecedent_seed(rules: DataFrame) -> DataFrame:
