@@ -62,7 +62,7 @@ def product_vectors(pairs: DataFrame, eligible: DataFrame) -> DataFrame:
     e_side = sized_broadcast(e, n_e)
     cells = (pairs.join(e_side.withColumnRenamed("product", "product_a").withColumnRenamed("position", "i"), "product_a")
              .join(e_side.withColumnRenamed("product", "product_b").withColumnRenamed("position", "j"), "product_b")
-             .select("i", "j", F.col("n_baskets").cast("double").alias("v")))
+             .select("i", "j", F.col("n_baskets").cast("double").alias("v"))).persist()
     n = float(n_e)
     moments = cells.groupBy("j").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("nnz"))
     moments = moments.withColumn("mean", F.col("s") / F.lit(n))
@@ -142,7 +142,7 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int = 300):
     return labels, float(model.summary.trainingCost)
 
 
-def _fit_all(vectors: DataFrame, runs: list[tuple[int, int]], parallel: int = 4):
+def _fit_all(vectors: DataFrame, runs: list[tuple[int, int]], parallel: int = 8):
     """Fit several (k, seed) runs as concurrent Spark jobs from a small thread pool."""
     from concurrent.futures import ThreadPoolExecutor
 
