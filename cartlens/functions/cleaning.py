@@ -28,20 +28,6 @@ def strip_cell(cell: Column) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
-def clean_cells(cells: Column, empty_tokens=EMPTY_TOKENS) -> Column:
-    """Clean one basket's cells into its item list (single-expression form).
-
-    Prefer ``with_clean_items`` on DataFrames: it computes the intermediate
-    arrays once per row, where this form repeats them inside the per-element
-    test.
-    """
-    tokens = [F.lit(t) for t in empty_tokens]
-    stripped = F.transform(F.coalesce(cells, F.array().cast("array<string>")), strip_cell)
-    kept = F.filter(stripped, lambda x: x.isNotNull() & ~F.lower(x).isin(*tokens))
-    lowered = F.transform(kept, F.lower)
-    return F.filter(kept, lambda x, i: F.array_position(lowered, F.lower(x)) == i + 1)
-
-
 def with_clean_items(df: DataFrame, cells: str = "cells", out: str = "items",
                      empty_tokens=EMPTY_TOKENS) -> DataFrame:
     """Add ``out``: the cleaned items of the ``cells`` array, in cell order.

@@ -48,7 +48,7 @@ def largest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.largest_segment(segment_summary(spark, data_dir), "aisle")
 
 
-# Reference SQL (DuckDB, input tables registered as views) for the tests.
+# The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 _CATALOG_WITH = f"""{DEFAULT_RULES_WITH},
 rp AS (SELECT DISTINCT unnest(list_concat(antecedents, consequents)) AS product FROM rules),
 placed AS (SELECT product, aisle FROM shelf_plan WHERE aisle IS NOT NULL),

@@ -46,7 +46,7 @@ def default_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_metrics(default_rules(spark, data_dir))
 
 
-# DuckDB SQL shared by the reference queries of the jobs: the cleaned baskets
+# DuckDB SQL shared by the SQL statements of the jobs' results: the cleaned baskets
 # and the frequent itemsets / rules at the default thresholds, by brute force
 # (every pair and triple of each basket).
 BASKETS_CTE = f"baskets AS ({CLEAN_BASKETS_SQL})"

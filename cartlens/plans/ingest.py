@@ -56,7 +56,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.ingest_summary(rows, baskets(spark, data_dir))
 
 
-# Reference SQL (DuckDB, input tables registered as views) for the tests.
+# The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 MISSING_PROFILE_SQL = """
 WITH w AS (SELECT count(*) AS n_rows, greatest(coalesce(max(len(cells)), 0), 1) AS w FROM basket_rows),
 present AS (SELECT p - 1 AS position, count(*) AS n_present

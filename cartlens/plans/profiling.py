@@ -81,7 +81,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.one_hot_encode(baskets(spark, data_dir))
 
 
-# Reference SQL (DuckDB, input tables registered as views) for the tests.
+# The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 ITEM_COUNTS_WITH = f"WITH {BASKETS_CTE}, counts AS (SELECT item AS product, count(*) AS frequency FROM (SELECT unnest(items) AS item FROM baskets) GROUP BY item)"
 
 ITEM_FREQUENCIES_SQL = f"""{ITEM_COUNTS_WITH}

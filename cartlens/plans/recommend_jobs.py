@@ -58,7 +58,7 @@ def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cutoff: str
     return rec.holdout_hit_rate(rules, test, 5)
 
 
-# Reference SQL (DuckDB, input tables registered as views) for the tests.
+# The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 _MATCH_WITH = f"""{DEFAULT_RULES_WITH},
 lb AS (SELECT basket_id, list_sort(list_distinct(list_transform(items, lambda x: lower(x)))) AS b_set FROM baskets),
 lr AS (SELECT *, list_sort(list_distinct(list_transform(antecedents, lambda x: lower(x)))) AS a_set,

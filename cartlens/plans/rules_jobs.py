@@ -117,7 +117,7 @@ def monthly_rule_drift(spark: SparkSession, data_dir: str, first: str = "2026-01
     return per_rule.where(F.col("n_months") == 1).select("antecedents", "consequents", "month", "lift")
 
 
-# Reference SQL (DuckDB, input tables registered as views) for the tests.
+# The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 FREQUENT_ITEMSETS_SQL = f"{DEFAULT_RULES_WITH} SELECT itemsets, n_items, freq, support FROM itemsets"
 
 ASSOCIATION_RULES_SQL = f"{DEFAULT_RULES_WITH} SELECT * FROM rules"

@@ -129,7 +129,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.pca_projection(_vectors(spark, data_dir)[0], 2)
 
 
-# Reference SQL (DuckDB, input tables registered as views) for the tests.
+# The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 CO_OCCURRENCE_SQL = f"""WITH {BASKETS_CTE},
 occ AS (SELECT basket_id, unnest(list_distinct(items)) AS p FROM baskets)
 SELECT x.p AS product_a, y.p AS product_b, count(*) AS n_baskets FROM occ x JOIN occ y USING (basket_id)

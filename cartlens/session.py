@@ -56,11 +56,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cartlens/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be tested with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -69,4 +64,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "checkpoint_root", "new_work_path", "path_exists", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "new_work_path", "path_exists"]

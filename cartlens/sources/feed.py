@@ -37,7 +37,7 @@ def clean_feed(rows: DataFrame) -> DataFrame:
 
 
 # DuckDB SQL for the cleaned baskets of ``clean_feed``, used as a common table
-# expression by the reference queries that test the Spark jobs.
+# expression by the SQL statements that test the Spark jobs.
 WHITE_SPACE_SQL_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 CLEAN_BASKETS_SQL = f"""
     SELECT basket_id, any_value(store_code) AS store_code, any_value(checkout_at) AS checkout_at,

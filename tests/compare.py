@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
     cols, ref = duckdb_rows(data_dir, sql)
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
     ref = [tuple(_norm(v) for v in r) for r in ref]
-    assert len(got) == len(ref), f"row count {len(got)} != reference {len(ref)}"
+    assert len(got) == len(ref), f"row count {len(got)} != SQL {len(ref)}"
     got.sort(key=_key)
     ref.sort(key=_key)
     for g, r in zip(got, ref):

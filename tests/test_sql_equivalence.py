@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference query, on the small tables and on the
+"""Each job against its result stated in DuckDB SQL, on the small tables and on the
 copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -49,7 +49,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
+def test_job_matches_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), small_dir, sql)
 
 
@@ -59,7 +59,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
