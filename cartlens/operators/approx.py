@@ -29,8 +29,10 @@ def approx_distinct_products_per_store(baskets: DataFrame, rsd: float = 0.01) ->
     per_store = baskets.groupBy("store_code").agg(F.count(F.lit(1)).alias("n_baskets"))
     products = (baskets.select("store_code", F.explode("items").alias("product"))
                 .groupBy("store_code").agg(F.approx_count_distinct("product", rsd).alias("approx_products")))
-    return per_store.join(products, ["store_code"], "left").select(
-        "store_code", "n_baskets", F.col("approx_products").cast("long"))
+    # Null store codes form their own group, so the two aggregates meet null-safely.
+    products = products.withColumnRenamed("store_code", "_store")
+    joined = per_store.join(products, per_store["store_code"].eqNullSafe(products["_store"]), "left")
+    return joined.select("store_code", "n_baskets", F.col("approx_products").cast("long"))
 
 
 def heavy_products(baskets: DataFrame, min_share: float = 0.005, n_baskets: int | None = None) -> DataFrame:
