@@ -45,3 +45,23 @@ def test_sampled_pairs_meet_bounds(spark, small_dir):
     got = {(r.product_a, r.product_b): r.est_support for r in profiling.sampled_frequent_pairs(spark, small_dir).collect()}
     assert all(p in got for p, c in true.items() if c / n >= 0.006)
     assert all(true.get(p, 0) / n >= 0.002 and abs(s - true.get(p, 0) / n) <= 0.001 for p, s in got.items())
+
+
+def test_histogram_and_density_match_numpy(spark, small_dir):
+    import math
+
+    import numpy as np
+
+    freq = sorted(((-r.frequency, r.product) for r in profiling.item_frequencies(spark, small_dir).collect()))[:50]
+    x = np.array([-f for f, _ in freq], dtype=float)
+    lo, hi = x.min(), x.max()
+    counts, edges = np.histogram(x, bins=20, range=(lo, hi))
+    got = sorted(profiling.frequency_histogram(spark, small_dir).collect(), key=lambda r: r.bin)
+    assert [r.n_products for r in got] == counts.tolist()
+    assert np.allclose([r.bin_start for r in got], edges[:-1])
+    h = x.std(ddof=1) * len(x) ** -0.2
+    dens = sorted(profiling.frequency_density(spark, small_dir).collect(), key=lambda r: r.point)
+    assert len(dens) == 200
+    for r in dens[::37]:
+        want = np.exp(-0.5 * ((r.x - x) / h) ** 2).sum() / (len(x) * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r.density, want, rel_tol=1e-9)
