@@ -15,11 +15,12 @@ _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in
 
 
 def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                     start: int = 1) -> DataFrame:
+                     start: int = 1, rank_type: str = "int") -> DataFrame:
     """Add a gap-free rank (``start``, ``start`` + 1, ...) in ``order``.
 
     ``order`` must be a total order (end it in a unique key) for the ranks to be
-    deterministic. Two shuffles: one range exchange and one tiny aggregate.
+    deterministic. Two shuffles: one range exchange and one tiny aggregate. Ask for
+    ``rank_type`` "long" where a table may hold more than two billion rows.
     """
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = (df.repartitionByRange(int(n), *order)
@@ -34,7 +35,7 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     ranked = (ordered.join(F.broadcast(offsets), "_part")
               .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0))
-                                     + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)).cast("int"))
+                                     + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)).cast(rank_type))
               .drop("_mid", "_part", "_off"))
     return ranked
 
