@@ -29,7 +29,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Rows of (id, component) for every node with an edge; the component is its smallest node.
 
-    ``edges`` has long columns a and b; direction, repeats and loops do not matter. Large-star and
+    ``edges`` has long columns a and b and is read twice, so pass a saved table; direction, repeats and
+    loops do not matter. Large-star and
     small-star steps alternate until nothing changes, which takes about as many rounds as the
     logarithm of the longest path. Only a count and a checksum of the edges reach the driver.
     """

@@ -68,20 +68,22 @@ def _front(size: int, percent: int) -> int:
 
 
 def document_sets(docs: DataFrame, n: int, percent: int, ranks) -> DataFrame:
-    """One row per document: its set's size, a checksum of the set, and its first shingles."""
+    """One row per document: its set's size, a checksum, its first shingles and the last of those."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, fronts = [], [], []
+            sizes, sums, fronts, lasts = [], [], [], []
             for codes in _ordered_sets(batch.column("text").to_pylist(), n, ranks.value):
                 sizes.append(len(codes))
                 mixed = codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 sums.append(int((mixed ^ (mixed >> np.uint64(29))).sum(dtype=np.uint64).view(np.int64)))
                 fronts.append(codes[:_front(len(codes), percent)])
+                lasts.append(int(fronts[-1][-1]) if len(codes) else None)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": pa.array(sizes, pa.int64()),
-                                              "checksum": pa.array(sums, pa.int64()), "front": _lists(fronts)})
+                                              "checksum": pa.array(sums, pa.int64()), "last": pa.array(lasts, pa.int64()),
+                                              "front": _lists(fronts)})
 
-    return docs.mapInArrow(build, "doc_id long, size long, checksum long, front array<bigint>")
+    return docs.mapInArrow(build, "doc_id long, size long, checksum long, last long, front array<bigint>")
 
 
 def _fragments(docs: DataFrame, n: int, ranks) -> DataFrame:
@@ -120,6 +122,30 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, ranks) -> D
             .select("a", "b"))
 
 
+def _may_reach(shared: Column, percent: int) -> Column:
+    """Whether sets with ``shared`` common shingles up to places at_a and at_b can still overlap enough."""
+    most = shared + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
+    return (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
+
+
+def _promising(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, size_a, size_b) that their fronts do not rule out.
+
+    ``meetings`` has a row for every front shingle that a pair shares, with its place in both sets. Up to
+    the end of the front that ends first, all common shingles are known, so the overlap is at most
+    their number plus what the set has behind its front.
+    """
+    pairs = (meetings.groupBy("a", "b", "size_a", "size_b")
+             .agg(F.count(F.lit(1)).alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+             .where(_may_reach(F.col("n"), percent)))
+    last = sets.where("size > 0").select("doc_id", "last").groupBy("doc_id").agg(F.max("last").alias("last"))
+    pairs = pairs.join(last.toDF("a", "last_a"), "a").join(last.toDF("b", "last_b"), "b")
+    behind = F.when(F.col("last_a") <= F.col("last_b"), F.col("size_a")).otherwise(F.col("size_b"))
+    most = F.col("n") + F.floor(behind * F.lit(percent) / 100 + 1)
+    return (pairs.where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
+            .select("a", "b", "size_a", "size_b"))
+
+
 def similar_groups(docs: DataFrame, n: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """Rows of (doc_id, n_shingles, component_id), one per row of ``docs``.
 
@@ -135,42 +161,38 @@ def similar_groups(docs: DataFrame, n: int = 5, min_similarity: float = 0.8) ->
     sets = saved(document_sets(docs, n, percent, ranks), "join-sets")
 
     # Equal sets are linked at once and represented by their smallest document.
-    known = sets.where("doc_id is not null and size > 0")
-    classes = known.groupBy("size", "checksum").agg(F.min("doc_id").alias("first"))
-    same = (known.select("doc_id", "size", "checksum").join(classes, ["size", "checksum"]).where("doc_id <> first")
-            .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    one_each = known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    fronts = one_each.select("doc_id", "size", F.posexplode("front").alias("at", "code"))
-    shared = fronts.groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "doc_id", "size")).alias("hub"))
-    fronts = saved(fronts.join(shared.where("n > 1"), "code"), "join-fronts")
-
-    def fits(size_a: Column, at_a: Column, size_b: Column, at_b: Column) -> Column:
-        """Whether sets that meet at these places can still overlap enough."""
-        most = 1 + F.least(size_a - at_a - 1, size_b - at_b - 1)
-        return (100 + percent) * most >= percent * (size_a + size_b)
-
-    hub = F.col("hub")
-    near = fronts.where((F.col("doc_id") != hub["doc_id"]) & fits(F.col("size"), F.col("at"), hub["size"], hub["at"]))
-    # The document with the most shingles in common at the front serves as the one to compare with.
-    first_pairs = (near.groupBy("doc_id", "size", "hub.doc_id", "hub.size").agg(F.count(F.lit(1)).alias("votes"))
-                   .toDF("a", "size_a", "b", "size_b", "votes").groupBy("a", "size_a")
-                   .agg(F.max(F.struct("votes", -F.col("b"), "b", "size_b")).alias("best"))
-                   .select("a", "best.b", "size_a", "best.size_b"))
-    links = saved(_linked(saved(first_pairs, "join-pairs"), docs, n, percent, ranks), "join-links")
-
-    groups = saved(components(links), "join-groups")
-    mixed = (fronts.drop("n", "hub").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = saved(mixed, "join-mixed")
-    open_codes = mixed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    mixed = mixed.join(open_codes.select("code"), "code", "left_semi")
+    known = sets.where("doc_id is not null and size > 0").select("doc_id", "size", "checksum")
+    classes = known.groupBy("size", "checksum").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
+    same = saved(known.join(classes.where("n > 1"), ["size", "checksum"]).where("doc_id <> b")
+                 .select(F.col("doc_id").alias("a"), "b"), "equal-sets")
+    copies = broadcast_if_small(same.select(F.col("a").alias("doc_id")), row_bytes=16)
+    fronts = (sets.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+              .select("doc_id", "size", F.posexplode("front").alias("at", "code")))
+    often = fronts.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
+    fronts = saved(fronts.join(often, "code"), "join-fronts")
+    meet = lambda rows: saved(_promising(rows, sets, percent), "join-pairs")
+
+    # Compare every document with the one that shares most of its front among those that stand first there.
+    hubs = fronts.groupBy("code").agg(F.min(F.struct("at", "doc_id", "size")).alias("hub"))
+    near = (fronts.join(hubs, "code").where(F.col("doc_id") != F.col("hub.doc_id"))
+            .select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("at").alias("at_a"),
+                    F.col("hub.doc_id").alias("b"), F.col("hub.size").alias("size_b"), F.col("hub.at").alias("at_b")))
+    best = (near.groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes"))
+            .groupBy("a").agg(F.max(F.struct("votes", -F.col("b"), "b"))["b"].alias("b")))
+    links = saved(_linked(meet(near.join(best, ["a", "b"])), docs, n, percent, ranks), "join-links")
+
+    # What can still join two components: pairs across them that share a front shingle.
+    groups = saved(components(links), "join-groups").withColumnRenamed("id", "doc_id")
+    mixed = saved(fronts.join(broadcast_if_small(groups, row_bytes=32), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")), "join-mixed")
+    crossed = (mixed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("code"))
+    mixed = mixed.join(crossed, "code", "left_semi").select("code", "doc_id", "size", "at", "component")
     x = mixed.toDF("code", "a", "size_a", "at_a", "component_a")
     y = mixed.toDF("code", "b", "size_b", "at_b", "component_b")
-    more_pairs = (x.join(y, "code").where((F.col("component_a") < F.col("component_b"))
-                                          & fits(F.col("size_a"), F.col("at_a"), F.col("size_b"), F.col("at_b")))
-                  .select("a", "b", "size_a", "size_b").distinct())
-    more = _linked(saved(more_pairs, "join-pairs"), docs, n, percent, ranks)
-    groups = saved(components(same.unionAll(links).unionAll(more)), "join-groups")
+    across = x.join(y, "code").where((F.col("component_a") < F.col("component_b")) & _may_reach(F.lit(1), percent))
+    more = saved(_linked(meet(across.drop("component_a", "component_b")), docs, n, percent, ranks), "join-links")
+    groups = saved(components(saved(same.unionAll(links).unionAll(more), "join-links")), "join-groups")
     return (sets.select("doc_id", "size").join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
