@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.repeats_index import later_copies
+from cartlens.llm.repeats_index import SEPARATOR, later_copies
 from cartlens.llm.tables import broadcast_if_small, saved
-from cartlens.llm.text_arrays import prefix_sums, slice_hashes
+from cartlens.llm.text_arrays import blocks, prefix_sums, slice_hashes
 
 LENGTH = 100
 _SEED = 24
@@ -37,24 +37,28 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def seeds(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the seeds of a text, their hashes, and hashes of the bytes around them."""
-    found, width = [], length - _SEED + 1
+def seeds(block: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of a block of texts: number of the text, place in it, hash, and hash of the bytes around."""
+    data = np.frombuffer(b"\xff".join([*block, b""]), dtype=np.uint8)
+    ends = np.cumsum([len(raw) + 1 for raw in block]) - 1
+    begins = ends - [len(raw) for raw in block]
+    found, width = [np.empty(0, dtype=np.int64)], length - _SEED + 1
     for start in range(0, max(len(data) - length + 1, 0), _PIECE):
         piece = data[start:start + _PIECE + length - 1]
-        sums = prefix_sums(piece)
         at = np.arange(len(piece) - _SEED + 1)
-        hashes = slice_hashes(sums, at, at + _SEED)
+        hashes = slice_hashes(prefix_sums(piece), at, at + _SEED)
         least = _sliding(hashes, width, np.minimum)
-        around = np.concatenate([np.zeros(width - 1, dtype=np.uint64), least, np.zeros(width - 1, dtype=np.uint64)])
-        found.append(start + np.flatnonzero(_sliding(around, width, np.maximum) == hashes))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        bounds = np.concatenate([[0], np.cumsum(piece == SEPARATOR)])
+        least[bounds[length:] > bounds[:-length]] = 0  # strings across two texts have no seed
+        none = np.zeros(width - 1, dtype=np.uint64)
+        highest = _sliding(np.concatenate([none, least, none]), width, np.maximum)
+        found.append(start + np.flatnonzero(highest == hashes))
     places = np.unique(np.concatenate(found))
+    text = np.searchsorted(ends, places)
+    low, high = np.maximum(places + _SEED - length, begins[text]), np.minimum(places + length, ends[text])
     sums = prefix_sums(data)
-    low, high = np.maximum(places + _SEED - length, 0), np.minimum(places + length, len(data))
     around = slice_hashes(sums, low, high) + (places - low).astype(np.uint64)
-    return places, slice_hashes(sums, places, places + _SEED).view(np.int64), around.view(np.int64)
+    return text, places - begins[text], slice_hashes(sums, places, places + _SEED).view(np.int64), around.view(np.int64)
 
 
 def _bytes(text: str | None) -> bytes:
@@ -64,13 +68,11 @@ def _bytes(text: str | None) -> bytes:
 def _seed_rows(docs: DataFrame, length: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = np.array(batch.column("doc_id")), batch.column("text").to_pylist()
-            for i in range(0, len(texts), 256):
-                found = [seeds(np.frombuffer(_bytes(t), dtype=np.uint8), length) for t in texts[i:i + 256]]
-                places, hashes, around = (np.concatenate(c) for c in zip(*found))
-                owner = np.repeat(ids[i:i + 256], [len(f[0]) for f in found])
+            ids = np.array(batch.column("doc_id"), dtype=np.int64)
+            for first, block in blocks(batch.column("text").to_pylist()):
+                text, places, hashes, around = seeds(block, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.array(around), pa.array(owner, pa.int64()), pa.array(places)],
+                    [pa.array(hashes), pa.array(around), pa.array(ids[first + text]), pa.array(places)],
                     ["seed", "around", "doc_id", "place"])
 
     return docs.mapInArrow(build, "seed long, around long, doc_id long, place long")
@@ -84,47 +86,76 @@ def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
             columns = (batch.column(c).to_pylist() for c in ("doc_id", "text", "seeds"))
             for doc_id, text, found in zip(*columns):
                 raw = _bytes(text)
-                lows = [max(s["place"] + _SEED - length, 0) for s in found]
+                places = [s["place"] for s in found]
                 yield pa.RecordBatch.from_pydict({
                     "seed": pa.array([s["seed"] for s in found], pa.int64()),
-                    "doc_id": pa.array([doc_id] * len(found), pa.int64()), "low": pa.array(lows, pa.int64()),
-                    "bytes": pa.array([raw[low:s["place"] + length] for low, s in zip(lows, found)], pa.binary())})
+                    "doc_id": pa.array([doc_id] * len(found), pa.int64()), "place": pa.array(places, pa.int64()),
+                    "bytes": pa.array([raw[max(p + _SEED - length, 0):p + length] for p in places], pa.binary())})
 
     by_doc = saved(places.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place")).alias("seeds")), "repeat-places")
-    return (docs.join(broadcast_if_small(by_doc, row_bytes=256), "doc_id").select("doc_id", "text", "seeds")
-            .mapInArrow(cut, "seed long, doc_id long, low long, bytes binary"))
+    return (docs.join(by_doc, "doc_id").select("doc_id", "text", "seeds")
+            .mapInArrow(cut, "seed long, doc_id long, place long, bytes binary"))
+
+
+def _shared_reach(seed: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """How many of a row's first bytes in ``side`` also begin another row of the same seed."""
+    rows = np.concatenate([seed.astype(">i8").view(np.uint8).reshape(-1, 8), side], axis=1)
+    order = np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel())
+    same = np.logical_and.accumulate(rows[order[1:]] == rows[order[:-1]], axis=1).sum(axis=1) - 8
+    reach = np.zeros(len(rows), dtype=np.int64)
+    reach[order] = np.maximum(np.append(same, 0), np.append(0, same))
+    return np.maximum(reach, 0)
+
+
+def _copied_spans(rows: list[tuple], length: int) -> pa.RecordBatch:
+    """Index the bytes around some seeds and return the spans that also start earlier among them."""
+    seed, ids, places, texts = zip(*rows)
+    seed, ids, places = np.array(seed), np.array(ids), np.array(places)
+    sizes = np.array([len(t) for t in texts])
+    data = np.frombuffer(b"".join([*texts, b"\xff"]), dtype=np.uint8)
+    most = length - _SEED
+    begins = np.cumsum(sizes) - sizes
+    at = begins + np.minimum(places, most)  # of the seed
+    behind = at + _SEED
+    steps = np.arange(most)
+    left = np.where(at[:, None] - steps > begins[:, None], data[np.maximum(at[:, None] - 1 - steps, 0)], SEPARATOR)
+    right = behind[:, None] + steps
+    right = np.where(right < (begins + sizes)[:, None], data[np.minimum(right, len(data) - 1)], SEPARATOR)
+    # Bytes that no other row of the seed shares cannot be part of a copy.
+    before = np.minimum(_shared_reach(seed, left), at - begins)
+    after = np.minimum(_shared_reach(seed, right), begins + sizes - behind)
+    keep = before + _SEED + after >= length
+    ids, sizes = ids[keep], (before + _SEED + after + 1)[keep]
+    low, start = (places - before)[keep], (at - before)[keep]
+    first = np.cumsum(sizes) - sizes
+    inside = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    last = inside == np.repeat(sizes - 1, sizes)
+    data = np.where(last, SEPARATOR, data[np.minimum(np.repeat(start, sizes) + inside, len(data) - 1)]).astype(np.uint8)
+    number = np.unique(ids, return_inverse=True)[1]
+    keys = (np.repeat(number, sizes) << 40) + np.repeat(low, sizes) + inside
+    late = later_copies(data, keys, length) & (inside + length < np.repeat(sizes, sizes))
+    begin = np.flatnonzero(late & ~np.append(False, late[:-1]))
+    end = np.flatnonzero(late & ~np.append(late[1:], False))
+    row = np.searchsorted(first, begin, side="right") - 1
+    shift = low[row] - first[row]
+    return pa.RecordBatch.from_arrays([pa.array(ids[row], pa.int64()), pa.array(shift + begin, pa.int64()),
+                                       pa.array(shift + end + length, pa.int64())], ["doc_id", "start", "end"])
 
 
 def _index_copies(surroundings: DataFrame, length: int) -> DataFrame:
     """Spans of later copies among the surroundings of equal seeds."""
 
-    def spans(rows: list[tuple]) -> pa.RecordBatch:
-        _, ids, lows, texts = zip(*rows)
-        data = np.frombuffer(b"\xff".join(texts) + b"\xff", dtype=np.uint8)
-        sizes = np.array([len(t) + 1 for t in texts])
-        first = np.cumsum(sizes) - sizes
-        number = np.unique(np.array(ids), return_inverse=True)[1]
-        inside = np.arange(len(data)) - np.repeat(first, sizes)
-        keys = (np.repeat(number, sizes) << 40) + np.repeat(np.array(lows), sizes) + inside
-        late = later_copies(data, keys, length) & (inside + length <= np.repeat(sizes - 1, sizes))
-        begin = np.flatnonzero(late & ~np.append(False, late[:-1]))
-        end = np.flatnonzero(late & ~np.append(late[1:], False))
-        row = np.searchsorted(first, begin, side="right") - 1
-        low = np.array(lows)[row] - first[row]
-        return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[row]), pa.array(low + begin), pa.array(low + end + length)],
-                                          ["doc_id", "start", "end"])
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if size > _INDEX_BYTES and row[0] != held[-1][0]:  # rows of a seed stay together
-                    yield spans(held)
+                    yield _copied_spans(held, length)
                     held, size = [], 0
                 held.append(row)
                 size += len(row[3])
         if held:
-            yield spans(held)
+            yield _copied_spans(held, length)
 
     return (surroundings.repartition("seed").sortWithinPartitions("seed")
             .mapInArrow(index, "doc_id long, start long, end long"))

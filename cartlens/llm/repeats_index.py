@@ -15,22 +15,30 @@ SEPARATOR = 255  # never occurs in UTF-8
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, by prefix doubling from eight bytes."""
+    """Start positions of all suffixes in order, by prefix doubling from eight bytes.
+
+    A suffix ends at its first separator, and equal ones stand in order of position, so the number of
+    rounds depends on the longest string between separators only.
+    """
     size, step = len(data), 8
-    packed = np.zeros(size, dtype=np.uint64)
-    padded = np.append(data, np.zeros(8, dtype=np.uint8)).astype(np.uint64)
+    padded = np.append(data, np.full(8, SEPARATOR, dtype=np.uint8)).astype(np.uint64)
+    packed, ended = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=bool)
     for j in range(8):
-        packed = (packed << np.uint64(8)) | padded[j:j + size]
+        packed = (packed << np.uint64(8)) | np.where(ended, np.uint64(0), padded[j:j + size])
+        ended |= padded[j:j + size] == SEPARATOR
+    order = np.argsort(packed, kind="stable")
+    alone = ended[order]
     while True:
-        order = np.argsort(packed, kind="stable")
         ordered = packed[order]
         ranks = np.empty(size, dtype=np.uint64)
-        ranks[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+        ranks[order] = np.cumsum(np.append(True, (ordered[1:] != ordered[:-1]) | alone[1:]))
         if ranks[order[-1]] == size or step >= size:
             return order
         packed = ranks << np.uint64(32)
         packed[:-step] |= ranks[step:]
         step *= 2
+        order = np.argsort(packed)
+        alone = np.zeros(size, dtype=bool)
 
 
 def common_lengths(data: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
@@ -52,7 +60,8 @@ def later_copies(data: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(len(data), dtype=bool)
     order = suffix_array(data)
     before = data[order - 1]  # the transform; row 0 of the text wraps around
-    heads = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+    # Separators differ from each other, so every row after one is a run of its own.
+    heads = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (before[1:] == SEPARATOR)))
     heads = np.union1d(heads, np.flatnonzero(order == 0))
     heads = np.union1d(heads, np.minimum(np.flatnonzero(order == 0) + 1, len(order) - 1))
     at, neighbour = order[heads], order[heads - 1]
