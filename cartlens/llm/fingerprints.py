@@ -70,13 +70,13 @@ def next_document_window(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     the window), so one shuffle suffices and no task needs more than its ranges.
     """
     spark = docs.sparkSession
-    n = min(4096, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = min(1 << 14, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(_MAX_LONG)))
     cuts = docs.agg(F.percentile_approx("_key", [i / n for i in range(1, n)], 20 * n)).first()[0] if n > 1 else []
     place = lambda bounds: (F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("_key")))
                             if bounds else F.lit(0))
     # The first key of every range that has rows: one row per range.
-    firsts = sorted(r[0] for r in docs.groupBy(place(sorted(set(cuts or [])))).agg(F.min("_key")).collect())
+    firsts = sorted(r[1] for r in docs.groupBy(place(sorted(set(cuts or [])))).agg(F.min("_key")).collect())
     last = max(len(firsts) - 1, 0)
     rows = docs.withColumn("_range", place(firsts[1:]))
     is_first = F.col("_key").isin(firsts) if firsts else F.lit(False)
