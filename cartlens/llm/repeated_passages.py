@@ -23,7 +23,7 @@ from cartlens.llm.text_arrays import blocks, prefix_sums, slice_hashes
 
 LENGTH = 100
 _SEED = 24
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _INDEX_BYTES = 1 << 20
 
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20  # texts are processed in blocks of about this size; a longer text makes its own block
+BLOCK_BYTES = 1 << 18  # texts are processed in blocks of about this size; a longer text makes its own block
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20260101).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -47,7 +47,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base**0 .. base**(n-1)`` modulo 2**64."""
-    return _powers(base, 1 << max(20, (n - 1).bit_length()))[:n]
+    return _powers(base, 1 << max(18, (n - 1).bit_length()))[:n]
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
