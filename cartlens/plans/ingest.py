@@ -41,8 +41,7 @@ def read_basket_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: is its first non-blank line a header?"""
-    cells = csv_lines.read_basket_csv(read_table(spark, data_dir, "basket_csv_lines"))
-    return csv_lines.detect_headers(cells.select("source_file", "line_no", "cells"))
+    return csv_lines.detect_headers(csv_lines.parse_lines(read_table(spark, data_dir, "basket_csv_lines")))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

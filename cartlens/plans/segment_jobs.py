@@ -96,9 +96,13 @@ def segments_from_vectors(vectors: DataFrame, eligible: DataFrame) -> DataFrame:
         scores, all_labels = seg.select_k(vectors, 2, 8)
         best = scores.where("chosen").first()
         if best is None:
-            return empty
-        k, score = int(best["k"]), float(best["silhouette"])
-        labels = all_labels.select("product", F.col(f"k_{k}").alias("raw"))
+            # Products that are all bought alike cannot be told apart: the first stands alone.
+            first = vectors.agg(F.min("product")).first()[0]
+            k, score = 2, 0.0
+            labels = vectors.select("product", (F.col("product") != first).cast("int").alias("raw"))
+        else:
+            k, score = int(best["k"]), float(best["silhouette"])
+            labels = all_labels.select("product", F.col(f"k_{k}").alias("raw"))
     lf = labels.join(freq, "product")
     leaders = (lf.withColumn("_r", F.row_number().over(
         Window.partitionBy("raw").orderBy(F.col("frequency").desc(), F.col("product").asc())))

@@ -1,10 +1,10 @@
 """The till feed: raw basket messages into the clean basket table.
 
-Cleaning is a narrow, per-row projection. Repeated messages of one basket are
-identical in every column, so they are merged after cleaning by a hash
-aggregate over the whole row (``distinct``): its map-side partial aggregate
+Repeated messages of one basket are identical in every column, so they are merged
+first, by a hash aggregate over the whole row: its map-side partial aggregate
 collapses copies before the shuffle, so a basket sent many times costs no more
-than one sent once.
+than one sent once. The rows are then laid out by basket_id once, cleaned by a
+per-row projection, and stay in that layout for every later step on baskets.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.cleaning import with_clean_items
-from cartlens.sources.tables import spread
 
 BASKET_COLUMNS = ["basket_id", "store_code", "checkout_at", "items", "n_items"]
 
@@ -25,12 +24,11 @@ def clean_feed(rows: DataFrame) -> DataFrame:
     order), n_items. Relies on the feed's promise that messages with the same
     basket_id are copies.
     """
-    rows = spread(rows.select("basket_id", "store_code", "checkout_at", "cells"), "basket_id")
-    cleaned = with_clean_items(rows).drop("cells")
-    # Copies are merged by a hash aggregate keyed on the whole row. Emptiness is
-    # tested on an aggregate output so that the filter stays above the merge: a
-    # filter on ``items`` itself would be pushed down to the scan with the whole
-    # cleaning expression inlined.
+    once = rows.select("basket_id", "store_code", "checkout_at", "cells").distinct()
+    cleaned = with_clean_items(once.repartition("basket_id")).drop("cells")
+    # This aggregate needs no further shuffle. Emptiness is tested on its output so
+    # that the filter stays above it: a filter on ``items`` itself would be pushed
+    # down with the whole cleaning expression inlined.
     merged = cleaned.groupBy("basket_id", "store_code", "checkout_at", "items") \
         .agg(F.max(F.size("items")).cast("int").alias("n_items"))
     return merged.where(F.col("n_items") > 0).select(*BASKET_COLUMNS)

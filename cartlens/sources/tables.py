@@ -69,16 +69,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy per-row work.
-
-    A large table arrives in many file splits and is returned unchanged. A
-    table stored as a few large row groups would otherwise be cleaned by a few
-    tasks; it is hash-partitioned on ``keys`` (round-robin without keys), which
-    also satisfies a following aggregation on those keys.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -99,8 +99,8 @@ def _versioned_writer(out: str, build):
     return write
 
 
-def latest_version(spark: SparkSession, out: str) -> DataFrame | None:
-    """The most recent complete batch folder written by a versioned writer."""
+def latest_version(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The most recent complete batch folder written by a versioned writer, older than batch ``before`` if given."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -111,6 +111,7 @@ def latest_version(spark: SparkSession, out: str) -> DataFrame | None:
         name = status.getPath().getName()
         if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
+    ids = [i for i in ids if before is None or i < before]
     if not ids:
         return None
     return spark.read.parquet(f"{out}/batch={max(ids)}")
@@ -155,7 +156,8 @@ def refresh_rules_stream(spark: SparkSession, source: str, out: str, checkpoint:
         s = batch.sparkSession
         new = (batch.select(F.array_sort(F.array_distinct("items")).alias("items"))
                .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
-        previous = latest_version(s, state_dir) if batch_id > 0 else None
+        # A batch that is repeated after a crash may have left its own version behind.
+        previous = latest_version(s, state_dir, before=batch_id)
         if previous is not None:
             new = new.unionByName(previous.select("items", "weight"))
         merged = new.groupBy("items").agg(F.sum("weight").alias("weight"))
@@ -199,7 +201,10 @@ def answer_requests_stream(spark: SparkSession, source: str, rules: DataFrame, o
 def recommend_requests_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Recommendation service over the request stream; returns every answer written."""
     work = work or new_work_path(spark, "recommend_stream")
-    _, rules, _ = mined(spark, data_dir)
+    # Rules are mined once and kept beside the checkpoint, so a restart answers by the same rules.
+    if not path_exists(spark, f"{work}/rules/_SUCCESS"):
+        mined(spark, data_dir)[1].write.mode("overwrite").parquet(f"{work}/rules")
+    rules = spark.read.parquet(f"{work}/rules")
     answer_requests_stream(spark, table_path(data_dir, "recommend_requests"), rules, f"{work}/answers",
                            f"{work}/checkpoint")
     if not path_exists(spark, f"{work}/answers"):

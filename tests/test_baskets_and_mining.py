@@ -18,10 +18,10 @@ def _baskets(spark, lists):
 
 def test_cleaning_drops_nulls_placeholders_and_case_repeats(spark):
     rows = spark.createDataFrame([
-        (0, ["shrimp", "almonds", None]),
-        (1, ["milk", None, None]),
-        (2, [" bread ", "eggs", "bread"]),
-        (3, [None, "bread", "milk"]),
+        (0, ["kelp", None, "figs"]),
+        (1, [None, "oats"]),
+        (2, [" jam", "tea ", "jam", "tea"]),
+        (3, ["-", "jam", None, "oats"]),
         (4, [None, None, None]),
         (5, ["Milk", " milk", "-", "N/A"]),
         (6, ["\tOat Milk ", "OAT MILK", "nan", "NaN", "None", ""]),
@@ -29,10 +29,10 @@ def test_cleaning_drops_nulls_placeholders_and_case_repeats(spark):
         (8, []),
     ], "basket_id long, cells array<string>")
     got = {r.basket_id: r.items for r in with_clean_items(rows).collect()}
-    assert got[0] == ["shrimp", "almonds"]
-    assert got[1] == ["milk"]
-    assert got[2] == ["bread", "eggs"]
-    assert got[3] == ["bread", "milk"]
+    assert got[0] == ["kelp", "figs"]
+    assert got[1] == ["oats"]
+    assert got[2] == ["jam", "tea"]
+    assert got[3] == ["jam", "oats"]
     assert got[4] == [] and got[7] == [] and got[8] == []
     assert got[5] == ["Milk"]
     assert got[6] == ["Oat Milk"]
@@ -49,12 +49,12 @@ def test_clean_feed_merges_copies_and_drops_empty_baskets(spark):
     assert got == [(1, ["a", "b"], 2), (3, ["x"], 1)]
 
 
-MINING = [["milk", "bread", "eggs"]] * 8 + [["milk", "bread"]] * 2 + [["soda"]] * 10
+MINING = [["kiwi", "leek", "mint"]] * 6 + [["kiwi", "leek"]] * 3 + [["yam"]] * 9
 
 
 def test_itemsets_at_half_support(spark):
     got = {tuple(r.itemsets): r.support for r in frequent_itemsets(_baskets(spark, MINING), 0.5, 2).collect()}
-    assert got == {("bread",): 0.5, ("milk",): 0.5, ("soda",): 0.5, ("bread", "milk"): 0.5}
+    assert got == {("kiwi",): 0.5, ("leek",): 0.5, ("yam",): 0.5, ("kiwi", "leek"): 0.5}
 
 
 def test_rules_at_lower_support(spark):
@@ -65,9 +65,9 @@ def test_rules_at_lower_support(spark):
     rules = {(tuple(r.antecedents), tuple(r.consequents)): r for r in association_rules(sets, 0.5, 1.0).collect()}
     assert len(rules) == 6
     assert all(r.lift == pytest.approx(2.0) for r in rules.values())
-    assert rules[(("bread",), ("eggs",))].confidence == pytest.approx(0.8)
-    assert rules[(("milk",), ("eggs",))].confidence == pytest.approx(0.8)
-    assert rules[(("bread",), ("milk",))].confidence == pytest.approx(1.0)
+    assert rules[(("leek",), ("mint",))].confidence == pytest.approx(2 / 3)
+    assert rules[(("kiwi",), ("mint",))].confidence == pytest.approx(2 / 3)
+    assert rules[(("leek",), ("kiwi",))].confidence == pytest.approx(1.0)
     sets3 = miner.itemsets(0.3, 3)
     assert sets3.count() == 8
     rules3 = association_rules(sets3, 0.5, 1.0).collect()
@@ -77,7 +77,7 @@ def test_rules_at_lower_support(spark):
 
 def test_conviction_is_infinite_at_full_confidence(spark):
     rules = rule_metrics(association_rules(Miner(_baskets(spark, MINING)).itemsets(0.3, 2), 0.5, 1.0))
-    r = rules.where("antecedents = array('bread') AND consequents = array('milk')").first()
+    r = rules.where("antecedents = array('leek') AND consequents = array('kiwi')").first()
     assert r.conviction == float("inf") and r.certainty == pytest.approx(1.0)
 
 
@@ -127,3 +127,23 @@ def test_round_half_even_on_binary_value(spark):
     row = spark.range(1).select(round_half_even(F.lit(0.0625), 3).alias("a"),
                                 round_half_even(F.lit(2.5), 0).alias("b")).first()
     assert row.a == 0.062 and row.b == 2.0
+
+
+def test_rounding_equals_python(spark):
+    rnd = random.Random(4)
+    values = [2.675, 0.2375, 0.0625, 1.005, 2.5, 0.0, -2.675] + [rnd.randint(1, 999) / rnd.randint(1, 999) for _ in range(300)] \
+        + [rnd.randint(0, 9999) / 10000 + 0.00005 for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for places in (2, 3, 4):
+        got = df.select("x", round_half_even(F.col("x"), places).alias("r")).collect()
+        assert [r.r for r in got] == [round(r.x, places) for r in got]
+
+
+def test_clean_feed_lays_baskets_out_once(spark, tmp_path):
+    # made-up messages in many files: a step on basket_id needs no further exchange
+    (spark.range(400).selectExpr("id basket_id", "'ST1' store_code", "timestamp'2026-01-01' checkout_at",
+                                 "timestamp'2026-01-01' received_at", "array('a', cast(id % 7 as string)) cells")
+     .repartition(40).write.parquet(str(tmp_path / "rows")))
+    baskets = clean_feed(spark.read.parquet(str(tmp_path / "rows")))
+    count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert count(baskets.groupBy("basket_id").agg(F.max("n_items"))) == count(baskets)

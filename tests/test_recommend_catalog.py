@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import catalog, recommend as rec, rules as R
 
-RULES = [(["bread", "milk"], ["butter"], 0.05, 0.60, 2.5), (["milk"], ["cereal"], 0.03, 0.40, 1.8),
-         (["soda"], ["chips"], 0.02, 0.90, 3.0)]
+RULES = [(["rice", "tofu"], ["soy sauce"], 0.04, 0.55, 2.2), (["tofu"], ["noodles"], 0.06, 0.35, 1.7),
+         (["charcoal"], ["lighter"], 0.01, 0.80, 4.0)]
 
 
 @pytest.fixture()
@@ -21,27 +21,27 @@ def _recs(spark, rules, items, top_n=5):
 
 
 def test_search_threshold_and_explore(spark, rules):
-    assert R.search_rules(rules, "milk").count() == 2
-    assert R.search_rules(rules, " SODA ").count() == 1
+    assert R.search_rules(rules, "tofu").count() == 2
+    assert R.search_rules(rules, " CHARCOAL ").count() == 1
     assert R.search_rules(rules, "nope").count() == 0
     assert R.search_rules(rules, "  ").count() == 3
-    assert sorted(r.lift for r in R.threshold_rules(rules, 0.5, 2.0).collect()) == [2.5, 3.0]
-    assert R.explore_rules(rules, sort_by="confidence", limit=1).first().confidence == 0.9
+    assert sorted(r.lift for r in R.threshold_rules(rules, 0.5, 2.0).collect()) == [2.2, 4.0]
+    assert R.explore_rules(rules, sort_by="confidence", limit=1).first().confidence == 0.8
     assert R.explore_rules(rules, limit=2).count() == 2
-    assert R.explore_rules(rules, sort_by="price").orderBy("rank").first().lift == 3.0
+    assert R.explore_rules(rules, sort_by="price").orderBy("rank").first().lift == 4.0
 
 
 def test_recommend_orders_by_coverage_then_lift(spark, rules):
-    assert _recs(spark, rules, ["milk", "bread"]) == ["butter", "cereal"]
-    assert "butter" not in _recs(spark, rules, ["Milk", "bread", "BUTTER"])
-    assert _recs(spark, rules, ["milk"]) == ["cereal", "butter"]
-    assert len(_recs(spark, rules, ["milk"], 1)) == 1
+    assert _recs(spark, rules, ["tofu", "rice"]) == ["soy sauce", "noodles"]
+    assert "soy sauce" not in _recs(spark, rules, ["Tofu", "rice", "SOY SAUCE"])
+    assert _recs(spark, rules, ["tofu"]) == ["noodles", "soy sauce"]
+    assert len(_recs(spark, rules, ["tofu"], 1)) == 1
     assert _recs(spark, rules, []) == []
 
 
 def test_requests_are_validated(spark, rules):
-    reqs = spark.createDataFrame([(1, None, ["milk"], None), (2, None, [], 5), (3, None, [" MILK "], 0),
-                                  (1, None, ["milk"], None)],
+    reqs = spark.createDataFrame([(1, None, ["tofu"], None), (2, None, [], 5), (3, None, [" TOFU "], 0),
+                                  (1, None, ["tofu"], None)],
                                  "request_id long, requested_at timestamp, products array<string>, top_n int")
     valid = rec.validate_requests(reqs)
     assert valid.count() == 3
@@ -51,9 +51,9 @@ def test_requests_are_validated(spark, rules):
 
 def test_rule_products_and_top_antecedent(spark, rules):
     assert sorted(r.product for r in R.rule_products(rules).collect()) == \
-        ["bread", "butter", "cereal", "chips", "milk", "soda"]
+        ["charcoal", "lighter", "noodles", "rice", "soy sauce", "tofu"]
     seed = rec.top_antecedent_seed(rules).first()
-    assert (seed.seed_product, seed.seed_rules) == ("milk", 2)
+    assert (seed.seed_product, seed.seed_rules) == ("tofu", 2)
 
 
 def test_tags_follow_pattern_order(spark):
@@ -68,10 +68,10 @@ def test_tags_follow_pattern_order(spark):
 
 
 def test_segment_summary_and_aisles(spark):
-    seg = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 1)], "product string, aisle int")
-    freq = spark.createDataFrame([("a", 10), ("b", 8), ("c", 6), ("d", 4)], "product string, frequency long")
+    seg = spark.createDataFrame([("p", 0), ("q", 0), ("r", 0), ("s", 1), ("t", 1)], "product string, aisle int")
+    freq = spark.createDataFrame([("p", 3), ("q", 9), ("r", 7), ("s", 2), ("t", 4)], "product string, frequency long")
     got = {r.aisle: r for r in catalog.segment_summary(seg, freq, 1).collect()}
-    assert got[0].top_products == ["a"] and got[0].share == 0.5 and got[1].size == 2
+    assert got[0].top_products == ["q"] and got[0].share == pytest.approx(0.6) and got[1].size == 2
     unseg = spark.createDataFrame([("z",)], "product string")
     aisles = {r.id: r for r in catalog.build_aisles(seg, unseg).collect()}
     assert aisles[-1].name == "Other products" and aisles[0].name == "Aisle 1"
