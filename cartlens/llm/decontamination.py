@@ -38,7 +38,8 @@ def item_shingles(items: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             sizes = [len(a) for a in text_shingles(texts, 1, MARKS)]
-            sets = [np.unique(a).tobytes() for a in text_shingles(texts, n, MARKS)]
+            sets = [np.unique(a if k >= n else next(text_shingles([t], max(k, 1), MARKS))).tobytes()
+                    for t, k, a in zip(texts, sizes, text_shingles(texts, n, MARKS))]
             yield pa.RecordBatch.from_pydict({"item_id": batch.column("item_id"),
                                               "n_words": pa.array([min(n, k) for k in sizes], pa.int32()),
                                               "hashes": pa.array(sets, pa.binary())})

@@ -76,7 +76,8 @@ def next_document_window(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     place = lambda bounds: (F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("_key")))
                             if bounds else F.lit(0))
     # The first key of every range that has rows: one row per range.
-    firsts = sorted(r[1] for r in docs.groupBy(place(sorted(set(cuts or [])))).agg(F.min("_key")).collect())
+    ranges = docs.withColumn("_range", place(sorted(set(cuts or [])))).groupBy("_range").agg(F.min("_key").alias("first"))
+    firsts = sorted(r["first"] for r in ranges.collect())
     last = max(len(firsts) - 1, 0)
     rows = docs.withColumn("_range", place(firsts[1:]))
     is_first = F.col("_key").isin(firsts) if firsts else F.lit(False)

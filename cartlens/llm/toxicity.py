@@ -39,7 +39,7 @@ def passages(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(block)), np.diff(limits))
     grams, places = [], []
     for n in GRAM_SIZES:
-        size = limits[-1] - n + 2
+        size = limits[-1]
         inner = np.zeros(size, dtype=bool)
         packed = np.full(size, n, dtype=np.uint64)
         for j in range(n):
@@ -47,7 +47,6 @@ def passages(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if 0 < j < n - 1:
                 inner |= white[j:j + size]
         at = np.flatnonzero(~inner)
-        at = at[at < len(text)]
         grams.append((mix(packed[at]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
         places.append(at)
     grams, places = np.concatenate(grams), np.concatenate(places)
