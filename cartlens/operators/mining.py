@@ -99,8 +99,7 @@ class Miner:
         g = self.group_cols
         occ = self.baskets.select("_key", *g, "_w", F.explode("items").alias("item"))
         kept = occ.join(sized_broadcast(frequent_items.select(*g, "item"), n_frequent), [*g, "item"], "left_semi")
-        # The clean basket table is hash-partitioned by basket_id, so this regrouping
-        # reuses that partitioning instead of shuffling again.
+        # Only frequent products are regrouped; baskets are laid out by basket_id already.
         sets = kept.groupBy("_key", *g).agg(F.array_sort(F.collect_list("item")).alias("items"),
                                             F.first("_w").alias("_w"))
         return (sets.where(F.size("items") >= 2)

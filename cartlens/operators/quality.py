@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3.6e9
 
 
-def utc_month(ts) -> F.Column:
-    """'YYYY-MM' of a timestamp in UTC, whatever the session time zone."""
+def utc_month(ts, pattern: str = "yyyy-MM") -> F.Column:
+    """'YYYY-MM' (or another pattern) of a timestamp in UTC, whatever the session time zone."""
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM")
+    return F.date_format(wall, pattern)
 
 
 def duplicate_message_report(rows: DataFrame) -> DataFrame:

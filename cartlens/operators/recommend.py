@@ -4,9 +4,8 @@ Matching is an equi-join on a shared lower-cased product: baskets and rule
 antecedents are both exploded to one row per product. A (basket, rule) pair that
 shares several products is kept once, on the row of its smallest shared product,
 so deduplication needs no shuffle. The rule side is bounded by the mining
-thresholds and is broadcast when its measured size allows, which keeps the
-basket side in its ``basket_id`` partitioning: the two ranking windows that
-follow then run without any further shuffle.
+thresholds and is broadcast when its measured size allows, so matching itself
+does not shuffle the baskets.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.cleaning import strip_cell
+from cartlens.functions.joins import sized_broadcast
 from cartlens.functions.numeric import round_half_even
 from cartlens.functions.ranking import top_n_ranked
 
@@ -132,3 +133,27 @@ def answer_rule_requests(requests: DataFrame, rules: DataFrame, n_rules: int | N
                          round_half_even(F.col("support"), 4).alias("support"),
                          round_half_even(F.col("confidence"), 4).alias("confidence"),
                          round_half_even(F.col("lift"), 2).alias("lift"))
+
+
+def rule_lift_by_group(baskets: DataFrame, rules: DataFrame, group: list[str]) -> DataFrame:
+    """Lift of every rule within each group of baskets that holds both of its sides somewhere.
+
+    The distinct sides of all rules, and each rule's two sides together, are counted in one
+    pass: baskets meet a side through its products and hold it when all of them are there.
+    """
+    both = F.array_sort(F.array_union("antecedents", "consequents"))
+    rules = rules.select("antecedents", "consequents", F.array_sort("antecedents").alias("_a"),
+                         F.array_sort("consequents").alias("_c"), both.alias("_b")).persist()
+    sides = rules.select(F.explode(F.array("_a", "_c", "_b")).alias("side")).distinct()
+    parts = sides.select("side", F.size("side").alias("_size"), F.explode("side").alias("item"))
+    items = baskets.select("basket_id", *group, F.explode(F.array_distinct("items")).alias("item"))
+    held = (items.join(sized_broadcast(parts, 5 * rules.count()), "item")
+            .groupBy("basket_id", *group, "side", "_size").agg(F.count(F.lit(1)).alias("_n")).where("_n = _size")
+            .groupBy(*group, "side").agg(F.count(F.lit(1)).alias("_held")))
+    sizes = baskets.groupBy(*group).agg(F.count(F.lit(1)).alias("n_baskets"))
+    counts = lambda side, name: held.select(*group, F.col("side").alias(side), F.col("_held").alias(name))
+    return (rules.join(counts("_a", "_na"), "_a").join(counts("_c", "_nc"), [*group, "_c"])
+            .join(counts("_b", "n_both"), [*group, "_b"], "left").join(sizes, group)
+            .withColumn("n_both", F.coalesce("n_both", F.lit(0)))
+            .select(*group, "antecedents", "consequents", "n_baskets", "n_both",
+                    (F.col("n_both") * F.col("n_baskets") / (F.col("_na") * F.col("_nc"))).alias("lift")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import profile
+from cartlens.operators import profile, reconcile
+from cartlens.operators.quality import utc_month
 from cartlens.plans.common import BASKETS_CTE, baskets, raw_rows
 from cartlens.session import new_work_path
 from cartlens.sources import csv_lines
@@ -55,6 +56,21 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.ingest_summary(rows, baskets(spark, data_dir))
 
 
+def basket_sources_reconcile(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Baskets that the store exports or the till feed lack, by store and day.
+
+    Also writes the missing baskets and the export lines without a basket number.
+    """
+    out_path = out_path or new_work_path(spark, "reconcile")
+    lines = read_table(spark, data_dir, "store_export_lines")
+    feed = baskets(spark, data_dir).withColumn("day", utc_month("checkout_at", "yyyy-MM-dd"))
+    write_table(reconcile.unreadable_lines(lines), f"{out_path}/unreadable_lines")
+    write_table(reconcile.missing_baskets(feed, reconcile.exported_baskets(lines)), f"{out_path}/compared")
+    compared = read_table_at(spark, f"{out_path}/compared")
+    write_table(compared.where("lacks").drop("lacks"), f"{out_path}/missing_baskets")
+    return reconcile.reconcile(compared)
+
+
 # The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 MISSING_PROFILE_SQL = """
 WITH w AS (SELECT count(*) AS n_rows, greatest(coalesce(max(len(cells)), 0), 1) AS w FROM basket_rows),

@@ -104,6 +104,13 @@ def store_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select("store_code", "antecedents", "consequents", "support", "confidence", "lift")
 
 
+def rule_lift_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of every default rule per store and checkout month; baskets without a store are left out."""
+    grouped = (baskets(spark, data_dir).where("store_code is not null")
+               .withColumn("month", utc_month("checkout_at")))
+    return R.rule_lift_by_group(grouped, default_rules(spark, data_dir), ["store_code", "month"])
+
+
 def monthly_rule_drift(spark: SparkSession, data_dir: str, first: str = "2026-01",
                        last: str = "2026-12") -> DataFrame:
     """Rules found in only one of two checkout months (mined per month in one plan)."""

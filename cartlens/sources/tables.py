@@ -23,6 +23,13 @@ BASKET_CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+STORE_EXPORT_LINES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("basket_id", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 RECOMMEND_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -54,6 +61,7 @@ SHELF_PLAN = T.StructType([
 SCHEMAS = {
     "basket_rows": BASKET_ROWS,
     "basket_csv_lines": BASKET_CSV_LINES,
+    "store_export_lines": STORE_EXPORT_LINES,
     "recommend_requests": RECOMMEND_REQUESTS,
     "rule_requests": RULE_REQUESTS,
     "tag_patterns": TAG_PATTERNS,
