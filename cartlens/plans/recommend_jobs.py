@@ -78,6 +78,6 @@ best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY basket_id, pro
          WHERE r = 1),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY basket_id ORDER BY coverage DESC, lift DESC, confidence DESC,
                                         a_set, c_set, product) AS rank FROM best)
-SELECT basket_id, rank::INTEGER AS rank, product, coverage, round_even(confidence * 1000, 0) / 1000 AS confidence,
-       round_even(lift * 100, 0) / 100 AS lift, array_to_string(a_set, ', ') AS rule
+SELECT basket_id, rank::INTEGER AS rank, product, coverage, printf('%.3f', confidence::DOUBLE)::DOUBLE AS confidence,
+       printf('%.2f', lift::DOUBLE)::DOUBLE AS lift, array_to_string(a_set, ', ') AS rule
 FROM ranked WHERE rank <= 5"""

@@ -142,8 +142,8 @@ FROM rules ORDER BY lift DESC, antecedents, consequents LIMIT 20"""
 
 TOP_COMBINATIONS_SQL = f"""{DEFAULT_RULES_WITH}
 SELECT (row_number() OVER (ORDER BY lift DESC, antecedents, consequents))::INTEGER AS rank,
-       antecedents, consequents, round_even(support * 10000, 0) / 10000 AS support,
-       round_even(confidence * 10000, 0) / 10000 AS confidence, round_even(lift * 100, 0) / 100 AS lift
+       antecedents, consequents, printf('%.4f', support::DOUBLE)::DOUBLE AS support,
+       printf('%.4f', confidence::DOUBLE)::DOUBLE AS confidence, printf('%.2f', lift::DOUBLE)::DOUBLE AS lift
 FROM rules ORDER BY lift DESC, antecedents, consequents LIMIT 10"""
 
 SCALE_RULE_METRICS_SQL = f"""{DEFAULT_RULES_WITH},
@@ -212,6 +212,6 @@ hits AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sort_value DESC, antecedents, consequents)
                   AS rank FROM hits)
 SELECT request_id, rank::INTEGER AS rank, antecedents, consequents,
-       round_even(support * 10000, 0) / 10000 AS support, round_even(confidence * 10000, 0) / 10000 AS confidence,
-       round_even(lift * 100, 0) / 100 AS lift
+       printf('%.4f', support::DOUBLE)::DOUBLE AS support, printf('%.4f', confidence::DOUBLE)::DOUBLE AS confidence,
+       printf('%.2f', lift::DOUBLE)::DOUBLE AS lift
 FROM ranked WHERE rank <= lim"""
