@@ -85,11 +85,12 @@ def segment_summary(segments: DataFrame, frequencies: DataFrame, top_n: int = 5,
         .withColumn("frequency", F.coalesce("frequency", F.lit(0)))
     total = seg.agg(F.count(F.lit(1)).alias("total"))
     w = Window.partitionBy(segment_col).orderBy(F.col("frequency").desc(), F.col("product").asc())
-    ranked = seg.withColumn("_r", F.row_number().over(w))
-    summary = ranked.groupBy(segment_col).agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sort_array(F.collect_list(F.when(F.col("_r") <= top_n, F.struct("_r", "product")))).alias("_top"))
-    return (summary.crossJoin(F.broadcast(total))
+    # The rank filter is applied before the shuffle too, so no task sorts a whole segment.
+    top = (seg.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_n)
+           .groupBy(F.col(segment_col).alias("_segment"))
+           .agg(F.sort_array(F.collect_list(F.struct("_r", "product"))).alias("_top")))
+    sizes = seg.groupBy(segment_col).agg(F.count(F.lit(1)).alias("size"))
+    return (sizes.join(top, F.col(segment_col).eqNullSafe(F.col("_segment"))).crossJoin(F.broadcast(total))
             .select(F.col(segment_col), F.col("size"),
                     round_half_even(F.col("size") / F.col("total"), 3).alias("share"),
                     F.transform("_top", lambda s: s["product"]).alias("top_products")))

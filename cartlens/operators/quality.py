@@ -40,10 +40,9 @@ def late_arrival_profile(rows: DataFrame, late_hours: float = 24.0) -> DataFrame
 
 def product_spelling_variants(baskets: DataFrame) -> DataFrame:
     """Lower-cased names with two or more spellings across baskets."""
-    names = baskets.select(F.explode("items").alias("name")).withColumn("name_key", F.lower("name"))
-    per_key = names.groupBy("name_key").agg(
-        F.array_sort(F.collect_set("name")).alias("spellings"),
-        F.count(F.lit(1)).alias("n_baskets"))
+    names = baskets.select(F.explode("items").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    per_key = names.groupBy(F.lower("name").alias("name_key")).agg(
+        F.array_sort(F.collect_list("name")).alias("spellings"), F.sum("n").alias("n_baskets"))
     return (per_key.withColumn("n_spellings", F.size("spellings").cast("int"))
             .where(F.col("n_spellings") >= 2)
             .select("name_key", "spellings", "n_spellings", "n_baskets"))

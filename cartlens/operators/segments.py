@@ -30,11 +30,10 @@ def co_occurrence(baskets: DataFrame) -> DataFrame:
     aggregate, then mirrored; the diagonal is each product's frequency.
     """
     items = baskets.select(F.array_sort(F.array_distinct("items")).alias("items"))
-    pairs = (items.where(F.size("items") >= 2).select(F.explode(F.expr(
-        "flatten(transform(sequence(0, size(items) - 2), i -> "
-        "transform(slice(items, i + 2, size(items)), y -> named_struct('a', items[i], 'b', y))))")).alias("p"))
-        .groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b"))
-        .agg(F.count(F.lit(1)).alias("n_baskets")))
+    later = F.slice("items", F.col("i") + 2, F.size("items"))
+    pairs = (items.select("items", F.posexplode("items").alias("i", "product_a"))
+             .select("product_a", F.explode(later).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_baskets")))
     diagonal = (items.select(F.explode("items").alias("product_a"))
                 .groupBy("product_a").agg(F.count(F.lit(1)).alias("n_baskets"))
                 .select("product_a", F.col("product_a").alias("product_b"), "n_baskets"))
@@ -127,27 +126,40 @@ def labelling_cost(vectors: DataFrame, labels: DataFrame, label_col: str = "clus
     return float(row[0] or 0.0)
 
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int = 300):
-    """One seeded MLlib K-means run to convergence.
+def fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int = 300):
+    """One seeded MLlib K-means run to convergence: ``(empty, cost, model)``.
 
-    Returns ``(labels, cost)``: ``product, cluster`` checkpointed to the shared
-    folder, and MLlib's training cost. With ``tol=0`` the run stops only when no
-    centre moves, so the centres are the means of the final clusters and the
-    cost is the within-cluster sum of squares of the returned labelling.
+    ``empty`` says whether a cluster has no product. With ``tol=0`` the run stops only
+    when no centre moves, so the centres are the means of the final clusters and the
+    cost is the within-cluster sum of squares of the model's labelling.
     """
-    data = _as_ml_vectors(vectors)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="fv",
-                   predictionCol="cluster").fit(data)
-    labels = model.transform(data).select("product", F.col("cluster").cast("int")).checkpoint(eager=True)
-    return labels, float(model.summary.trainingCost)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="fv", predictionCol=f"k_{k}").fit(points)
+    return min(model.summary.clusterSizes) == 0, float(model.summary.trainingCost), model
 
 
-def _fit_all(vectors: DataFrame, runs: list[tuple[int, int]], parallel: int = 8):
-    """Fit several (k, seed) runs as concurrent Spark jobs from a small thread pool."""
+def best_labellings(vectors: DataFrame, ks: list[int], seeds, parallel: int = 8) -> tuple[DataFrame, list[int]]:
+    """The cheapest of the seeded K-means runs for every k.
+
+    Runs without an empty cluster go first. The runs are concurrent Spark jobs from a
+    small thread pool and share the cached points. Returns ``(labels, full)``: labels has
+    ``product`` and a ``k_<k>`` column per k, checkpointed to the shared folder; ``full``
+    lists each k whose labelling has no empty cluster.
+    """
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(runs)))) as pool:
-        return list(pool.map(lambda ks: fit_kmeans(vectors, ks[0], ks[1]), runs))
+    points = _as_ml_vectors(vectors).persist()
+    starts = [(k, seed) for k in ks for seed in seeds]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        runs = list(pool.map(lambda start: fit_kmeans(points, *start), starts))
+    labelled, full = points, []
+    for k in ks:
+        empty, _, model = min((run for start, run in zip(starts, runs) if start[0] == k), key=lambda run: run[:2])
+        labelled = model.transform(labelled)
+        if not empty:
+            full.append(k)
+    labels = labelled.drop("fv").checkpoint(eager=True)
+    points.unpersist()
+    return labels, full
 
 
 def kmeans_segments(vectors: DataFrame, k: int = 4, n_init: int = 10, seeds=None) -> DataFrame:
@@ -159,9 +171,10 @@ def kmeans_segments(vectors: DataFrame, k: int = 4, n_init: int = 10, seeds=None
     n = vectors.count()
     if n == 0:
         return vectors.sparkSession.createDataFrame([], "product string, cluster int, cost double")
-    k = max(1, min(k, n))
-    fits = _fit_all(vectors, [(k, seed) for seed in (seeds or range(n_init))])
-    labels, _ = min(fits, key=lambda f: f[1])
+    if n == 1:
+        return vectors.select("product", F.lit(0).alias("cluster"), F.lit(0.0).alias("cost"))
+    k = max(2, min(k, n))
+    labels = best_labellings(vectors, [k], seeds or range(n_init))[0].withColumnRenamed(f"k_{k}", "cluster")
     cost = labelling_cost(vectors, labels)
     dense = labels.select("cluster").distinct().withColumn(
         "new", F.dense_rank().over(Window.orderBy("cluster")) - 1)
@@ -242,25 +255,18 @@ def silhouette_values(vectors: DataFrame, labels: DataFrame, label_cols: list[st
                          F.coalesce(s, F.lit(0.0)).alias("s"))
 
 
-def select_k(vectors: DataFrame, k_min: int = 2, k_max: int = 8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Fit one seeded K-means per k and score all labellings in one silhouette pass.
+def select_k(vectors: DataFrame, k_min: int = 2, k_max: int = 8, n_init: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Best of ``n_init`` K-means runs per k, all scored in one silhouette pass.
 
     Returns ``(scores, labels)``: scores has ``k, n_clusters, silhouette, chosen``;
-    labels has ``product`` and a ``k_<k>`` column per k. Fits that leave a cluster
-    empty are skipped; the best mean silhouette wins, the smallest k on ties.
+    labels has ``product`` and a ``k_<k>`` column per k. A k that leaves a cluster
+    empty in every run has no score; the best mean silhouette wins, the smallest k on ties.
     """
     spark = vectors.sparkSession
     vectors = vectors.persist()
     n = vectors.count()
     ks = list(range(max(2, k_min), min(n - 1, k_max) + 1))
-    labels = vectors.select("product")
-    kept = []
-    for k, (fit, _) in zip(ks, _fit_all(vectors, [(k, seed) for k in ks])):
-        if fit.select("cluster").distinct().count() < k:
-            continue
-        labels = labels.join(fit.withColumnRenamed("cluster", f"k_{k}"), "product")
-        kept.append(k)
-    labels = labels.checkpoint(eager=True)
+    labels, kept = best_labellings(vectors, ks, range(n_init)) if ks else (vectors.select("product"), [])
     if not kept:
         return spark.createDataFrame([], "k int, n_clusters int, silhouette double, chosen boolean"), labels
     cols = [f"k_{k}" for k in kept]

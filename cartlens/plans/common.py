@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators.mining import Miner, association_rules, rule_metrics
 from cartlens.sources.feed import CLEAN_BASKETS_SQL, clean_feed
+from cartlens.sources.results import read_rules
 from cartlens.sources.tables import read_table
 
 # Default mining thresholds of the analysis (support, confidence, lift, set size).
@@ -46,6 +47,19 @@ def default_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_metrics(default_rules(spark, data_dir))
 
 
+def service_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> tuple[DataFrame, int]:
+    """``(rules, n_rules)`` with all metrics, for jobs that answer from rules.
+
+    With ``rules_path`` the table saved there (see ``ensure_rules``) is read and nothing
+    is mined; without it the rules are mined at the default thresholds.
+    """
+    if rules_path is None:
+        _, rules, n_rules = mined(spark, data_dir)
+        return rule_metrics(rules), n_rules
+    rules = read_rules(spark, rules_path).persist()
+    return rules, rules.count()
+
+
 # DuckDB SQL shared by the SQL statements of the jobs' results: the cleaned baskets
 # and the frequent itemsets / rules at the default thresholds, by brute force
 # (every pair and triple of each basket).

@@ -19,22 +19,24 @@ from cartlens.sources.feed import BASKET_COLUMNS
 ENSURED_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction"]
 
 
-def mine_rules_with_fallback(basket_table: DataFrame, miner: Miner | None = None):
-    """Adaptive mining at the default thresholds, with the extra rule metrics."""
-    rules, used, itemsets = adaptive_mining(basket_table, MIN_SUPPORT, MIN_CONFIDENCE, MIN_LIFT, MAX_LEN,
+def mine_rules_with_fallback(basket_table: DataFrame, miner: Miner | None = None, min_support: float = MIN_SUPPORT,
+                             min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT):
+    """Adaptive mining with the extra rule metrics."""
+    rules, used, itemsets = adaptive_mining(basket_table, min_support, min_confidence, min_lift, MAX_LEN,
                                             miner=miner)
     return rule_metrics(rules.drop("support_used")), used, itemsets
 
 
-def ensure_rules(spark: SparkSession, basket_table: DataFrame, rules_path: str, refresh: bool = False) -> DataFrame:
+def ensure_rules(spark: SparkSession, basket_table: DataFrame, rules_path: str, refresh: bool = False,
+                 **thresholds: float) -> DataFrame:
     """The saved rule table at ``rules_path``, mined (with support fallback) and saved when absent.
 
     A saved table is trusted whatever thresholds it was mined with; ``refresh``
-    re-mines and overwrites it.
+    re-mines and overwrites it. ``thresholds`` are those of ``mine_rules_with_fallback``.
     """
     if not refresh and path_exists(spark, rules_path):
         return results.read_rules(spark, rules_path)
-    rules, _, _ = mine_rules_with_fallback(basket_table)
+    rules, _, _ = mine_rules_with_fallback(basket_table, **thresholds)
     results.write_table(rules, rules_path)
     return results.read_rules(spark, rules_path)
 
@@ -64,10 +66,10 @@ def compare_rules(saved: DataFrame, computed: DataFrame, rel_tol: float = 1e-9)
 
 
 def ensure_rules_job(spark: SparkSession, data_dir: str, rules_path: str | None = None,
-                     refresh: bool = False) -> DataFrame:
+                     refresh: bool = False, **thresholds: float) -> DataFrame:
     """Read or mine-and-save the rule table (a fresh path under the checkpoint folder by default)."""
     rules_path = rules_path or new_work_path(spark, "rules")
-    return ensure_rules(spark, baskets(spark, data_dir), rules_path, refresh).select(*ENSURED_COLUMNS)
+    return ensure_rules(spark, baskets(spark, data_dir), rules_path, refresh, **thresholds).select(*ENSURED_COLUMNS)
 
 
 def verify_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
@@ -112,12 +114,13 @@ def rules_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      **thresholds: float) -> DataFrame:
     """Clean, profile, mine with fallback, rank, segment, recommend, save and verify.
 
     Writes the cleaned baskets, the itemset and rule tables and the product
     segments under ``out_path``, verifies the saved rules against the mined
-    ones, and returns a one-row summary.
+    ones, and returns a one-row summary. ``thresholds`` are those of ``mine_rules_with_fallback``.
     """
     out = out_path or new_work_path(spark, "analysis")
     checkpoint_root(spark)
@@ -128,7 +131,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None =
     b = results.read_table_at(spark, f"{out}/baskets").persist()
     summary = profile.basket_summary(b).first()
     miner = Miner(b)
-    rules, used, itemsets = mine_rules_with_fallback(b, miner)
+    rules, used, itemsets = mine_rules_with_fallback(b, miner, **thresholds)
     rules = miner._keep(rules)
     n_rules = rules.count()
     results.write_table(itemsets.select("itemsets", "n_items", "freq", "support"), f"{out}/itemsets")

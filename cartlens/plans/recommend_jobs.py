@@ -1,4 +1,7 @@
-"""Recommendation jobs: whole tables of baskets and logged service requests."""
+"""Recommendation jobs: whole tables of baskets and logged service requests.
+
+Each job takes the path of a saved rule table, or mines the rules first.
+"""
 
 from __future__ import annotations
 
@@ -7,36 +10,37 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import recommend as rec
 from cartlens.operators.mining import Miner, association_rules
-from cartlens.plans.common import DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, mined
+from cartlens.plans.common import DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, service_rules
 from cartlens.session import new_work_path
 from cartlens.sources.results import read_table_at, write_table
 from cartlens.sources.tables import read_table
 
 
-def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Every (basket, rule) sharing a lower-cased product, with coverage."""
-    _, rules, n = mined(spark, data_dir)
+    rules, n = service_rules(spark, data_dir, rules_path)
     return rec.match_rules(baskets(spark, data_dir), rules, n).select(
         "basket_id", "antecedents", "consequents", "coverage", "confidence", "lift")
 
 
-def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Top five suggestions for every cleaned basket."""
-    _, rules, n = mined(spark, data_dir)
+    rules, n = service_rules(spark, data_dir, rules_path)
     return rec.recommend(baskets(spark, data_dir), rules, 5, n_rules=n)
 
 
-def recommend_for_top_antecedent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.recommend_for_top_antecedent(mined(spark, data_dir)[1], 5)
+def recommend_for_top_antecedent(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    return rec.recommend_for_top_antecedent(service_rules(spark, data_dir, rules_path)[0], 5)
 
 
-def recommend_for_requests(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def recommend_for_requests(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                           rules_path: str | None = None) -> DataFrame:
     """Answer each logged recommendation request once; rejected requests are recorded.
 
     Writes ``<out>/answers`` keyed by request_id and rank, and
     ``<out>/rejected`` with the reason for each rejected request.
     """
-    _, rules, n = mined(spark, data_dir)
+    rules, n = service_rules(spark, data_dir, rules_path)
     valid = rec.validate_requests(read_table(spark, data_dir, "recommend_requests")).persist()
     out_path = out_path or new_work_path(spark, "recommend_answers")
     write_table(valid.where(F.col("rejected_reason").isNotNull())

@@ -10,14 +10,16 @@ from cartlens.operators.mining import (RULE_COLUMNS, Miner, adaptive_mining as _
                                        frequent_itemsets as _itemsets, rule_metrics as _metrics)
 from cartlens.operators.quality import utc_month
 from cartlens.plans.common import (BASKETS_CTE, DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT,
-                                   RULE_METRICS_CTE, baskets, default_rule_metrics, default_rules, mined)
+                                   RULE_METRICS_CTE, baskets, default_rule_metrics, default_rules, mined,
+                                   service_rules)
 from cartlens.sources.feed import WHITE_SPACE_SQL_CLASS
 from cartlens.sources.tables import read_table
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of one to three products with support >= 0.003."""
-    return mined(spark, data_dir)[0].select("itemsets", "n_items", "freq", "support")
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
+                      max_len: int = MAX_LEN) -> DataFrame:
+    """Sets of up to ``max_len`` products with at least ``min_support``."""
+    return mined(spark, data_dir, min_support, max_len)[0].select("itemsets", "n_items", "freq", "support")
 
 
 def frequent_itemsets_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,11 @@ def frequent_itemsets_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _itemsets(baskets(spark, data_dir), min_support=0.001, max_len=None)
 
 
-def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules at support 0.003, confidence 0.2, lift 1.5, sets of up to three products."""
-    return default_rules(spark, data_dir).select(*RULE_COLUMNS)
+def association_rules_job(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
+                          min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT,
+                          max_len: int = MAX_LEN) -> DataFrame:
+    """Rules that reach all three thresholds, from sets of up to ``max_len`` products."""
+    return mined(spark, data_dir, min_support, max_len, min_confidence, min_lift)[1].select(*RULE_COLUMNS)
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,20 +75,20 @@ def threshold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.threshold_rules(default_rules(spark, data_dir), 0.3, 2.0).select(*RULE_COLUMNS)
 
 
-def explore_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Explorer call: 'milk', confidence >= 0.2, lift >= 2.0, by confidence, first 50."""
-    out = R.explore_rules(default_rule_metrics(spark, data_dir), product="milk", min_confidence=0.2,
+    out = R.explore_rules(service_rules(spark, data_dir, rules_path)[0], product="milk", min_confidence=0.2,
                           min_lift=2.0, sort_by="confidence", ascending=False, limit=50)
     return out.select("rank", "antecedents", "consequents", "support", "confidence", "lift")
 
 
-def rule_requests_answers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def rule_requests_answers(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                          rules_path: str | None = None) -> DataFrame:
     """Answer every logged explorer request; answers are written keyed by request_id, rank."""
     from cartlens.session import new_work_path
     from cartlens.sources.results import read_table_at, write_table
 
-    rules = default_rule_metrics(spark, data_dir).persist()
-    n = rules.count()
+    rules, n = service_rules(spark, data_dir, rules_path)
     answers = R.answer_rule_requests(read_table(spark, data_dir, "rule_requests"), rules, n)
     out_path = out_path or new_work_path(spark, "rule_answers")
     write_table(answers, out_path)
