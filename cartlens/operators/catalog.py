@@ -99,3 +99,27 @@ def segment_summary(segments: DataFrame, frequencies: DataFrame, top_n: int = 5,
 def largest_segment(summary: DataFrame, segment_col: str = "aisle") -> DataFrame:
     """The segment with the most products; ties go to the smallest number."""
     return summary.orderBy(F.col("size").desc(), F.col(segment_col).asc()).limit(1)
+
+
+def aisle_affinity(baskets: DataFrame, shelf_plan: DataFrame) -> DataFrame:
+    """For every two aisles that some basket visits both of: visits to each, to both, and their lift.
+
+    A basket visits an aisle when it holds a product of it, names compared exactly, and
+    counts once however many it holds. Baskets are merged by the set of aisles they
+    visit before pairs are made, so pairs cost as much as there are different sets.
+    """
+    n_baskets = baskets.count()
+    placed = placed_products(shelf_plan).distinct()
+    visits = (baskets.select("basket_id", F.explode("items").alias("product"))
+              .join(sized_broadcast(placed), "product")
+              .groupBy("basket_id").agg(F.array_sort(F.collect_set("aisle")).alias("aisles"))
+              .groupBy("aisles").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (visits.select("aisles", "n", F.explode("aisles").alias("aisle_a"))
+             .select("aisle_a", "n", F.explode("aisles").alias("aisle_b")).where("aisle_a <= aisle_b")
+             .groupBy("aisle_a", "aisle_b").agg(F.sum("n").alias("n_both")))
+    alone = pairs.where("aisle_a = aisle_b")
+    lift = F.col("n_both").cast("double") * F.lit(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (pairs.where("aisle_a < aisle_b")
+            .join(alone.select("aisle_a", F.col("n_both").alias("n_a")), "aisle_a")
+            .join(alone.select("aisle_b", F.col("n_both").alias("n_b")), "aisle_b")
+            .select("aisle_a", "aisle_b", "n_a", "n_b", "n_both", lift.alias("lift")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,3 +159,38 @@ def rule_lift_by_group(baskets: DataFrame, rules: DataFrame, group: list[str]) -
             .withColumn("n_both", F.coalesce("n_both", F.lit(0)))
             .select(*group, "antecedents", "consequents", "n_baskets", "n_both",
                     (F.col("n_both") * F.col("n_baskets") / (F.col("_na") * F.col("_nc"))).alias("lift")))
+
+
+def rule_threshold_grid(itemsets: DataFrame, rules: DataFrame, min_supports: list[float],
+                        min_confidences: list[float], min_lifts: list[float]) -> DataFrame:
+    """What every combination of thresholds yields: itemsets, rules, their products and highest lift.
+
+    ``itemsets`` and ``rules`` are mined once, at the lowest thresholds. Each rule is first
+    reduced to the highest thresholds it reaches, so only one row per such cell (and product)
+    is spread over the combinations below it.
+    """
+    lists = {"support": min_supports, "confidence": min_confidences, "lift": min_lifts}
+    keys = [f"min_{name}" for name in lists]
+
+    def reached(name: str):
+        return F.filter(F.array(*[F.lit(float(t)) for t in lists[name]]), lambda t: t <= F.col(name))
+
+    def spread(cells: DataFrame, names=tuple(lists)) -> DataFrame:
+        for name in names:
+            cells = cells.withColumn(f"min_{name}", F.explode(reached(name)))
+        return cells
+
+    highest = [F.array_max(reached(name)).alias(name) for name in lists]
+    sets = (spread(itemsets.groupBy(highest[0]).agg(F.count(F.lit(1)).alias("n")), ["support"])
+            .groupBy("min_support").agg(F.sum("n").alias("n_itemsets")))
+    counts = (spread(rules.select(*highest, F.col("lift").alias("top_lift")).groupBy(*lists)
+                     .agg(F.count(F.lit(1)).alias("n"), F.max("top_lift").alias("top_lift")))
+              .groupBy(*keys).agg(F.sum("n").alias("n_rules"), F.max("top_lift").alias("top_lift")))
+    products = (spread(rules.select(*highest, F.explode(F.array_union("antecedents", "consequents")).alias("product"))
+                       .distinct())
+                .groupBy(*keys).agg(F.count_distinct("product").alias("n_products")))
+    grid = itemsets.sparkSession.createDataFrame(
+        [tuple(map(float, row)) for row in itertools.product(*lists.values())], ", ".join(f"{key} double" for key in keys))
+    return (grid.join(sets, "min_support", "left").join(counts, keys, "left").join(products, keys, "left")
+            .na.fill(0, ["n_itemsets", "n_rules", "n_products"])
+            .select(*keys, "n_itemsets", "n_rules", "n_products", "top_lift"))

@@ -48,6 +48,11 @@ def largest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.largest_segment(segment_summary(spark, data_dir), "aisle")
 
 
+def aisle_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of planned aisles is shopped together, to place aisles side by side."""
+    return catalog.aisle_affinity(baskets(spark, data_dir), read_table(spark, data_dir, "shelf_plan"))
+
+
 # The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 _CATALOG_WITH = f"""{DEFAULT_RULES_WITH},
 rp AS (SELECT DISTINCT unnest(list_concat(antecedents, consequents)) AS product FROM rules),
@@ -83,6 +88,16 @@ SEGMENT_SUMMARY_SQL = f"{_SEGMENT_WITH} SELECT * FROM summary"
 
 LARGEST_SEGMENT_SQL = f"{_SEGMENT_WITH} SELECT * FROM summary ORDER BY size DESC, aisle LIMIT 1"
 
+AISLE_AFFINITY_SQL = f"""WITH {BASKETS_CTE},
+visits AS (SELECT DISTINCT b.basket_id, s.aisle FROM (SELECT basket_id, unnest(items) AS product FROM baskets) b
+           JOIN shelf_plan s USING (product) WHERE s.aisle IS NOT NULL),
+alone AS (SELECT aisle, count(*) AS n FROM visits GROUP BY aisle),
+pairs AS (SELECT x.aisle AS aisle_a, y.aisle AS aisle_b, count(*) AS n_both
+          FROM visits x JOIN visits y ON x.basket_id = y.basket_id AND x.aisle < y.aisle GROUP BY ALL)
+SELECT aisle_a, aisle_b, a.n AS n_a, b.n AS n_b, n_both,
+       n_both::DOUBLE * (SELECT count(*) FROM baskets) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN alone a ON a.aisle = aisle_a JOIN alone b ON b.aisle = aisle_b"""
+
 TAG_PRODUCTS_SQL = f"""WITH {BASKETS_CTE},
 products AS (SELECT DISTINCT unnest(items) AS product FROM baskets),
 v AS (SELECT product, list_filter([lower(product),

@@ -10,8 +10,8 @@ from cartlens.operators.mining import (RULE_COLUMNS, Miner, adaptive_mining as _
                                        frequent_itemsets as _itemsets, rule_metrics as _metrics)
 from cartlens.operators.quality import utc_month
 from cartlens.plans.common import (BASKETS_CTE, DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT,
-                                   RULE_METRICS_CTE, baskets, default_rule_metrics, default_rules, mined,
-                                   service_rules)
+                                   RULE_METRICS_CTE, baskets, default_rule_metrics, default_rules, itemsets_cte,
+                                   mined, rules_cte, service_rules)
 from cartlens.sources.feed import WHITE_SPACE_SQL_CLASS
 from cartlens.sources.tables import read_table
 
@@ -128,6 +128,17 @@ def monthly_rule_drift(spark: SparkSession, data_dir: str, first: str = "2026-01
     return per_rule.where(F.col("n_months") == 1).select("antecedents", "consequents", "month", "lift")
 
 
+GRID_SUPPORTS = [0.003, 0.002, 0.001, 0.0005]
+GRID_CONFIDENCES = [0.1, 0.2, 0.3]
+GRID_LIFTS = [1.0, 1.5, 2.0]
+
+
+def rule_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each choice of mining thresholds yields, to choose those for new data."""
+    itemsets, rules, _ = mined(spark, data_dir, min(GRID_SUPPORTS), MAX_LEN, min(GRID_CONFIDENCES), min(GRID_LIFTS))
+    return R.rule_threshold_grid(itemsets, rules, GRID_SUPPORTS, GRID_CONFIDENCES, GRID_LIFTS)
+
+
 # The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 FREQUENT_ITEMSETS_SQL = f"{DEFAULT_RULES_WITH} SELECT itemsets, n_items, freq, support FROM itemsets"
 
@@ -219,3 +230,17 @@ SELECT request_id, rank::INTEGER AS rank, antecedents, consequents,
        printf('%.4f', support::DOUBLE)::DOUBLE AS support, printf('%.4f', confidence::DOUBLE)::DOUBLE AS confidence,
        printf('%.2f', lift::DOUBLE)::DOUBLE AS lift
 FROM ranked WHERE rank <= lim"""
+
+RULE_THRESHOLD_GRID_SQL = f"""WITH {BASKETS_CTE}, {itemsets_cte(min(GRID_SUPPORTS))},
+{rules_cte(min(GRID_CONFIDENCES), min(GRID_LIFTS))},
+grid AS (SELECT s::DOUBLE AS min_support, c::DOUBLE AS min_confidence, l::DOUBLE AS min_lift
+         FROM (SELECT unnest({GRID_SUPPORTS}) AS s), (SELECT unnest({GRID_CONFIDENCES}) AS c),
+              (SELECT unnest({GRID_LIFTS}) AS l)),
+sides AS (SELECT support, confidence, lift, unnest(list_concat(antecedents, consequents)) AS product FROM rules)
+SELECT *, (SELECT count(*) FROM itemsets WHERE support >= min_support) AS n_itemsets,
+  (SELECT count(*) FROM rules WHERE support >= min_support AND confidence >= min_confidence AND lift >= min_lift) AS n_rules,
+  (SELECT count(DISTINCT product) FROM sides
+   WHERE support >= min_support AND confidence >= min_confidence AND lift >= min_lift) AS n_products,
+  (SELECT max(lift) FROM rules
+   WHERE support >= min_support AND confidence >= min_confidence AND lift >= min_lift) AS top_lift
+FROM grid"""

@@ -43,6 +43,8 @@ CASES = [
     (catalog_jobs.build_aisles, catalog_jobs.BUILD_AISLES_SQL),
     (catalog_jobs.search_catalog, catalog_jobs.SEARCH_CATALOG_SQL),
     (catalog_jobs.tag_products, catalog_jobs.TAG_PRODUCTS_SQL),
+    (catalog_jobs.aisle_affinity, catalog_jobs.AISLE_AFFINITY_SQL),
+    (rules_jobs.rule_threshold_grid, rules_jobs.RULE_THRESHOLD_GRID_SQL),
     (catalog_jobs.segment_summary, catalog_jobs.SEGMENT_SUMMARY_SQL),
     (catalog_jobs.largest_segment, catalog_jobs.LARGEST_SEGMENT_SQL),
 ]
