@@ -307,3 +307,28 @@ def pca_projection(vectors: DataFrame, k: int = 2) -> DataFrame:
     proj = model.transform(centred.select("product", array_to_vector("c").alias("cv")))
     arr = vector_to_array("pcs")
     return proj.select("product", *[(arr[j] * F.lit(signs[j])).alias(f"pc{j + 1}") for j in range(k)])
+
+
+def segment_agreement(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Two segmentations (product, cluster) side by side, with their adjusted Rand index.
+
+    The index counts pairs of products that both keep together, beyond what chance
+    gives, over the products that both have. It is 1 when chance leaves nothing to
+    agree on, and null for fewer than two common products.
+    """
+    both = (a.select("product", F.col("cluster").alias("segment_a"))
+            .join(b.select("product", F.col("cluster").alias("segment_b")), "product", "full_outer"))
+
+    def pairs_within(*cols: str) -> DataFrame:
+        sizes = both.where("segment_a is not null and segment_b is not null").groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        return sizes.agg(F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0)))
+
+    together, n_common = pairs_within("segment_a", "segment_b").first()
+    in_a, in_b = pairs_within("segment_a").first()[0], pairs_within("segment_b").first()[0]
+    index = None
+    if n_common >= 2:
+        expected = in_a * in_b / (n_common * (n_common - 1) / 2)
+        most = (in_a + in_b) / 2
+        index = (together - expected) / (most - expected) if most != expected else 1.0
+    return both.select("product", "segment_a", "segment_b", F.lit(n_common).cast("long").alias("n_common"),
+                       F.lit(index).cast("double").alias("ari"))

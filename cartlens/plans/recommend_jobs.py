@@ -5,13 +5,17 @@ Each job takes the path of a saved rule table, or mines the rules first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import recommend as rec
 from cartlens.operators.mining import Miner, association_rules
-from cartlens.plans.common import DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, service_rules
-from cartlens.session import new_work_path
+from cartlens.plans.common import (DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, raw_rows,
+                                   service_rules)
+from cartlens.session import new_work_path, path_exists
+from cartlens.sources.feed import clean_feed
 from cartlens.sources.results import read_table_at, write_table
 from cartlens.sources.tables import read_table
 
@@ -50,6 +54,54 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, out_path: str | N
     return read_table_at(spark, f"{out_path}/answers")
 
 
+RULE_RELEASES = ("2026-04-01 00:00:00Z", "2026-07-01 00:00:00Z", "2026-10-01 00:00:00Z")
+
+
+def released_rules(spark: SparkSession, data_dir: str, instant: str, rules_path: str) -> DataFrame:
+    """The rule release of ``instant``: mined from the baskets received before it, and saved on first use.
+
+    A saved release is read as it is. One whose writing was broken off is not
+    replaced: Spark then reports that its folder exists.
+    """
+    path = f"{rules_path}/release={instant[:10]}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        known = clean_feed(raw_rows(spark, data_dir).where(F.col("received_at") < F.lit(instant).cast("timestamp")))
+        miner = Miner(known.persist())
+        itemsets = miner._keep(miner.itemsets(MIN_SUPPORT, MAX_LEN))
+        association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()).write.parquet(path)
+        miner.release()
+        known.unpersist()
+    return read_table_at(spark, path)
+
+
+def recommend_from_rule_releases(spark: SparkSession, data_dir: str, releases: tuple[str, ...] = RULE_RELEASES,
+                                 out_path: str | None = None, rules_path: str | None = None) -> DataFrame:
+    """Answer each logged request by the rule release in force when it arrived.
+
+    ``releases`` are instants in ascending order, one a day at most; requests before the first
+    get no answer. Pass the ``rules_path`` of an earlier run to answer from its saved releases.
+    Writes ``<out>/answers`` keyed by request_id and rank, and ``<out>/rejected``.
+    """
+    out_path = out_path or new_work_path(spark, "release_answers")
+    rules_path = rules_path or f"{out_path}/rules"
+    valid = rec.validate_requests(read_table(spark, data_dir, "recommend_requests")).persist()
+    write_table(valid.where(F.col("rejected_reason").isNotNull())
+                .select("request_id", "requested_at", "rejected_reason"), f"{out_path}/rejected")
+    answers = []
+    for instant, following in zip(releases, [*releases[1:], None]):
+        start = F.lit(instant).cast("timestamp")
+        due = valid.where(F.col("requested_at") >= start)
+        if following:
+            due = due.where(F.col("requested_at") < F.lit(following).cast("timestamp"))
+        answers.append(rec.answer_requests(due, released_rules(spark, data_dir, instant, rules_path))
+                       .withColumn("released_at", start))
+    write_table(reduce(DataFrame.unionByName, answers)
+                .select("request_id", "rank", "released_at", "product", "coverage", "confidence", "lift", "rule"),
+                f"{out_path}/answers")
+    valid.unpersist()
+    return read_table_at(spark, f"{out_path}/answers")
+
+
 def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cutoff: str = "2026-11-01 00:00:00Z") -> DataFrame:
     """Mine on baskets before ``cutoff``; hide the last item of later baskets; count top-5 hits."""
     b = baskets(spark, data_dir)

@@ -32,8 +32,11 @@ def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     job stays cheap) and lets a lost executor's blocks be re-read rather than
     recomputed from the baskets.
     """
-    checkpoint_root(spark)
-    b = baskets(spark, data_dir)
+    return _basket_vectors(baskets(spark, data_dir))
+
+
+def _basket_vectors(b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(b.sparkSession)
     eligible = seg.eligible_products(item_counts(b), MIN_FREQUENCY).checkpoint(eager=True)
     vectors = seg.product_vectors(seg.co_occurrence(b), eligible).checkpoint(eager=True)
     return vectors, eligible
@@ -115,6 +118,14 @@ def segments_from_vectors(vectors: DataFrame, eligible: DataFrame) -> DataFrame:
             .orderBy("cluster", F.col("frequency").desc(), "product"))
 
 
+def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether segments are real: segment the baskets of even and of odd ids apart and compare the two."""
+    b = baskets(spark, data_dir)
+    halves = [segments_from_vectors(*_basket_vectors(b.where(F.pmod("basket_id", F.lit(2)) == half))).checkpoint()
+              for half in (0, 1)]
+    return seg.segment_agreement(*halves)
+
+
 def segments_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the segment table and CSV export, read both back; returns the CSV read-back."""
     vectors, eligible = _vectors(spark, data_dir)
