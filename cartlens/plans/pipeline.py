@@ -32,9 +32,12 @@ def ensure_rules(spark: SparkSession, basket_table: DataFrame, rules_path: str,
     """The saved rule table at ``rules_path``, mined (with support fallback) and saved when absent.
 
     A saved table is trusted whatever thresholds it was mined with; ``refresh``
-    re-mines and overwrites it. ``thresholds`` are those of ``mine_rules_with_fallback``.
+    re-mines and overwrites it. A table whose writing was broken off raises an error.
+    ``thresholds`` are those of ``mine_rules_with_fallback``.
     """
     if not refresh and path_exists(spark, rules_path):
+        if not path_exists(spark, f"{rules_path}/_SUCCESS"):
+            raise ValueError(f"the rule table at {rules_path} is incomplete; pass refresh=True to replace it")
         return results.read_rules(spark, rules_path)
     rules, _, _ = mine_rules_with_fallback(basket_table, **thresholds)
     results.write_table(rules, rules_path)

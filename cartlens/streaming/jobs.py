@@ -213,13 +213,18 @@ def recommend_requests_stream(spark: SparkSession, data_dir: str, work: str | No
     return spark.read.parquet(f"{work}/answers").drop("batch")
 
 
+# The longest time between a checkout and the arrival of its message in the till feed.
+FEED_DELAY = "45 days"
+
+
 def hourly_baskets_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          lateness: str = "2 hours", max_files: int | None = None,
+                          lateness: str = FEED_DELAY, max_files: int | None = None,
                           stop_after_batches: int | None = None) -> None:
     """Baskets per store and checkout hour, each window emitted once it is complete.
 
     The watermark on checkout time bounds both the window state and the
-    de-duplication state; messages later than ``lateness`` are not counted.
+    de-duplication state. A window is complete ``lateness`` after its end; messages that
+    arrive later still are not counted, so the default covers the delay of the till feed.
     """
     _use_rocksdb(spark)
     rows = read_stream(spark, source, "basket_rows", max_files)
@@ -236,8 +241,9 @@ def hourly_baskets_stream(spark: SparkSession, source: str, out: str, checkpoint
     _run(query, stop_after_batches)
 
 
-def store_hourly_baskets_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Per store and checkout hour: baskets, from the feed stream with a two-hour lateness bound."""
+def store_hourly_baskets_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                lateness: str = FEED_DELAY) -> DataFrame:
+    """Baskets per store and checkout hour, from the feed stream, for the hours that are complete."""
     work = work or new_work_path(spark, "hourly_stream")
-    hourly_baskets_stream(spark, table_path(data_dir, "basket_rows"), f"{work}/hourly", f"{work}/checkpoint")
+    hourly_baskets_stream(spark, table_path(data_dir, "basket_rows"), f"{work}/hourly", f"{work}/checkpoint", lateness)
     return spark.read.parquet(f"{work}/hourly")

@@ -36,6 +36,12 @@ def test_rules_are_saved_once_and_replaced_on_refresh(spark, baskets, tmp_path):
     assert _pairs(pipeline.ensure_rules(spark, baskets, path, refresh=True, min_lift=500.0)) == {}
 
 
+def test_half_written_rules_are_refused(spark, baskets, tmp_path):
+    (tmp_path / "rules" / "_temporary").mkdir(parents=True)
+    with pytest.raises(ValueError, match="incomplete"):
+        pipeline.ensure_rules(spark, baskets, str(tmp_path / "rules"))
+
+
 def test_comparison_finds_planted_differences(spark):
     schema = "antecedents array<string>, consequents array<string>, support double, confidence double, lift double"
     saved = spark.createDataFrame([(["a"], ["b"], .1, .5, 2.), (["b"], ["a"], .1, .4, 2.), (["c"], ["a"], .1, .4, 2.)],
