@@ -67,4 +67,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "checkpoint_root", "new_work_path", "path_exists"]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, through Hadoop's file system API."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+__all__ = ["build_session", "checkpoint_root", "is_folder", "new_work_path", "path_exists"]

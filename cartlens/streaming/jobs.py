@@ -21,7 +21,7 @@ from cartlens.functions.cleaning import with_clean_items
 from cartlens.operators import recommend as rec
 from cartlens.operators.mining import RULE_COLUMNS, Miner, association_rules
 from cartlens.plans.common import MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, mined
-from cartlens.session import new_work_path, path_exists
+from cartlens.session import is_folder, new_work_path, path_exists
 from cartlens.sources.feed import BASKET_COLUMNS
 from cartlens.sources.tables import SCHEMAS, table_path
 
@@ -44,7 +44,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

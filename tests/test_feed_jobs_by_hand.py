@@ -38,7 +38,7 @@ def test_late_baskets_count_in_their_hour(spark, tmp_path):
     _append(spark, tmp_path, [(1, "2026-01-01 10:05:00", ["tea"]), (2, "2026-01-20 09:00:00", ["tea"])])
     _append(spark, tmp_path, [(1, "2026-01-01 10:05:00", ["tea"]), (3, "2026-01-01 10:59:59", ["jam"]),
                               (4, "2026-03-30 08:00:00", ["tea"])])
-    hourly_baskets_stream(spark, f"{tmp_path}/basket_rows.parquet/", f"{tmp_path}/out", f"{tmp_path}/progress", max_files=1)
+    hourly_baskets_stream(spark, f"{tmp_path}/basket_rows.parquet", f"{tmp_path}/out", f"{tmp_path}/progress", max_files=1)
     hour = F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "MM-dd HH")
     got = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").select(hour, "n_baskets").collect()}
     assert got == {("01-01 10", 2), ("01-20 09", 1)}  # the hour in March is not complete yet
