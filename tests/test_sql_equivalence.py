@@ -57,7 +57,8 @@ def test_job_matches_sql(spark, small_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in (
     profiling.item_frequencies, ingest.ingest_summary, ingest.missing_profile, rules_jobs.association_rules_job,
-    profiling.duplicate_message_report, recommend_jobs.recommend, catalog_jobs.tag_products)]
+    profiling.duplicate_message_report, recommend_jobs.recommend, catalog_jobs.tag_products,
+    catalog_jobs.aisle_affinity, rules_jobs.rule_threshold_grid)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
