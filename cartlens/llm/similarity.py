@@ -122,9 +122,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, ranks) -> D
             .select("a", "b"))
 
 
-def _may_reach(shared: Column, percent: int) -> Column:
-    """Whether sets with ``shared`` common shingles up to places at_a and at_b can still overlap enough."""
-    most = shared + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
+def _may_reach(shared: Column, percent: int, at_a: str = "at_a", at_b: str = "at_b") -> Column:
+    """Whether sets with at most ``shared`` common shingles up to places at_a and at_b can still overlap enough."""
+    most = shared + F.least(F.col("size_a") - F.col(at_a), F.col("size_b") - F.col(at_b)) - 1
     return (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
 
 
@@ -136,8 +136,9 @@ def _promising(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     their number plus what the set has behind its front.
     """
     pairs = (meetings.groupBy("a", "b", "size_a", "size_b")
-             .agg(F.count(F.lit(1)).alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
-             .where(_may_reach(F.col("n"), percent)))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"),
+                  F.min("at_a").alias("first_a"), F.min("at_b").alias("first_b"))
+             .where(_may_reach(F.col("n"), percent) & _may_reach(F.lit(1), percent, "first_a", "first_b")))
     last = sets.where("size > 0").select("doc_id", "last").groupBy("doc_id").agg(F.max("last").alias("last"))
     pairs = pairs.join(last.toDF("a", "last_a"), "a").join(last.toDF("b", "last_b"), "b")
     behind = F.when(F.col("last_a") <= F.col("last_b"), F.col("size_a")).otherwise(F.col("size_b"))
@@ -190,7 +191,10 @@ def similar_groups(docs: DataFrame, n: int = 5, min_similarity: float = 0.8) ->
     mixed = mixed.join(crossed, "code", "left_semi").select("code", "doc_id", "size", "at", "component")
     x = mixed.toDF("code", "a", "size_a", "at_a", "component_a")
     y = mixed.toDF("code", "b", "size_b", "at_b", "component_b")
-    across = x.join(y, "code").where((F.col("component_a") < F.col("component_b")) & _may_reach(F.lit(1), percent))
+    # A place can have at most all places before it in common too. Similar pairs pass this at every
+    # shingle they share, so their rows are still counted in full.
+    before = F.least("at_a", "at_b")
+    across = x.join(y, "code").where((F.col("component_a") < F.col("component_b")) & _may_reach(before + 1, percent))
     more = saved(_linked(meet(across.drop("component_a", "component_b")), docs, n, percent, ranks), "join-links")
     groups = saved(components(saved(same.unionAll(links).unionAll(more), "join-links")), "join-groups")
     return (sets.select("doc_id", "size").join(groups, F.col("doc_id") == F.col("id"), "left")

@@ -41,6 +41,16 @@ def test_similar_groups_equal_all_pairs(docs, by_id, n, percent):
     assert len(set(root.values())) < len(root)
 
 
+def test_similar_pair_that_both_nearly_match_a_third(spark):
+    # Of 1,000 words each, the last two texts share 960, and all three share 940.
+    name = lambda kind, n: [f"{kind}{i}" for i in range(n)]
+    texts = [name("all", 940) + name("x", 60), name("all", 940) + name("both", 20) + name("y", 40),
+             name("all", 940) + name("both", 20) + name("z", 40)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similarity.similar_groups(rows, 1, 0.9).collect()}
+    assert got == {0: 0, 1: 1, 2: 1}
+
+
 def test_components_of_a_long_path_and_a_loop(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(77, 77), (90, 80), (80, 90)], "a long, b long")
     got = {r.id: r.component for r in components.components(edges).collect()}
