@@ -9,6 +9,8 @@ seeded sample of whole documents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ WEIGHT_CYCLE = (5, 2, 1)
 MAX_EPOCHS = 3.0
 SEED = 17
 _BUCKET_BITS = 12
-_MAX_LONG = (1 << 63) - 1
 
 
 def word_count(text: Column) -> Column:
@@ -114,11 +115,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
             .groupBy("source")
             .agg(F.max(F.when(F.col("_sum") - F.col("size") / 2 <= F.col("_left"), F.col("_draw"))).alias("_last"),
                  F.first("_bucket").alias("_bucket")))
-    start = F.shiftleft(F.col("_bucket"), 64 - _BUCKET_BITS) - 1
+    start = F.shiftleft(F.col("_bucket"), 64 - _BUCKET_BITS)
     plan = saved(_with_source(plan, last, "left")
-                 .select("source", "source_size", "target", "_whole",
-                         F.coalesce("_last", start, F.lit(_MAX_LONG)).alias("_last")), "mixing-plan")
+                 .select("source", "source_size", "target", "_whole", "_last", start.alias("_start")), "mixing-plan")
+    # Without a document on the limit the bucket's start is the limit, and without a bucket all fit.
+    extra = F.coalesce(F.col("_draw") <= F.col("_last"), F.col("_draw") < F.col("_start"), F.lit(True))
     return (_with_source(sized, broadcast_if_small(plan))
-            .withColumn("repetitions", F.col("_whole") + (F.col("_draw") <= F.col("_last")).cast("long"))
+            # Documents without words fit any rest, also that of a source at its cap.
+            .withColumn("repetitions", F.least(F.col("_whole") + extra.cast("long"), F.lit(math.ceil(max_epochs)).cast("long")))
             .withColumn("taken", F.col("repetitions") * F.col("size"))
-            .drop("_draw", "_whole", "_last"))
+            .drop("_draw", "_whole", "_last", "_start"))

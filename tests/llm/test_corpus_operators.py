@@ -154,6 +154,15 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.mix_sources(docs.withColumn("Taken", F.lit("x"))).count() == docs.count()
 
 
+def test_source_at_its_cap_is_taken_no_more_often(spark):
+    rows = spark.range(20_000).selectExpr("id doc_id", "if(id % 50 = 0, '', 'a few words') text", "'a' source")
+    rows = rows.unionAll(spark.createDataFrame([(-1, "w " * 500_000, "b")], rows.schema))
+    got = {r.source: r for r in mixing.mix_sources(rows).groupBy("source").agg(
+        F.max("repetitions").alias("most"), F.sum("taken").alias("taken"),
+        F.first("target").alias("target")).collect()}
+    assert got["a"].most == 3 and got["a"].taken == got["a"].target == 3 * 19_600 * 3
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     # made-up languages and insults for the test
     rng = np.random.default_rng(1)
