@@ -5,7 +5,9 @@ smaller id, or further ahead in the same one. Comparing every position with ever
 scale, so positions meet through seeds: of the 24-byte strings inside any ``length`` bytes the one with the
 smallest hash is a seed, and equal strings have equal seeds. Only seeds that occur more than once
 are followed up. Where the bytes around a seed are the same as around an earlier one, all of them
-are copies. The remaining, partly different surroundings go through a run-length suffix index.
+are copies. The remaining, partly different surroundings go through a run-length suffix index, one
+seed in one task. Seeds with very many different surroundings would overfill a task; there every
+string of ``length`` bytes is looked up by its own hash, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ LENGTH = 100
 _SEED = 24
 _PIECE = 1 << 18
 _INDEX_BYTES = 1 << 20
+_INDEX_ROWS = 1 << 13  # surroundings of one seed that are indexed in one task
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -161,6 +164,44 @@ def _index_copies(surroundings: DataFrame, length: int) -> DataFrame:
             .mapInArrow(index, "doc_id long, start long, end long"))
 
 
+def _string_rows(surroundings: DataFrame, length: int) -> DataFrame:
+    """Hash and start of every string of ``length`` bytes in the surroundings whose seed is theirs."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("bytes").to_pylist()
+            seed, ids, places = (np.array(batch.column(c), dtype=np.int64) for c in ("seed", "doc_id", "place"))
+            sizes = np.array([len(t) for t in texts], dtype=np.int64)
+            counts = np.maximum(sizes - length + 1, 0)
+            if not counts.sum():
+                continue
+            sums = prefix_sums(np.frombuffer(b"".join(texts), dtype=np.uint8))
+            row = np.repeat(np.arange(len(texts)), counts)
+            inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = (np.cumsum(sizes) - sizes)[row] + inside
+            grams = np.arange(len(sums) - _SEED)
+            least = _sliding(slice_hashes(sums, grams, grams + _SEED), length - _SEED + 1, np.minimum)
+            own = least[at].view(np.int64) == seed[row]
+            row, inside, at = row[own], inside[own], at[own]
+            start = np.maximum(places[row] + _SEED - length, 0) + inside
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slice_hashes(sums, at, at + length).view(np.int64)), pa.array(ids[row]), pa.array(places[row]), pa.array(start)],
+                ["string", "doc_id", "place", "start"])
+
+    return surroundings.mapInArrow(build, "string long, doc_id long, place long, start long")
+
+
+def _hashed_copies(surroundings: DataFrame, length: int) -> DataFrame:
+    """Spans of later copies among the saved surroundings, found string by string."""
+    rows = _string_rows(surroundings, length)
+    firsts = saved(rows.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("string", "first"), "repeat-strings")
+    # All strings of a place hold its seed, so together they cover one span.
+    return (rows.join(firsts, "string").where(F.struct("doc_id", "start") != F.col("first"))
+            .groupBy("doc_id", "place").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"))
+            .select("doc_id", "start", "end"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (doc_id, start, end) of bytes to remove; they may overlap and pass the text's end."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
@@ -171,9 +212,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = (rows.join(firsts, ["seed", "around"]).where(F.struct("doc_id", "place") != F.col("first"))
               .select("doc_id", F.greatest(F.col("place") + _SEED - length, F.lit(0)).alias("start"),
                       (F.col("place") + length).alias("end")))
-    several = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
-    differing = firsts.join(several, "seed").select("seed", "first.*")
-    return copies.unionAll(_index_copies(_surroundings(docs, differing, length), length))
+    several = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = saved(several, "repeat-groups")
+    differing = lambda groups: firsts.join(groups.select("seed"), "seed").select("seed", "first.*")
+    few, many = several.where(F.col("n") <= _INDEX_ROWS), several.where(F.col("n") > _INDEX_ROWS)
+    spans = copies.unionAll(_index_copies(_surroundings(docs, differing(few), length), length))
+    if many.isEmpty():
+        return spans
+    around = saved(_surroundings(docs, differing(F.broadcast(many)), length), "repeat-surroundings")
+    return spans.unionAll(_hashed_copies(around, length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

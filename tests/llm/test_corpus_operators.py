@@ -57,7 +57,12 @@ def test_components_of_a_long_path_and_a_loop(spark):
     assert got == {**{i: 0 for i in range(41)}, 77: 77, 80: 80, 90: 80}
 
 
-def test_repeats_are_removed_byte_by_byte(docs, by_id):
+@pytest.mark.parametrize("rows_in_index", [1 << 13, 2, 1])
+def test_repeats_are_removed_byte_by_byte(docs, by_id, monkeypatch, rows_in_index):
+    monkeypatch.setattr(repeated_passages, "_INDEX_ROWS", rows_in_index)
+    largest, index = [], repeated_passages._index_copies
+    monkeypatch.setattr(repeated_passages, "_index_copies", lambda rows, length: (
+        largest.append(rows.groupBy("seed").count().agg(F.max("count")).first()[0] or 0), index(rows, length))[1])
     seen, want = set(), {}
     for i, text in by_id.items():
         raw = text.encode()
@@ -68,6 +73,7 @@ def test_repeats_are_removed_byte_by_byte(docs, by_id):
         want[i] = (bytes(np.frombuffer(raw, np.uint8)[~gone]), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()))
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()}
     assert got == want and sum(w[1] for w in want.values()) > 1000
+    assert largest[0] <= rows_in_index
     rows = repeated_passages.without_repeats(docs)
     assert rows.columns == docs.columns and rows.where("text is null").count() == 1
 
