@@ -3,7 +3,8 @@
 A text becomes a vector of hashed letter n-grams (one to three letters, with word bounds),
 weighted by square-rooted frequency and inverse document frequency and scaled to length 1. Every
 language has a few centroids, found by spherical k-means over labelled texts. The nearest centroid
-by cosine gives the language; a text farther than a set distance from all of them is rejected.
+by cosine gives the language. Some labelled texts are kept from the centroids and show how near texts
+of a known language come at each length; a text that stays farther away is rejected.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from cartlens.llm.text_arrays import mix
 DIMENSIONS = 1 << 13
 CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 500  # labelled texts that the centroids are fitted on
-MAX_DISTANCE = 0.95
+MAX_DISTANCE = 0.95  # for any length
+_HELD_OUT = 5  # every fifth sampled text is kept from the centroids
+_LENGTHS = [5 << i for i in range(11)]  # characters at which the held-out texts are measured
 UNKNOWN = "und"
 _CHUNK = 1 << 20
 
@@ -57,6 +60,12 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray  # one row per centroid
     owners: np.ndarray  # its language
+    sizes: np.ndarray  # numbers of n-grams, rising
+    least: np.ndarray  # lowest cosine that a text of a known language has at each size
+
+    def is_far(self, counts: np.ndarray, score: float) -> bool:
+        """Whether a text of so many n-grams is farther from the centroids than texts of known languages."""
+        return len(self.sizes) > 0 and score < np.interp(np.log(counts.sum()), np.log(self.sizes), self.least)
 
     def nearest(self, counts: np.ndarray) -> tuple[str, float]:
         vector = np.sqrt(counts) * self.idf
@@ -76,6 +85,20 @@ def _cluster(vectors: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return centroids
 
 
+def _measure(model: LanguageModel, texts: list[str]) -> LanguageModel:
+    """Set the lowest cosines from the beginnings of held-out ``texts``."""
+    sizes, least = [], []
+    for length in _LENGTHS:
+        grams = [g for t in texts if len(t) >= length and (g := gram_counts(t[:length])) is not None]
+        if grams:
+            sizes.append(float(np.median([g.sum() for g in grams])))
+            # A few labels are wrong, and other texts may lie a little farther out.
+            least.append(0.9 * float(np.quantile([model.nearest(g)[1] for g in grams], 0.005)))
+    order = np.argsort(sizes, kind="stable")
+    model.sizes, model.least = np.array(sizes)[order], np.array(least)[order]
+    return model
+
+
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, k: int = CENTROIDS,
                   seed: int = 7) -> LanguageModel:
     """Fit centroids on rows of (doc_id, text, lang).
@@ -92,9 +115,14 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
                                         for x in (lang, int(min(1.0, 1.2 * per_language / n) * (1 << 30)) + 1))), F.col("lang"))
     rows = labelled.withColumn("_draw", draw).where(F.col("_draw") < share).select("lang", "_draw", "text").collect()
     by_language: dict[str, list] = {}
+    seen_texts, held_out = dict.fromkeys(counts, 0), []
     for lang, _, text in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        if len(texts := by_language.setdefault(lang, [])) < per_language and (grams := gram_counts(text)) is not None:
-            texts.append(np.sqrt(grams).astype(np.float32))
+        if seen_texts[lang] < per_language and (grams := gram_counts(text)) is not None:
+            seen_texts[lang] += 1
+            if seen_texts[lang] % _HELD_OUT == 0:
+                held_out.append(text)
+            else:
+                by_language.setdefault(lang, []).append(np.sqrt(grams).astype(np.float32))
     by_language = {lang: np.stack(v) for lang, v in by_language.items() if v}
     seen = sum((v > 0).sum(axis=0) for v in by_language.values())
     idf = np.log((1 + sum(map(len, by_language.values()))) / (1 + seen)) + 1
@@ -103,7 +131,9 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         vectors = vectors * idf.astype(np.float32)
         centroids.append(_cluster(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), k, rng))
         owners += [i] * len(centroids[-1])
-    return LanguageModel(list(by_language), idf, np.concatenate(centroids).astype(np.float32), np.array(owners))
+    model = LanguageModel(list(by_language), idf, np.concatenate(centroids).astype(np.float32), np.array(owners),
+                          np.empty(0), np.empty(0))
+    return _measure(model, held_out)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: float = MAX_DISTANCE,
@@ -111,18 +141,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: floa
     """The columns ``keep`` of ``docs`` with lang_pred, score and rejected, one row per row.
 
     ``score`` is the cosine with the nearest centroid. A null text or one without letters is
-    ``und`` with score 0 and is rejected, as is a text farther than ``max_distance`` (1 - score).
+    ``und`` with score 0 and is rejected, as is a text farther than ``max_distance`` (1 - score) or
+    farther than labelled texts of its length.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = map(gram_counts, batch.column("text").to_pylist())
-            found = [(UNKNOWN, 0.0) if g is None else sent.value.nearest(g) for g in grams]
+            found = []
+            for g in map(gram_counts, batch.column("text").to_pylist()):
+                lang, score = (UNKNOWN, 0.0) if g is None else sent.value.nearest(g)
+                found.append((lang, score, g is None or 1 - score > max_distance or sent.value.is_far(g, score)))
             yield pa.RecordBatch.from_pydict({
                 **{c: batch.column(c) for c in keep}, "lang_pred": pa.array([f[0] for f in found], pa.string()),
                 "score": pa.array([f[1] for f in found], pa.float64()),
-                "rejected": pa.array([f[0] == UNKNOWN or 1 - f[1] > max_distance for f in found], pa.bool_())})
+                "rejected": pa.array([bool(f[2]) for f in found], pa.bool_())})
 
     schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(identify, schema)

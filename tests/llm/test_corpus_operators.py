@@ -172,13 +172,17 @@ def test_source_at_its_cap_is_taken_no_more_often(spark):
 def test_language_and_toxicity_on_held_out_texts(spark):
     # made-up languages and insults for the test
     rng = np.random.default_rng(1)
-    parts = {"xa": ["lo", "mi", "ra"], "xb": ["schk", "tz", "ung"]}
+    parts = {"xa": ["lo", "mi", "ra"], "xb": ["schk", "tz", "ung"], "unseen": ["ol", "tug", "arn"]}
     make = lambda lang, n: " ".join("".join(rng.choice(parts[lang], rng.integers(1, 4))) for _ in range(n))
     rows = [(i, make(lang, 30), lang) for i in range(160) for lang in [["xa", "xb"][i % 2]]] + [(900, None, "xa"), (901, "12 !", None), (902, "шщъ жюя", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in language.identify_languages(docs, language.fit_languages(docs.where("doc_id % 4 <> 0"))).collect()}
     assert all(got[i].lang_pred == lang and not got[i].rejected for i, _, lang in rows[:160])
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[902].rejected
+    model = language.fit_languages(docs.where("doc_id % 4 <> 0"))
+    more = spark.createDataFrame([(i, make("unseen", 300)) for i in range(5)] + [(5, "lomi ra"), (6, "tzung schk")], "doc_id long, text string")
+    far = {r.doc_id: r for r in language.identify_languages(more, model).collect()}
+    assert all(far[i].rejected and far[i].score > 0.05 for i in range(5)) and not far[5].rejected and not far[6].rejected
 
     rude = [(i, t + (" you dumbhead, go" if i % 3 == 0 else "") + " " + make("xa", 20), int(i % 3 == 0)) for i, t, _ in rows[:160]]
     model = toxicity.train([t for _, t, _ in rude], [y for *_, y in rude])
