@@ -61,6 +61,15 @@ def as_string(fingerprint: Column) -> Column:
     return F.array_join(fingerprint.cast("array<string>"), ",")
 
 
+def _bounds_reached(key: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``key``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(bounds).bit_length()))))
+    table = F.array(*map(F.lit, bounds))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))
+
+
 def next_document_window(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     """Lay ``docs`` out so that ``F.lead`` over the returned window sees the next larger doc_id.
 
@@ -73,13 +82,11 @@ def next_document_window(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     n = min(1 << 14, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(_MAX_LONG)))
     cuts = docs.agg(F.percentile_approx("_key", [i / n for i in range(1, n)], 20 * n)).first()[0] if n > 1 else []
-    place = lambda bounds: (F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("_key")))
-                            if bounds else F.lit(0))
     # The first key of every range that has rows: one row per range.
-    ranges = docs.withColumn("_range", place(sorted(set(cuts or [])))).groupBy("_range").agg(F.min("_key").alias("first"))
+    ranges = docs.withColumn("_range", _bounds_reached(F.col("_key"), sorted(set(cuts or [])))).groupBy("_range").agg(F.min("_key").alias("first"))
     firsts = sorted(r["first"] for r in ranges.collect())
     last = max(len(firsts) - 1, 0)
-    rows = docs.withColumn("_range", place(firsts[1:]))
+    rows = docs.withColumn("_range", _bounds_reached(F.col("_key"), firsts[1:]))
     is_first = F.col("_key").isin(firsts) if firsts else F.lit(False)
     before = F.when(F.col("_range") == 0, F.lit(last)).otherwise(F.col("_range") - 1)
     rows = (rows.withColumn("_copy", F.explode(F.when(is_first, F.array(F.lit(False), F.lit(True)))

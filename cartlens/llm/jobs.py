@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import fingerprints, language, licenses, mixing, quality, toxicity
+from cartlens.llm import language, licenses, mixing, quality, toxicity, vector_codes
 from cartlens.llm.decontamination import contained_items
 from cartlens.llm.repeated_passages import remove_repeats
 from cartlens.llm.similarity import similar_groups
 from cartlens.llm.tables import read
 from cartlens.llm.token_counts import count_tokens
+from cartlens.llm.url_filter import judge_urls
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,28 +43,6 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("labels", F.lit("")).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of each document and of an edited copy whose second half comes from the next document."""
-    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows, following = fingerprints.next_document_window(docs)
-    rows = (fingerprints.with_fingerprint(rows, "text", "_own")
-            .select("*", F.lead("text").over(following).alias("_next_text"),
-                    F.lead("_own").over(following).alias("_next"))
-            .where(~F.col("_copy")))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("_next_text", F.lit(1), half))
-    rows = rows.withColumn("n_chars", F.length("text")).withColumn("_edited_text", edited)
-    rows = fingerprints.with_fingerprint(rows, "_edited_text", "_edited")
-    return rows.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2(F.col("_edited_text").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.as_string(F.col("_own")).alias("fingerprint"),
-        fingerprints.as_string(F.col("_edited")).alias("edited_fingerprint"),
-        fingerprints.resemblance(F.col("_own"), F.col("_edited")).alias("near_edited"),
-        fingerprints.resemblance(F.col("_own"), F.col("_next")).alias("near_next"),
-        fingerprints.distinct_count(F.col("_own")).alias("n_shingles"))
-
-
 def held_out(doc_id: Column) -> Column:
     """Whether a labelled document is kept for measuring: a quarter, by a checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -111,3 +90,21 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Verdicts on parts of the web, used where no host's pages have to speak for themselves.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read(spark, data_dir, "embeddings"))
+    return vector_codes.error_by_label(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its URL or else its host's reputation."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

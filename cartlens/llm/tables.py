@@ -26,7 +26,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._saved_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables returned by ``saved``, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table._saved_path)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = 16 << 20, row_bytes: int = 64) -> DataFrame:
