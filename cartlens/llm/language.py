@@ -85,77 +85,133 @@ def _cluster(vectors: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return centroids
 
 
-def _measure(model: LanguageModel, texts: list[str]) -> LanguageModel:
-    """Set the lowest cosines from the beginnings of held-out ``texts``."""
+def _measure(model: LanguageModel, beginnings: list[list[np.ndarray]]) -> LanguageModel:
+    """Set the lowest cosines from the n-grams of held-out texts, cut at each length."""
     sizes, least = [], []
-    for length in _LENGTHS:
-        grams = [g for t in texts if len(t) >= length and (g := gram_counts(t[:length])) is not None]
+    for grams in beginnings:
         if grams:
-            sizes.append(float(np.median([g.sum() for g in grams])))
+            sizes.append(float(np.median([_dense(g).sum() for g in grams])))
             # A few labels are wrong, and other texts may lie a little farther out.
-            least.append(0.9 * float(np.quantile([model.nearest(g)[1] for g in grams], 0.005)))
+            least.append(0.9 * float(np.quantile([model.nearest(_dense(g))[1] for g in grams], 0.005)))
     order = np.argsort(sizes, kind="stable")
     model.sizes, model.least = np.array(sizes)[order], np.array(least)[order]
     return model
 
 
+_SPARSE = np.dtype([("bucket", np.uint16), ("count", np.uint32)])
+
+
+def _sparse(counts: np.ndarray) -> bytes:
+    used = np.flatnonzero(counts)
+    out = np.empty(len(used), dtype=_SPARSE)
+    out["bucket"], out["count"] = used, counts[used]
+    return out.tobytes()
+
+
+def _dense(raw: bytes) -> np.ndarray:
+    rows = np.frombuffer(raw, dtype=_SPARSE)
+    out = np.zeros(DIMENSIONS, dtype=np.float32)
+    out[rows["bucket"]] = rows["count"]
+    return out
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    """N-gram counts of sampled texts (lang, _draw, text) that have letters; every fifth is cut at all lengths instead."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for lang, draw, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "_draw", "text"))):
+                if (whole := gram_counts(text)) is not None and draw % _HELD_OUT:
+                    out.append((lang, draw, 0, _sparse(whole)))
+                elif whole is not None:
+                    parts = ((i, gram_counts(text[:n])) for i, n in enumerate(_LENGTHS, 1) if len(text) >= n)
+                    out += [(lang, draw, i, _sparse(g)) for i, g in parts if g is not None]
+            columns = list(zip(*out)) or [()] * 4
+            types = (pa.string(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "draw", "cut", "grams"])
+
+    return rows.select("lang", "_draw", "text").mapInArrow(count, "lang string, draw long, cut int, grams binary")
+
+
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, k: int = CENTROIDS,
                   seed: int = 7) -> LanguageModel:
     """Fit centroids on rows of (doc_id, text, lang).
 
-    At most ``per_language`` texts of each language are used, chosen by a hash of doc_id and text;
-    rows without a label or text are skipped.
+    About ``per_language`` texts of each language are used, chosen by a hash of doc_id and text; only
+    their n-gram counts, at most 48 kB each, leave the tasks. Rows without a label or without letters are
+    skipped. Without any other row the model knows no language, and every text is ``und``.
     """
-    labelled = labelled.where("lang is not null and text is not null")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn languages from")
+        return LanguageModel([], np.zeros(DIMENSIONS), np.empty((0, DIMENSIONS), np.float32), np.empty(0, int), np.empty(0), np.empty(0))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items()
-                                        for x in (lang, int(min(1.0, 1.2 * per_language / n) * (1 << 30)) + 1))), F.col("lang"))
-    rows = labelled.withColumn("_draw", draw).where(F.col("_draw") < share).select("lang", "_draw", "text").collect()
-    by_language: dict[str, list] = {}
-    seen_texts, held_out = dict.fromkeys(counts, 0), []
-    for lang, _, text in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        if seen_texts[lang] < per_language and (grams := gram_counts(text)) is not None:
-            seen_texts[lang] += 1
-            if seen_texts[lang] % _HELD_OUT == 0:
-                held_out.append(text)
-            else:
-                by_language.setdefault(lang, []).append(np.sqrt(grams).astype(np.float32))
-    by_language = {lang: np.stack(v) for lang, v in by_language.items() if v}
-    seen = sum((v > 0).sum(axis=0) for v in by_language.values())
+                                        for x in (lang, int(min(1.0, per_language / n) * (1 << 30)) + 1))), F.col("lang"))
+    rows = _sample(labelled.withColumn("_draw", draw).where(F.col("_draw") < share)).collect()
+    by_language: dict[str, list[bytes]] = {}
+    beginnings: list[list[bytes]] = [[] for _ in _LENGTHS]
+    for lang, _, cut, grams in sorted(rows):
+        (beginnings[cut - 1] if cut else by_language.setdefault(lang, [])).append(grams)
+    if not by_language:  # so few texts that all were held out
+        by_language = {lang: [grams] for lang, _, _, grams in sorted(rows)}
+    seen = np.zeros(DIMENSIONS)
+    for grams in by_language.values():
+        for g in grams:
+            seen[np.frombuffer(g, dtype=_SPARSE)["bucket"]] += 1
     idf = np.log((1 + sum(map(len, by_language.values()))) / (1 + seen)) + 1
     rng, centroids, owners = np.random.default_rng(seed), [], []
-    for i, vectors in enumerate(by_language.values()):
-        vectors = vectors * idf.astype(np.float32)
-        centroids.append(_cluster(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), k, rng))
+    for i, grams in enumerate(by_language.values()):
+        vectors = np.stack([_dense(g) for g in grams])
+        np.sqrt(vectors, out=vectors)
+        vectors *= idf.astype(np.float32)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        centroids.append(_cluster(vectors, k, rng))
         owners += [i] * len(centroids[-1])
     model = LanguageModel(list(by_language), idf, np.concatenate(centroids).astype(np.float32), np.array(owners),
                           np.empty(0), np.empty(0))
-    return _measure(model, held_out)
+    return _measure(model, beginnings)
+
+
+def _judge(texts: list[str | None], model: LanguageModel, max_distance: float) -> list[tuple[str, float, bool]]:
+    """Language, score and whether it is rejected, for every text."""
+    found = []
+    for g in map(gram_counts, texts):
+        lang, score = (UNKNOWN, 0.0) if g is None or not model.languages else model.nearest(g)
+        far = bool(model.languages) and g is not None and (1 - score > max_distance or model.is_far(g, score))
+        found.append((lang, score, g is None or bool(far)))
+    return found
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: float = MAX_DISTANCE,
-                       keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of ``docs`` with lang_pred, score and rejected, one row per row.
+def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """Rows of (doc_id, lang_pred, score, rejected), one per row of ``docs``.
 
     ``score`` is the cosine with the nearest centroid. A null text or one without letters is
     ``und`` with score 0 and is rejected, as is a text farther than ``max_distance`` (1 - score) or
-    farther than labelled texts of its length.
+    farther than labelled texts of its length. A model without languages finds ``und`` and rejects
+    no text with letters.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for g in map(gram_counts, batch.column("text").to_pylist()):
-                lang, score = (UNKNOWN, 0.0) if g is None else sent.value.nearest(g)
-                found.append((lang, score, g is None or 1 - score > max_distance or sent.value.is_far(g, score)))
-            yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c) for c in keep}, "lang_pred": pa.array([f[0] for f in found], pa.string()),
-                "score": pa.array([f[1] for f in found], pa.float64()),
-                "rejected": pa.array([bool(f[2]) for f in found], pa.bool_())})
-
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(identify, schema)
+            found = list(zip(*_judge(batch.column("text").to_pylist(), sent.value, max_distance))) or [()] * 3
+            types = (pa.string(), pa.float64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(found, types))],
+                                             ["doc_id", "lang_pred", "score", "rejected"])
+
+    schema = docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return docs.select("doc_id", "text").mapInArrow(identify, schema)
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs`` that ``identify_languages`` does not reject, with all their columns."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _judge(batch.column("text").to_pylist(), sent.value, max_distance)
+            yield batch.filter(pa.array([not rejected for *_, rejected in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -3,11 +3,12 @@
 A byte goes when it lies in a string of ``length`` bytes that also starts earlier: in a document of
 smaller id, or further ahead in the same one. Comparing every position with every other would not
 scale, so positions meet through seeds: of the 24-byte strings inside any ``length`` bytes the one with the
-smallest hash is a seed, and equal strings have equal seeds. Only seeds that occur more than once
-are followed up. Where the bytes around a seed are the same as around an earlier one, all of them
-are copies. The remaining, partly different surroundings go through a run-length suffix index, one
-seed in one task. Seeds with very many different surroundings would overfill a task; there every
-string of ``length`` bytes is looked up by its own hash, which spreads over all tasks.
+smallest hash is a seed, and equal strings have equal seeds. Where the bytes around a seed are the
+same as around an earlier one, all of them are copies. Each task sorts out such copies among its own
+texts first, so a passage that stands everywhere brings few rows to the exchange. The remaining, partly
+different surroundings go through a run-length suffix index, one seed in one task. Seeds with very many
+different surroundings would overfill a task; there every string of ``length`` bytes is looked up by
+its own hash, which spreads over all tasks. Whole texts that repeat another are found before all this.
 """
 
 from __future__ import annotations
@@ -68,17 +69,83 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _spans(ids: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts and bounds of the bytes around copied seeds; those that touch are merged."""
+    order = np.lexsort((places, ids))
+    ids, places = ids[order], places[order]
+    start, end = np.maximum(places + _SEED - length, 0), places + length
+    first = np.append(True, (ids[1:] != ids[:-1]) | (start[1:] > end[:-1]))[:len(ids)]
+    return ids[first], start[first], end[np.append(first[1:], True)[:len(ids)]]
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """Whether each column differs from the one before it; a text that comes twice brings equal ones."""
+    return np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[:rows.shape[1]]
+
+
+def _table(seed, around, ids, start, end) -> pa.RecordBatch:
+    """Rows of a seed at ``start``, or with an ``end`` of a copied span."""
+    columns = [pa.array(c, pa.int64(), from_pandas=True) if c is not None else pa.nulls(len(ids), pa.int64())
+               for c in (seed, around, ids, start, end)]
+    return pa.RecordBatch.from_arrays(columns, ["seed", "around", "doc_id", "start", "end"])
+
+
+_ROWS = "seed long, around long, doc_id long, start long, end long"
+
+
 def _seed_rows(docs: DataFrame, length: int) -> DataFrame:
+    """The seeds of all texts; those with an earlier copy in the same batch are already copied spans."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = np.array(batch.column("doc_id"), dtype=np.int64)
+            ids, found = np.array(batch.column("doc_id"), dtype=np.int64), []
             for first, block in blocks(batch.column("text").to_pylist()):
                 text, places, hashes, around = seeds(block, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.array(around), pa.array(ids[first + text]), pa.array(places)],
-                    ["seed", "around", "doc_id", "place"])
+                found.append((hashes, around, ids[first + text], places))
+            if found:
+                hashes, around, ids, places = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((places, ids, around))
+                order = order[_distinct(np.stack([around, ids, places])[:, order])]
+                again = order[1:][around[order[1:]] == around[order[:-1]]]
+                own = np.setdiff1d(order, again, assume_unique=True)
+                yield _table(hashes[own], around[own], ids[own], places[own], None)
+                yield _table(None, None, *_spans(ids[again], places[again], length))
 
-    return docs.mapInArrow(build, "seed long, around long, doc_id long, place long")
+    return docs.mapInArrow(build, _ROWS)
+
+
+def _sorted_out(rows: DataFrame, length: int) -> DataFrame:
+    """Copied spans, and one place for each of the different surroundings that a seed has.
+
+    Seeds that stand once, or always between the same bytes, leave no place.
+    """
+
+    def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((4, 0), dtype=np.int64)  # the last surroundings so far, whose seed may go on
+        shared = False  # whether its seed had others before
+        for batch in batches:
+            known = np.array(batch.column("end").is_valid())
+            if known.any():
+                yield batch.filter(pa.array(known))
+            new = np.stack([np.array(batch.column(c).filter(pa.array(~known)), dtype=np.int64)
+                            for c in ("seed", "around", "doc_id", "start")])
+            rows = np.concatenate([held, new], axis=1)
+            if not new.shape[1]:
+                continue
+            rows = rows[:, _distinct(rows)]
+            first = _distinct(rows[:2])
+            copies = rows[:, ~first]
+            yield _table(None, None, *_spans(copies[2], copies[3], length))
+            rows = rows[:, first]
+            same = rows[0, 1:] == rows[0, :-1]
+            several = np.append(shared, same) | np.append(same, False)
+            yield _table(rows[0, :-1][several[:-1]], None, *rows[2:, :-1][:, several[:-1]], None)
+            held, shared = rows[:, -1:], bool(several[-1])
+        if shared:
+            yield _table(held[0], None, held[2], held[3], None)
+
+    return (rows.repartition(F.coalesce("seed", F.xxhash64("doc_id", "start")))
+            .sortWithinPartitions("seed", "around", "doc_id", "start").mapInArrow(sort_out, _ROWS).drop("around"))
 
 
 def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -202,24 +269,33 @@ def _hashed_copies(surroundings: DataFrame, length: int) -> DataFrame:
             .select("doc_id", "start", "end"))
 
 
+def _text_copies(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Saved tables of the texts (doc_id, end) that repeat one of smaller id, and of doc_ids with several texts."""
+    text = F.struct(F.xxhash64("text"), F.xxhash64("text", F.lit(1)))
+    texts = saved(docs.select("doc_id", text.alias("hash"), F.octet_length("text").cast("long").alias("end")), "repeat-texts")
+    unclear = saved(texts.groupBy("doc_id").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("doc_id"), "repeat-ids")
+    texts = texts.where(F.col("end") >= length).join(broadcast_if_small(unclear, row_bytes=16), "doc_id", "left_anti")
+    firsts = saved(texts.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("first < last").select("hash", "first"), "repeat-first-texts")
+    copies = texts.join(broadcast_if_small(firsts), "hash").where("doc_id <> first").select("doc_id", "end").distinct()
+    return saved(copies, "repeat-whole-texts"), unclear
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (doc_id, start, end) of bytes to remove; they may overlap and pass the text's end."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rows = _seed_rows(docs, length)
-    often = rows.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
-    rows = saved(rows.join(often, "seed"), "repeat-seeds")
-    firsts = saved(rows.groupBy("seed", "around").agg(F.min(F.struct("doc_id", "place")).alias("first")), "repeat-firsts")
-    copies = (rows.join(firsts, ["seed", "around"]).where(F.struct("doc_id", "place") != F.col("first"))
-              .select("doc_id", F.greatest(F.col("place") + _SEED - length, F.lit(0)).alias("start"),
-                      (F.col("place") + length).alias("end")))
-    several = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    several = saved(several, "repeat-groups")
-    differing = lambda groups: firsts.join(groups.select("seed"), "seed").select("seed", "first.*")
-    few, many = several.where(F.col("n") <= _INDEX_ROWS), several.where(F.col("n") > _INDEX_ROWS)
-    spans = copies.unionAll(_index_copies(_surroundings(docs, differing(few), length), length))
-    if many.isEmpty():
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    copies, unclear = _text_copies(docs, length)
+    left_out = broadcast_if_small(saved(copies.select("doc_id").unionAll(unclear), "repeat-left-out"), row_bytes=16)
+    docs = docs.join(left_out, "doc_id", "left_anti")
+    rows = saved(_sorted_out(_seed_rows(docs, length), length), "repeat-seeds")
+    spans = copies.select("doc_id", F.lit(0).cast("long").alias("start"), "end").unionAll(rows.where("end is not null").drop("seed"))
+    places = rows.where("end is null").select("seed", "doc_id", F.col("start").alias("place"))
+    crowds = saved(places.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _INDEX_ROWS).select("seed"), "repeat-crowds")
+    crowded = broadcast_if_small(crowds, row_bytes=16)
+    spans = spans.unionAll(_index_copies(_surroundings(docs, places.join(crowded, "seed", "left_anti"), length), length))
+    if crowds.isEmpty():
         return spans
-    around = saved(_surroundings(docs, differing(F.broadcast(many)), length), "repeat-surroundings")
+    around = saved(_surroundings(docs, places.join(crowded, "seed", "left_semi"), length), "repeat-surroundings")
     return spans.unionAll(_hashed_copies(around, length))
 
 
@@ -227,7 +303,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with the columns kept (binary), n_bytes, n_removed and n_spans; columns of these names are replaced.
 
     Null texts count as empty. Rows that repeat doc_id and text are one document and all keep the same
-    bytes; rows without doc_id are kept whole and do not count as earlier text.
+    bytes; rows without doc_id, and different texts with one doc_id, are kept whole and do not count as
+    earlier text.
     """
     spans = repeated_spans(docs, length)
     # Neighbouring spans are merged, so a document brings few of them.
@@ -265,7 +342,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character of which a cut leaves only some bytes is left out as well.
     """
     columns = docs.columns
+    # Other columns get neutral names on the way, so that none is mistaken for a result.
+    docs = docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(columns)))
     rows = remove_repeats(docs, length).where((F.length("kept") > 0) | (F.col("n_removed") == 0))
     # A cut can split a character; its remaining bytes become U+FFFD, which only then is taken out.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return rows.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))).select(*columns)
+    return rows.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))).select(*docs.columns).toDF(*columns)

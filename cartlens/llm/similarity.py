@@ -7,7 +7,10 @@ so long documents and documents with many partners are spread over tasks.
 
 Groups of similar documents are never expanded into all pairs. First every document is compared
 with one document that shares a front shingle; this joins most of each group. Then only pairs from
-different components are compared, which is enough to know every component exactly.
+different components are compared, which is enough to know every component exactly. Where many
+documents share a front shingle, they are described by how they differ from one of them, the hub. Two
+documents without a common difference are both at least as near to the hub as to each other, so
+only those that share one of their rarest differences are compared.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import components
@@ -25,6 +28,7 @@ from cartlens.llm.tables import broadcast_if_small, saved, summed_counts
 from cartlens.llm.text_arrays import block_words, blocks, shingles
 
 FRAGMENTS = 8
+CROWD = 32  # documents with one front shingle that are still compared directly
 _BIN_BITS = 20
 _REST = np.uint64((1 << (64 - _BIN_BITS)) - 1)
 _SHIFT = np.uint64(64 - _BIN_BITS)
@@ -98,23 +102,27 @@ def _fragments(docs: DataFrame, n: int, ranks) -> DataFrame:
             for doc_id, codes in zip(batch.column("doc_id").to_pylist(),
                                      _ordered_sets(batch.column("text").to_pylist(), n, ranks.value)):
                 for i, part in enumerate(np.split(codes, np.searchsorted(codes, places))):
-                    if len(part):
-                        ids.append(doc_id)
-                        numbers.append(i)
-                        parts.append(part)
+                    ids.append(doc_id)
+                    numbers.append(i)
+                    parts.append(part)
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "fragment": pa.array(numbers, pa.int32()),
                                               "codes": _lists(parts)})
 
     return docs.mapInArrow(cut, "doc_id long, fragment int, codes array<bigint>")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, ranks) -> DataFrame:
-    """Those of the saved ``pairs`` (a, b, size_a, size_b) whose summed overlap reaches the similarity."""
+def _side_by_side(pairs: DataFrame, docs: DataFrame, n: int, ranks) -> DataFrame:
+    """The saved ``pairs`` (a, b and more) with the codes of both sets, one row per fragment."""
     ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "join-candidates")
     parts = saved(_fragments(docs.join(broadcast_if_small(ids, row_bytes=16), "doc_id", "left_semi"), n, ranks), "join-fragments")
     left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("codes").alias("codes_a"))
     right = parts.select(F.col("doc_id").alias("b"), "fragment", F.col("codes").alias("codes_b"))
-    overlaps = (left.join(broadcast_if_small(pairs, row_bytes=48), "a").join(right, ["b", "fragment"])
+    return left.join(broadcast_if_small(pairs, row_bytes=48), "a").join(right, ["b", "fragment"])
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, ranks) -> DataFrame:
+    """Those of the saved ``pairs`` (a, b, size_a, size_b) whose summed overlap reaches the similarity."""
+    overlaps = (_side_by_side(pairs, docs, n, ranks)
                 .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("codes_a", "codes_b")).alias("partial")))
     shared = F.sum("partial")
     return (overlaps.groupBy("a", "b", "size_a", "size_b").agg(shared.alias("shared"))
@@ -122,6 +130,37 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, ranks) -> D
             .select("a", "b"))
 
 
+def _crowded_pairs(rows: DataFrame, docs: DataFrame, n: int, percent: int, ranks) -> tuple[DataFrame, DataFrame]:
+    """``(links, pairs)`` among documents that share a crowded front shingle: links to its hub, and pairs left to compare.
+
+    ``rows`` are front shingles (code, doc_id, size, component). A set follows from the hub's and the
+    difference to it, so sets that differ by d shingles have differences that differ by d, too. They then
+    share one of the first d + 1, in any order; in that of rising frequency few others do.
+    """
+    hubs = rows.groupBy("code").agg(F.min(F.struct("doc_id", "size")).alias("hub"))
+    near = saved(rows.join(hubs, "code").where(F.col("doc_id") != F.col("hub.doc_id"))
+                 .select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), "component",
+                         F.col("hub.doc_id").alias("b"), F.col("hub.size").alias("size_b")).distinct(), "join-hubs")
+    apart = F.concat(F.array_except("codes_a", "codes_b"), F.array_except("codes_b", "codes_a"))
+    apart = saved(_side_by_side(near, docs, n, ranks).select("a", "b", "size_a", "size_b", "component", apart.alias("apart")), "join-differences")
+    links = (apart.groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size("apart")).alias("n"))
+             .where((100 + percent) * F.col("n") <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
+    apart = apart.select("a", "b", "size_a", "component", F.explode("apart").alias("code"))
+    often = apart.groupBy("b", "code").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("b", "a").orderBy("n", "code")) - 1
+    firsts = saved(apart.join(often, ["b", "code"]).withColumn("at", place)
+                   .withColumn("behind", F.count(F.lit(1)).over(Window.partitionBy("b", "a")) - F.col("at"))
+                   .where((percent * F.col("at") <= (100 - percent) * F.col("size_a")) & (F.col("n") > 1))
+                   .select("b", "code", "a", "size_a", "at", "behind", "component"), "join-first-differences")
+    x = firsts.toDF("hub", "code", "a", "size_a", "at_a", "behind_a", "component_a")
+    y = firsts.toDF("hub", "code", "b", "size_b", "at_b", "behind_b", "component_b")
+    # Nothing before the first common difference is common, and from there on at most all of one side.
+    least = F.col("at_a") + F.col("at_b") + F.abs(F.col("behind_a") - F.col("behind_b"))
+    close = (100 + percent) * least <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    pairs = x.join(y, ["hub", "code"]).where((F.col("component_a") < F.col("component_b")) & close)
+    return links, pairs.select("a", "b", "size_a", "size_b").distinct()
+
+
 def _may_reach(shared: Column, percent: int, at_a: str = "at_a", at_b: str = "at_b") -> Column:
     """Whether sets with at most ``shared`` common shingles up to places at_a and at_b can still overlap enough."""
     most = shared + F.least(F.col("size_a") - F.col(at_a), F.col("size_b") - F.col(at_b)) - 1
@@ -186,16 +225,19 @@ def similar_groups(docs: DataFrame, n: int = 5, min_similarity: float = 0.8) ->
     groups = saved(components(links), "join-groups").withColumnRenamed("id", "doc_id")
     mixed = saved(fronts.join(broadcast_if_small(groups, row_bytes=32), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")), "join-mixed")
-    crossed = (mixed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("code"))
-    mixed = mixed.join(crossed, "code", "left_semi").select("code", "doc_id", "size", "at", "component")
-    x = mixed.toDF("code", "a", "size_a", "at_a", "component_a")
-    y = mixed.toDF("code", "b", "size_b", "at_b", "component_b")
+    crossed = saved(mixed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+                    .where("low < high").select("code", "n"), "join-crossed")
+    mixed = saved(mixed.join(crossed, "code").select("code", "doc_id", "size", "at", "component", "n"), "join-mixed")
+    few = mixed.where(F.col("n") <= CROWD).drop("n")
+    x = few.toDF("code", "a", "size_a", "at_a", "component_a")
+    y = few.toDF("code", "b", "size_b", "at_b", "component_b")
     # A place can have at most all places before it in common too. Similar pairs pass this at every
     # shingle they share, so their rows are still counted in full.
     before = F.least("at_a", "at_b")
     across = x.join(y, "code").where((F.col("component_a") < F.col("component_b")) & _may_reach(before + 1, percent))
-    more = saved(_linked(meet(across.drop("component_a", "component_b")), docs, n, percent, ranks), "join-links")
+    to_hubs, crowded = _crowded_pairs(mixed.where(F.col("n") > CROWD), docs, n, percent, ranks)
+    pairs = saved(meet(across.drop("component_a", "component_b")).unionAll(crowded).distinct(), "join-pairs")
+    more = saved(_linked(pairs, docs, n, percent, ranks).unionAll(to_hubs), "join-links")
     groups = saved(components(saved(same.unionAll(links).unionAll(more), "join-links")), "join-groups")
     return (sets.select("doc_id", "size").join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))

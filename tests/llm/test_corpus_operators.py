@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 import re
 
 import numpy as np
@@ -24,8 +25,24 @@ def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 1.0
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80), (2, 50)])
-def test_similar_groups_equal_all_pairs(docs, by_id, n, percent):
+@pytest.fixture(scope="module")
+def edited_copies(spark):
+    """A hundred edited copies of one text, about half of them apart from all others."""
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 100):
+        copy = list(base)
+        for at in rnd.sample(range(100), rnd.randint(1, 9)):
+            copy[at] = rnd.choice(["", "new", f"x{rnd.random()}"])
+        texts[i] = " ".join(copy)
+    return spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts
+
+
+@pytest.mark.parametrize("n, percent, crowd", [(3, 90, 32), (5, 80, 32), (2, 50, 32), (3, 90, 1), (2, 50, 1), (3, 80, 5)])
+def test_similar_groups_equal_all_pairs(docs, by_id, edited_copies, monkeypatch, n, percent, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
+    docs, by_id = edited_copies if n == 3 else (docs, by_id)
     sets = {i: shingle_set(t, n) for i, t in by_id.items()}
     root = {i: i for i in sets}
     changed = True
@@ -190,6 +207,16 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(test, model).collect()} == {1: 0, 2: 1, 3: 0, 4: 0}
 
 
+@pytest.mark.parametrize("labels", ["doc_id < 0", "text is null", "text = '!!! ???'", "doc_id = 1"])
+def test_languages_without_or_with_few_labels(docs, labels):
+    rows = docs.withColumn("score", F.lit("old"))
+    model = language.fit_languages(rows.where(labels).withColumn("lang", F.lit("xa")))
+    got = language.identify_languages(rows, model).collect()
+    assert {r.lang_pred for r in got} == ({"und", "xa"} if labels == "doc_id = 1" else {"und"})
+    kept = language.in_known_languages(rows, model)
+    assert kept.columns == rows.columns and 0 < kept.count() == sum(not r.rejected for r in got) < len(got)
+
+
 def test_resampling_prefers_texts_like_the_target(docs, spark):
     rows = spark.createDataFrame([(i, ("good plain words here" if i % 2 else "b@d j#nk l1ne$") * 5) for i in range(100)], "doc_id long, text string")
     got = quality.resample(rows, rows.where("doc_id % 2 = 1 and doc_id < 40"), kept_share=0.5).collect()
@@ -214,3 +241,12 @@ def test_pipeline_keeps_document_columns(spark, docs, by_id, tmp_path):
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert set(docs.columns) < set(mixed.columns) and 0 < mixed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_texts_that_share_an_id_stay_whole(spark):
+    part = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, part + " one"), (2, part + " two"), (2, "other " + part), (3, part + " three"), (3, part + " three"), (None, part)]
+    docs = spark.createDataFrame([(i, t, "old") for i, t in rows], "doc_id long, text string, n_bytes string")
+    got = sorted(((r.doc_id or 0, bytes(r.kept).decode()) for r in repeated_passages.remove_repeats(docs).collect()))
+    assert got == [(0, part), (1, part + " one"), (2, "other " + part), (2, part + " two"), (3, "three"), (3, "three")]
+    assert {r.n_bytes for r in repeated_passages.without_repeats(docs).collect()} == {"old"}
