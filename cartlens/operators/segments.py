@@ -2,7 +2,7 @@
 
 Products are described by their co-occurrence rows (how often they share a
 basket with every other eligible product), z-scored per column with population
-moments. K-means from MLlib groups them; our own Euclidean silhouette scores a
+moments. K-means groups them; our own Euclidean silhouette scores a
 labelling. All matrices here are products x products: their size follows the
 catalogue, not the number of baskets, and baskets only enter through one
 distributed pair count.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.joins import sized_broadcast
 from cartlens.functions.ranking import with_global_rank
+from cartlens.operators.kmeans import best_labellings
 
 
 def co_occurrence(baskets: DataFrame) -> DataFrame:
@@ -99,10 +99,6 @@ def _densify(base, idx, val):
     return F.pandas_udf(overlay, "array<double>")(base, idx, val)
 
 
-def _as_ml_vectors(vectors: DataFrame) -> DataFrame:
-    return vectors.select("product", array_to_vector("features").alias("fv"))
-
-
 def cluster_means(vectors: DataFrame, labels: DataFrame, label_col: str = "cluster") -> DataFrame:
     """Per cluster and dimension: the mean coordinate."""
     coords = vectors.select("product", F.posexplode("features").alias("j", "x"))
@@ -126,42 +122,6 @@ def labelling_cost(vectors: DataFrame, labels: DataFrame, label_col: str = "clus
     return float(row[0] or 0.0)
 
 
-def fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int = 300):
-    """One seeded MLlib K-means run to convergence: ``(empty, cost, model)``.
-
-    ``empty`` says whether a cluster has no product. With ``tol=0`` the run stops only
-    when no centre moves, so the centres are the means of the final clusters and the
-    cost is the within-cluster sum of squares of the model's labelling.
-    """
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="fv", predictionCol=f"k_{k}").fit(points)
-    return min(model.summary.clusterSizes) == 0, float(model.summary.trainingCost), model
-
-
-def best_labellings(vectors: DataFrame, ks: list[int], seeds, parallel: int = 8) -> tuple[DataFrame, list[int]]:
-    """The cheapest of the seeded K-means runs for every k.
-
-    Runs without an empty cluster go first. The runs are concurrent Spark jobs from a
-    small thread pool and share the cached points. Returns ``(labels, full)``: labels has
-    ``product`` and a ``k_<k>`` column per k, checkpointed to the shared folder; ``full``
-    lists each k whose labelling has no empty cluster.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    points = _as_ml_vectors(vectors).persist()
-    starts = [(k, seed) for k in ks for seed in seeds]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        runs = list(pool.map(lambda start: fit_kmeans(points, *start), starts))
-    labelled, full = points, []
-    for k in ks:
-        empty, _, model = min((run for start, run in zip(starts, runs) if start[0] == k), key=lambda run: run[:2])
-        labelled = model.transform(labelled)
-        if not empty:
-            full.append(k)
-    labels = labelled.drop("fv").checkpoint(eager=True)
-    points.unpersist()
-    return labels, full
-
-
 def kmeans_segments(vectors: DataFrame, k: int = 4, n_init: int = 10, seeds=None) -> DataFrame:
     """Best of ``n_init`` seeded K-means runs by within-cluster cost.
 

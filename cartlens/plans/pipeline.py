@@ -9,12 +9,13 @@ from cartlens.operators import profile
 from cartlens.operators import recommend as rec
 from cartlens.operators.mining import RULE_COLUMNS, Miner, adaptive_mining, rule_metrics
 from cartlens.operators.rules import top_rules
-from cartlens.plans.common import MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, mined
-from cartlens.plans.segment_jobs import MIN_FREQUENCY, segments_from_vectors
-from cartlens.operators import segments as seg
+from cartlens.plans.common import MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, mined, raw_rows
+from cartlens.plans.segment_jobs import K_RANGE, MIN_FREQUENCY, basket_vectors, segments_from_vectors
 from cartlens.session import checkpoint_root, new_work_path, path_exists
-from cartlens.sources import results
-from cartlens.sources.feed import BASKET_COLUMNS
+from cartlens.sources import csv_lines, results
+from cartlens.sources.csv_files import read_csv_files
+from cartlens.sources.feed import BASKET_COLUMNS, clean_feed
+from cartlens.sources.tables import read_table
 
 ENSURED_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction"]
 
@@ -90,13 +91,10 @@ def itemsets_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_path(spark, "itemsets")
     results.write_table(itemsets, f"{out}/table")
     table = results.read_itemsets(spark, f"{out}/table")
-    try:
-        results.write_itemsets_csv(itemsets, f"{out}/csv")
-    except results.AmbiguousExportError:
-        return table  # a name holds ', ': only the table form can carry these sets
+    results.write_itemsets_csv(itemsets, f"{out}/csv")
     csv = results.read_itemsets_csv(spark, f"{out}/csv")
-    mismatch = table.select("itemsets", "support").exceptAll(csv.select("itemsets", "support"))
-    if mismatch.limit(1).count():
+    written = table.select("itemsets", "support")
+    if not (written.exceptAll(csv).isEmpty() and csv.exceptAll(written).isEmpty()):
         raise ValueError("itemset CSV export does not read back as written")
     return table
 
@@ -107,68 +105,93 @@ def rules_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_path(spark, "rules_round_trip")
     results.write_table(rules, f"{out}/table")
     table = results.read_rules(spark, f"{out}/table")
-    try:
-        results.write_rules_csv(rules, f"{out}/csv")
-    except results.AmbiguousExportError:
-        return table  # a name holds ', ': only the table form can carry these rules
+    results.write_rules_csv(rules, f"{out}/csv")
     csv = results.read_rules_csv(spark, f"{out}/csv").select(*table.columns)
     if table.exceptAll(csv).limit(1).count() or csv.exceptAll(table).limit(1).count():
         raise ValueError("rule CSV export does not read back as written")
     return table
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                      **thresholds: float) -> DataFrame:
-    """Clean, profile, mine with fallback, rank, segment, recommend, save and verify.
+def analyse_baskets(cleaned: DataFrame, out: str, min_frequency: int = MIN_FREQUENCY, k_range: tuple[int, int] = K_RANGE,
+                    **thresholds: float) -> dict:
+    """Profile, mine with fallback, rank, recommend, segment, save and verify; returns the summary's values.
 
-    Writes the cleaned baskets, the itemset and rule tables and the product
-    segments under ``out_path``, verifies the saved rules against the mined
-    ones, and returns a one-row summary. ``thresholds`` are those of ``mine_rules_with_fallback``.
+    ``cleaned`` holds one row per basket with basket_id and items. The baskets, the itemset and rule tables and the
+    product segments are written under ``out``, and the saved rules are compared with the mined ones.
+    Without any rule the itemsets are those of the lowest support tried.
     """
-    out = out_path or new_work_path(spark, "analysis")
+    spark = cleaned.sparkSession
     checkpoint_root(spark)
-    from cartlens.plans.common import raw_rows
-    from cartlens.sources.feed import clean_feed
-
-    results.write_table(clean_feed(raw_rows(spark, data_dir)).select(*BASKET_COLUMNS), f"{out}/baskets")
+    results.write_table(cleaned, f"{out}/baskets")
     b = results.read_table_at(spark, f"{out}/baskets").persist()
     summary = profile.basket_summary(b).first()
     miner = Miner(b)
     rules, used, itemsets = mine_rules_with_fallback(b, miner, **thresholds)
-    rules = miner._keep(rules)
-    n_rules = rules.count()
     results.write_table(itemsets.select("itemsets", "n_items", "freq", "support"), f"{out}/itemsets")
+    rules = rules.persist()
+    n_rules = rules.count()
     results.write_table(rules, f"{out}/rules")
-    saved = results.read_rules(spark, f"{out}/rules")
-    verified = compare_rules(saved, rules).first()["consistent"]
+    verified = compare_rules(results.read_rules(spark, f"{out}/rules"), rules).first()["consistent"]
     top = top_rules(rules, 1).first() if n_rules else None
-    recs = rec.recommend_for_top_antecedent(rules, 5).persist() if n_rules else None
-    seed_row = recs.first() if recs is not None else None
-    n_recs = recs.count() if recs is not None else 0
-    freq = profile.item_counts(b)
-    eligible = seg.eligible_products(freq, MIN_FREQUENCY).checkpoint(eager=True)
-    vectors = seg.product_vectors(seg.co_occurrence(b), eligible).checkpoint(eager=True)
-    segments = segments_from_vectors(vectors, eligible).persist()
-    results.write_table(segments.select("product", "frequency", "cluster"), f"{out}/segments")
-    seg_row = segments.select("n_clusters", "silhouette").first()
+    suggestions = rec.recommend_for_top_antecedent(rules, 5).collect() if n_rules else []
+    segments = segments_from_vectors(*basket_vectors(b, min_frequency), k_range=k_range)
+    results.write_table(segments, f"{out}/segments")
+    segment = results.read_table_at(spark, f"{out}/segments").select("n_clusters", "silhouette").first()
     row = {
-        "n_baskets": int(summary["n_transactions"]),
-        "n_products": int(summary["n_unique_products"]),
+        "n_baskets": int(summary["n_transactions"] or 0),
+        "n_products": int(summary["n_unique_products"] or 0),
         "support_used": float(used) if n_rules else None,
-        "n_itemsets": int(itemsets.count()),
-        "n_rules": int(n_rules),
+        "n_itemsets": results.read_itemsets(spark, f"{out}/itemsets").count(),
+        "n_rules": n_rules,
         "top_lift": float(top["lift"]) if top else None,
-        "seed_product": seed_row["seed_product"] if seed_row else None,
-        "n_recommendations": int(n_recs),
-        "n_segments": int(seg_row["n_clusters"]) if seg_row else 0,
-        "silhouette": float(seg_row["silhouette"]) if seg_row else 0.0,
+        "seed_product": suggestions[0]["seed_product"] if suggestions else None,
+        "n_recommendations": len(suggestions),
+        "n_segments": int(segment["n_clusters"]) if segment else 0,
+        "silhouette": float(segment["silhouette"]) if segment else 0.0,
         "rules_verified": bool(verified),
     }
-    schema = ("n_baskets bigint, n_products bigint, support_used double, n_itemsets bigint, n_rules bigint, "
-              "top_lift double, seed_product string, n_recommendations int, n_segments int, silhouette double, "
-              "rules_verified boolean")
-    return spark.createDataFrame([row], schema)
+    rules.unpersist()
+    miner.release()
+    b.unpersist()
+    return row
+
+
+SUMMARY_SCHEMA = ("n_baskets bigint, n_products bigint, support_used double, n_itemsets bigint, n_rules bigint, "
+                  "top_lift double, seed_product string, n_recommendations int, n_segments int, silhouette double, "
+                  "rules_verified boolean")
+
+
+def full_analysis_run(spark: SparkSession, data_dir: str, out_path: str | None = None, **parameters) -> DataFrame:
+    """The whole analysis of the till feed (see ``analyse_baskets``), as a one-row summary."""
+    cleaned = clean_feed(raw_rows(spark, data_dir)).select(*BASKET_COLUMNS)
+    row = analyse_baskets(cleaned, out_path or new_work_path(spark, "analysis"), **parameters)
+    return spark.createDataFrame([row], SUMMARY_SCHEMA)
+
+
+def analyse_csv_lines(lines: DataFrame, out_path: str | None = None, **parameters) -> DataFrame:
+    """The whole analysis of a CSV data set, given as records (source_file, line_no, line).
+
+    All files are one data set. The summary also tells the number of files and of their rows without headers.
+    """
+    spark = lines.sparkSession
+    cells = csv_lines.parse_lines(lines)
+    headers = csv_lines.detect_headers(cells).where("is_header").count()
+    n_files, n_rows = lines.select("source_file").distinct().count(), cells.count() - headers
+    cleaned = csv_lines.ingest_csv_lines(lines).withColumn("basket_id", F.struct("source_file", "line_no"))
+    row = analyse_baskets(cleaned, out_path or new_work_path(spark, "csv_analysis"), **parameters)
+    return spark.createDataFrame([{"n_files": n_files, "n_rows": n_rows, **row}], f"n_files bigint, n_rows bigint, {SUMMARY_SCHEMA}")
+
+
+def analyse_csv_files(spark: SparkSession, path: str, out_path: str | None = None, **parameters) -> DataFrame:
+    """The whole analysis of the CSV files under ``path``, one basket per record."""
+    return analyse_csv_lines(read_csv_files(spark, path), out_path, **parameters)
+
+
+def csv_dataset_analysis(spark: SparkSession, data_dir: str, out_path: str | None = None, **parameters) -> DataFrame:
+    """The whole analysis of the store exports' lines instead of the till feed."""
+    return analyse_csv_lines(read_table(spark, data_dir, "basket_csv_lines"), out_path, **parameters)
 
 
 __all__ = ["ensure_rules", "ensure_rules_job", "verify_rules", "compare_rules", "itemsets_round_trip",
-           "rules_round_trip", "full_analysis_run", "RULE_COLUMNS"]
+           "rules_round_trip", "analyse_baskets", "full_analysis_run", "analyse_csv_lines", "analyse_csv_files",
+           "csv_dataset_analysis", "RULE_COLUMNS"]

@@ -14,6 +14,7 @@ from cartlens.sources.results import read_segments, read_segments_csv, write_seg
 from cartlens.sources.tables import read_table
 
 MIN_FREQUENCY = 5
+K_RANGE = (2, 8)  # numbers of segments that are tried
 
 
 def co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     job stays cheap) and lets a lost executor's blocks be re-read rather than
     recomputed from the baskets.
     """
-    return _basket_vectors(baskets(spark, data_dir))
+    return basket_vectors(baskets(spark, data_dir))
 
 
-def _basket_vectors(b: DataFrame) -> tuple[DataFrame, DataFrame]:
+def basket_vectors(b: DataFrame, min_frequency: int = MIN_FREQUENCY) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(b.sparkSession)
-    eligible = seg.eligible_products(item_counts(b), MIN_FREQUENCY).checkpoint(eager=True)
+    eligible = seg.eligible_products(item_counts(b), min_frequency).checkpoint(eager=True)
     vectors = seg.product_vectors(seg.co_occurrence(b), eligible).checkpoint(eager=True)
     return vectors, eligible
 
@@ -83,7 +84,11 @@ def segment_products(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.parquet(f"{out_path}/table")
 
 
-def segments_from_vectors(vectors: DataFrame, eligible: DataFrame) -> DataFrame:
+def segments_from_vectors(vectors: DataFrame, eligible: DataFrame, k_range: tuple[int, int] = K_RANGE) -> DataFrame:
+    """Every product with its segment; the number of segments in ``k_range`` with the best silhouette wins.
+
+    If there are too few products for any of these numbers, there are two segments and the silhouette is -1.
+    """
     spark = vectors.sparkSession
     n = vectors.count()
     empty = spark.createDataFrame([], "product string, frequency bigint, cluster int, n_clusters int, "
@@ -91,12 +96,12 @@ def segments_from_vectors(vectors: DataFrame, eligible: DataFrame) -> DataFrame:
     if n < 2:
         return empty
     freq = eligible.select("product", "frequency")
-    if n == 2:
-        labels = vectors.select("product").withColumn(
-            "raw", F.dense_rank().over(Window.orderBy("product")) - 1)
+    if n <= k_range[0]:
+        labels = seg.best_labellings(vectors, [2], range(10))[0].withColumnRenamed("k_2", "raw") if n > 2 else vectors.select(
+            "product", (F.dense_rank().over(Window.orderBy("product")) - 1).alias("raw"))
         k, score = 2, -1.0
     else:
-        scores, all_labels = seg.select_k(vectors, 2, 8)
+        scores, all_labels = seg.select_k(vectors, *k_range)
         best = scores.where("chosen").first()
         if best is None:
             # Products that are all bought alike cannot be told apart: the first stands alone.
@@ -118,10 +123,29 @@ def segments_from_vectors(vectors: DataFrame, eligible: DataFrame) -> DataFrame:
             .orderBy("cluster", F.col("frequency").desc(), "product"))
 
 
+#: (min_frequency, fewest and most segments) of ``segment_parameter_comparison``.
+SEGMENT_SETTINGS = [(5, 2, 8), (50, 2, 8), (50, 9, 15)]
+
+
+def segment_parameter_comparison(spark: SparkSession, data_dir: str,
+                                 settings: list[tuple[int, int, int]] | None = None) -> DataFrame:
+    """The products' segments under several frequency limits and ranges of k, side by side."""
+    b = baskets(spark, data_dir)
+    vectors = {least: basket_vectors(b, least) for least in {s[0] for s in settings or SEGMENT_SETTINGS}}
+    found = None
+    for least, k_min, k_max in settings or SEGMENT_SETTINGS:
+        rows = segments_from_vectors(*vectors[least], k_range=(k_min, k_max)).select(
+            F.lit(least).alias("min_frequency"), F.lit(k_min).alias("k_min"), F.lit(k_max).alias("k_max"), "product", "frequency",
+            F.col("cluster").alias("segment"), F.lit(vectors[least][0].count()).cast("long").alias("n_products"),
+            F.col("n_clusters").alias("n_segments"), "silhouette")
+        found = rows if found is None else found.unionAll(rows)
+    return found
+
+
 def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether segments are real: segment the baskets of even and of odd ids apart and compare the two."""
     b = baskets(spark, data_dir)
-    halves = [segments_from_vectors(*_basket_vectors(b.where(F.pmod("basket_id", F.lit(2)) == half))).checkpoint()
+    halves = [segments_from_vectors(*basket_vectors(b.where(F.pmod("basket_id", F.lit(2)) == half))).checkpoint()
               for half in (0, 1)]
     return seg.segment_agreement(*halves)
 

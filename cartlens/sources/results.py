@@ -1,9 +1,8 @@
 """Saving and loading mined results.
 
-Tables are Parquet: arrays, infinities and any product name survive as they
-are. CSV exports follow the spreadsheet layout users expect: a set becomes its
-sorted names joined by ', ', read back by splitting on ', '. A name that itself
-contains ', ' cannot be exported unambiguously, so the CSV writers refuse it.
+Tables are Parquet. CSV exports follow the spreadsheet layout users expect: a set is one cell, its
+sorted names joined by ', ' (see ``name_sets`` for names that hold a separator themselves). Both forms
+hold every row and give every product name back unchanged.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SEPARATOR = ", "
+from cartlens.functions.name_sets import join_names, split_names
 
 ITEMSETS_SCHEMA = "itemsets array<string>, n_items int, freq bigint, support double"
 RULE_METRIC_COLUMNS = ["support", "confidence", "lift", "antecedent_support", "consequent_support",
@@ -23,31 +22,11 @@ SEGMENTS_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType()),
 ])
 
-# CSV options that keep names byte for byte: RFC 4180 quote doubling, no trimming.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+# CSV options that keep names byte for byte: RFC 4180 quote doubling, no trimming, line breaks inside cells.
+CSV_OPTIONS = {"multiLine": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
-class AmbiguousExportError(ValueError):
-    """A product name contains the set separator and cannot be exported to CSV."""
-
-
-def _join_set(col: str) -> F.Column:
-    return F.array_join(F.array_sort(F.col(col)), SEPARATOR)
-
-
-def _split_set(col: str) -> F.Column:
-    return F.array_sort(F.array_distinct(F.split(F.col(col), SEPARATOR, -1)))
-
-
-def _refuse_separator(df: DataFrame, set_cols: list[str]) -> None:
-    bad = F.lit(False)
-    for c in set_cols:
-        bad = bad | F.exists(c, lambda x: F.contains(x, F.lit(SEPARATOR)))
-    if not df.where(bad).isEmpty():
-        raise AmbiguousExportError(f"a product name contains {SEPARATOR!r}; use the table form instead")
-
-
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -59,15 +38,14 @@ def read_table_at(spark: SparkSession, path: str, schema: str | T.StructType | N
 
 
 def write_itemsets_csv(itemsets: DataFrame, path: str) -> None:
-    _refuse_separator(itemsets, ["itemsets"])
-    (itemsets.select("support", _join_set("itemsets").alias("itemsets"))
+    (itemsets.select("support", join_names(F.col("itemsets")).alias("itemsets"))
      .write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path))
 
 
 def read_itemsets_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.options(**CSV_OPTIONS).option("header", "true")
            .schema("support double, itemsets string").csv(path))
-    return raw.select(_split_set("itemsets").alias("itemsets"), "support")
+    return raw.select(split_names(F.col("itemsets")).alias("itemsets"), "support")
 
 
 def read_itemsets(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +55,8 @@ def read_itemsets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_rules_csv(rules: DataFrame, path: str) -> None:
-    _refuse_separator(rules, ["antecedents", "consequents"])
     metrics = [c for c in RULE_METRIC_COLUMNS if c in rules.columns]
-    (rules.select(_join_set("antecedents").alias("antecedents"), _join_set("consequents").alias("consequents"),
+    (rules.select(join_names(F.col("antecedents")).alias("antecedents"), join_names(F.col("consequents")).alias("consequents"),
                   *metrics)
      .write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path))
 
@@ -91,7 +68,7 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"`{c}` {'string' if c in ('antecedents', 'consequents') else 'double'}" for c in header)
     raw = (spark.read.options(**CSV_OPTIONS).option("header", "true").option("positiveInf", "inf")
            .option("negativeInf", "-inf").option("enforceSchema", "false").schema(schema).csv(path))
-    return raw.select(_split_set("antecedents").alias("antecedents"), _split_set("consequents").alias("consequents"),
+    return raw.select(split_names(F.col("antecedents")).alias("antecedents"), split_names(F.col("consequents")).alias("consequents"),
                       *metrics)
 
 
@@ -110,7 +87,7 @@ def write_segments_csv(segments: DataFrame, path: str) -> None:
 
 
 def read_segments_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.options(**CSV_OPTIONS).option("header", "true").option("multiLine", "true")
+    return (spark.read.options(**CSV_OPTIONS).option("header", "true")
             .option("enforceSchema", "false").schema(SEGMENTS_SCHEMA).csv(path))
 
 

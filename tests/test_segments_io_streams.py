@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.functions.name_sets import join_names
 from cartlens.operators import segments as seg
 from cartlens.operators.profile import item_counts
 from cartlens.sources import csv_lines, results
@@ -69,17 +70,21 @@ def test_pca_matches_numpy_up_to_sign(spark):
         assert abs(abs(got[f"p{i}"][1]) - abs(proj[i, 1])) < 1e-6
 
 
-def test_rules_csv_round_trip_keeps_infinity_and_refuses_separator(spark):
+def test_csv_exports_give_back_every_name(spark):
+    # made-up names that look like the export's own punctuation
+    names = ["flakes, coarse", '"big" cola', '"', '""', 'a"b', "x,", ",y", ", ", "back\\slash", "\\", "crème", 'say ", "', "line\nbreak", "cr\r\nlf", "tab\t", "plain"]
     out = tempfile.mkdtemp(prefix="cartlens-test-")
-    rules = spark.createDataFrame([(["a"], ["b"], 0.1, 1.0, 2.0, float("inf"))],
-                                  "antecedents array<string>, consequents array<string>, support double, "
-                                  "confidence double, lift double, conviction double")
+    pairs = [([a], [b], 0.1, 1.0, 2.0, float("inf")) for a in names for b in names if a != b] + [(names, ["milk"], 0.1, 0.5, 2.0, 1.5)]
+    rules = spark.createDataFrame(pairs, "antecedents array<string>, consequents array<string>, support double, "
+                                         "confidence double, lift double, conviction double")
     results.write_rules_csv(rules, f"{out}/rules")
-    back = results.read_rules_csv(spark, f"{out}/rules").first()
-    assert back.conviction == float("inf") and back.antecedents == ["a"]
-    bad = spark.createDataFrame([(["salt, coarse"], ["b"], 0.1, 1.0, 2.0, 1.0)], rules.schema)
-    with pytest.raises(results.AmbiguousExportError):
-        results.write_rules_csv(bad, f"{out}/bad")
+    back = results.read_rules_csv(spark, f"{out}/rules").collect()
+    assert sorted(map(tuple, back), key=str) == sorted([(sorted(a), b, *m) for a, b, *m in pairs], key=str)
+    sets = spark.createDataFrame([([a, b], 0.5) for a in names for b in names if a < b], "itemsets array<string>, support double")
+    results.write_itemsets_csv(sets, f"{out}/itemsets")
+    assert sorted(map(tuple, results.read_itemsets_csv(spark, f"{out}/itemsets").collect())) == sorted(map(tuple, sets.collect()))
+    cells = spark.createDataFrame([(["b", "a"],), (["salt, coarse", "a"],)], "s array<string>").select(join_names(F.col("s"))).collect()
+    assert [c[0] for c in cells] == ["a, b", 'a, "salt, coarse"']
     with pytest.raises(Exception):
         results.read_rules(spark, f"{out}/missing").count()
 
