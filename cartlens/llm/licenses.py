@@ -3,8 +3,8 @@
 Every pair of neighbouring words in a text is joined with the word pairs of the notice
 templates. A hit at word p of the text and word q of a template votes for the diagonal p - q;
 an intact notice puts all its votes on one diagonal, and a notice with a few inserted or
-missing words spreads them over neighbouring diagonals. Neighbours are merged, and a merged
-span counts when enough of the template's word pairs are found in it.
+missing words spreads them over neighbouring diagonals. A span counts when a few neighbouring
+diagonals together hold enough different word pairs of the template; they then stand in its order.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ TEMPLATES = [
 #: Phrases of two or three words that are reported wherever they stand word for word.
 BASE_LABELS = ("cc-by", "gpl", "reserved")
 MIN_COVERAGE = 0.75
-_MAX_SHIFT = 2  # inserted or missing words that still join two diagonals
+_MAX_SHIFT = 4  # most inserted or missing words in a notice
 
 
 def words(text: Column) -> Column:
@@ -54,7 +54,7 @@ def license_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                   min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row per notice found: doc_id, text_hash, label, notice, start, end, coverage and exact.
 
-    ``start`` and ``end`` are word numbers from 0, end exclusive; ``coverage`` is the share of the
+    Templates have up to 64 words. ``start`` and ``end`` are word numbers from 0, end exclusive; ``coverage`` is the share of the
     template's word pairs found; ``exact`` lists the starts of word-for-word places in the span.
     Null and empty texts give no rows. Rows that repeat doc_id and text count once; join the
     result back on doc_id and text_hash.
@@ -70,19 +70,25 @@ def license_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     key = ["doc_id", "text_hash", "notice", "label", "_total"]
     diagonals = (_word_pairs(keyed).join(F.broadcast(grams), "_pair")
                  .groupBy(*key, (F.col("_at") - F.col("_in_notice")).alias("_diagonal"))
-                 .agg(F.countDistinct("_in_notice").alias("_votes")))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, _in_notice)")).alias("_pairs")))
 
     along = Window.partitionBy(*key).orderBy("_diagonal")
     shift = F.least(F.lit(_MAX_SHIFT), F.shiftright(F.col("_total"), 2))
+    # Each template pair counts once, however often it is repeated nearby.
+    near, last = F.col("_pairs"), F.col("_diagonal")
+    for i in range(1, _MAX_SHIFT + 1):
+        reach = along.rangeBetween(0, i)
+        near = F.when(shift == i, F.bit_or("_pairs").over(reach)).otherwise(near)
+        last = F.when(shift == i, F.max("_diagonal").over(reach)).otherwise(last)
+    diagonals = (diagonals.withColumn("_last", last).withColumn("coverage", F.bit_count(near) / F.col("_total")).where(F.col("coverage") >= min_coverage))
     apart = F.col("_diagonal") - F.lag("_diagonal").over(along) > shift
-    full = F.col("_votes") == F.col("_total")
+    full = F.bit_count("_pairs") == F.col("_total")
     return (diagonals.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int"))
             .withColumn("_span", F.sum("_apart").over(along))
             .groupBy(*key, "_span")
             .agg(F.min("_diagonal").cast("long").alias("start"),
-                 (F.max("_diagonal") + F.first("_total") + 1).cast("long").alias("end"),
-                 F.least(F.lit(1.0), F.sum("_votes") / F.first("_total")).alias("coverage"),
+                 (F.max("_last") + F.first("_total") + 1).cast("long").alias("end"),
+                 F.max("coverage").alias("coverage"),
                  F.array_sort(F.collect_list(F.when(full, F.col("_diagonal").cast("long")))).alias("exact"))
-            .where(F.col("coverage") >= min_coverage)
             .select("doc_id", "text_hash", "label", "notice", F.greatest("start", F.lit(0)).alias("start"), "end",
                     "coverage", "exact"))

@@ -1,6 +1,6 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax.
 
-A text is cut into passages of two words. A passage is the average of the embeddings of its
+A passage is any word with the next one. It is represented by the average of the embeddings of its
 words' character n-grams (word bounds included), so a misspelt insult shares most vectors with the
 insult itself. Embeddings and softmax weights are trained together on document labels: in every
 round a document is represented by its most toxic passage, which is what a label of a long text is
@@ -21,14 +21,14 @@ from cartlens.llm.text_arrays import FOLD, WHITE, blocks, mix
 
 BUCKET_BITS = 17
 GRAM_SIZES = (3, 4)
-PASSAGE_WORDS = 2
 DIMENSIONS = 8
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 2500  # most labelled texts of each class that the model is fitted on
 THRESHOLD = 0.3
+UNSEEN = 0.7
 
 
-def passages(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-gram buckets of a block in passage order, where each passage begins, and the text it is from."""
+def passages(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram buckets of a block in word order; where each passage begins in them, its size, and the text it is from."""
     data = FOLD[np.frombuffer(b"\n" + b"\n".join(block) + b"\n\n\n", dtype=np.uint8)]
     white = WHITE[data]
     data = np.where(white, np.uint8(32), data).astype(np.uint64)
@@ -51,11 +51,21 @@ def passages(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places.append(at)
     grams, places = np.concatenate(grams), np.concatenate(places)
     owner = text[places]
-    passage = np.maximum(word[places] - before[owner] - 1, 0) // PASSAGE_WORDS
-    key = owner.astype(np.int64) << 32 | passage
+    key = owner.astype(np.int64) << 32 | np.maximum(word[places] - before[owner] - 1, 0)
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    return grams[order], starts, owner[order][starts]
+    owner = owner[order][starts]
+    ends = np.append(starts[1:], len(order))
+    joined = np.append(owner[1:] == owner[:-1], False)[:len(owner)]  # with the next word
+    ends = np.where(joined, np.append(ends[1:], 0)[:len(ends)], ends)
+    alone = ~joined & np.append(False, joined[:-1])[:len(joined)]  # a last word is already in a passage
+    return grams[order], starts[~alone], (ends - starts)[~alone], owner[~alone]
+
+
+def _means(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The mean of every passage's values; passages overlap."""
+    sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+    return (sums[starts + sizes] - sums[starts]) / sizes
 
 
 @dataclass
@@ -65,10 +75,9 @@ class ToxicityModel:
 
     def scores(self, block: list[bytes]) -> np.ndarray:
         out = np.full(len(block), -np.inf)
-        grams, starts, owner = passages(block)
+        grams, starts, sizes, owner = passages(block)
         if len(starts):
-            sizes = np.diff(np.append(starts, len(grams)))
-            np.maximum.at(out, owner, np.add.reduceat(self.weights[grams], starts) / sizes + self.bias)
+            np.maximum.at(out, owner, _means(self.weights[grams], starts, sizes) + self.bias)
         return 1 / (1 + np.exp(-np.clip(out, -50, 50)))
 
 
@@ -76,14 +85,13 @@ def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0
     """Fit embeddings and softmax by Adam on whole rounds over all texts."""
     parts, size = [], 0
     for first, block in blocks(texts):
-        grams, starts, owner = passages(block)
-        parts.append((grams, starts + size, owner + first))
+        grams, starts, sizes, owner = passages(block)
+        parts.append((grams, starts + size, sizes, owner + first))
         size += len(grams)
     y = np.array(labels)
     if not parts or len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 20.0 if labels and labels[0] else -20.0)
-    grams, starts, owner = (np.concatenate(p) for p in zip(*parts))
-    sizes = np.diff(np.append(starts, len(grams)))
+    grams, starts, sizes, owner = (np.concatenate(p) for p in zip(*parts))
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.001, (1 << BUCKET_BITS, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
@@ -91,7 +99,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0
     for step in range(1, rounds + 1):
         embedding, softmax, bias = params
         toxic = (embedding @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
-        near = np.add.reduceat(toxic[grams], starts) / sizes
+        near = _means(toxic[grams], starts, sizes)
         # The highest passage of every text.
         top = np.maximum.reduceat(near, with_text)
         best = np.flatnonzero(near == np.repeat(top, np.diff(np.append(with_text, len(near)))))
@@ -112,7 +120,11 @@ def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0
             square += 0.001 * (grad ** 2 - square)
             param -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     embedding, softmax, bias = params
-    return ToxicityModel((embedding @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    weights = (embedding @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
+    # N-grams that no training text has count nearly like the average one; a misspelt insult has some of them.
+    seen = np.bincount(grams, minlength=len(weights))
+    weights[seen == 0] = UNSEEN * (weights * seen).sum() / seen.sum()
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,

@@ -144,6 +144,26 @@ def test_license_phrases_and_damaged_notices(spark):
     assert [(r.label, r.start <= 1, r.end) for r in spans if r.doc_id == 4] == [("apache", True, 9)]
 
 
+def test_repeated_words_are_no_notice(spark):
+    mit = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    rows = [(1, "a copy " * 14), (2, "in source " * 14), (3, "a copy " * 5 + mit + " a copy" * 5), (4, " ".join(reversed(mit.split()))),
+            (5, mit.replace("free", "kindly and free").replace("any", "just any"))]
+    spans = licenses.license_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.label) for r in spans} == {(3, "mit"), (5, "mit")}
+    assert [(r.start <= 10, r.end >= 26, r.coverage) for r in spans if r.doc_id == 3] == [(True, True, 1.0)]
+
+
+def test_a_word_in_front_does_not_split_an_insult(spark):
+    # made-up insults of two words for the test
+    rng = np.random.default_rng(5)
+    plain = lambda n: " ".join("".join(rng.choice(list("lomira"), 4)) for _ in range(n))
+    texts = [plain(20 + i % 3) + (" you dumbhead " if i % 3 == 0 else " ") + plain(20) for i in range(240)]
+    model = toxicity.train(texts[:160], [int(i % 3 == 0) for i in range(160)])
+    for front in ("", "word ", "lomi ra "):
+        found = model.scores([(front + t).encode() for t in texts[160:]]) >= toxicity.THRESHOLD
+        assert found.tolist() == [i % 3 == 0 for i in range(160, 240)]
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, by_id):
     pairs = docs.select("doc_id", "text").crossJoin(docs.where("doc_id in (151, 154, 163)").selectExpr("doc_id other", "text b"))
     rows = fingerprints.with_fingerprint(fingerprints.with_fingerprint(pairs, "text", "x"), "b", "y")
