@@ -6,6 +6,9 @@ shares several products is kept once, on the row of its smallest shared product,
 so deduplication needs no shuffle. The rule side is bounded by the mining
 thresholds and is broadcast when its measured size allows, so matching itself
 does not shuffle the baskets.
+
+Among offers of equal coverage the order of the rules is always the same, so every rule gets its place in
+that order once. An offer is then one number, and a partial aggregate finds the best one per product.
 """
 
 from __future__ import annotations
@@ -16,12 +19,19 @@ from pyspark.sql import functions as F
 from cartlens.functions.cleaning import lower_set
 from cartlens.functions.joins import broadcast_limit, sized_broadcast
 from cartlens.functions.numeric import round_half_even
+from cartlens.functions.ranking import with_global_rank
+
+
+_PLACE_BITS = 32
 
 
 def _rule_side(rules: DataFrame) -> DataFrame:
-    return rules.select("antecedents", "consequents", "confidence", "lift",
+    """Rules with lower-cased sets and their ``place`` among offers of equal coverage, from 0."""
+    rows = rules.select("antecedents", "consequents", "confidence", "lift",
                         lower_set(F.col("antecedents")).alias("a_set"),
                         lower_set(F.col("consequents")).alias("c_set"))
+    return with_global_rank(rows, [F.col("lift").desc(), F.col("confidence").desc(), F.col("a_set").asc(), F.col("c_set").asc(),
+                                   F.col("antecedents").asc(), F.col("consequents").asc()], "place", start=0)
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None,
@@ -30,7 +40,7 @@ def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None
 
     ``baskets`` has ``key`` and ``items`` (or an already lower-cased ``basket_set``
     column). Output: key, antecedents, consequents, coverage, confidence, lift,
-    plus ``b_set``, ``a_set``, ``c_set`` for ranking. With ``with_plan`` it
+    plus ``b_set``, ``a_set``, ``c_set`` and ``place`` for ranking. With ``with_plan`` it
     returns ``(matches, broadcast)``, telling whether the rule side was
     broadcast (so the basket side kept its partitioning).
     """
@@ -50,15 +60,10 @@ def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None
     matches = (joined.where(F.col("item") == F.array_min(shared))
                .select(key, "antecedents", "consequents",
                        (F.size(shared) / F.size("a_set")).alias("coverage"),
-                       "confidence", "lift", "b_set", "a_set", "c_set"))
+                       "confidence", "lift", "b_set", "a_set", "c_set", "place"))
     return (matches, broadcast) if with_plan else matches
 
 
-def _offer_order():
-    return [F.col("coverage").desc(), F.col("lift").desc(), F.col("confidence").desc(),
-            F.col("a_set").asc(), F.col("c_set").asc(), F.col("antecedents").asc(), F.col("consequents").asc()]
-
-
 def rank_offers(matches: DataFrame, key: str = "basket_id", top_n=5,
                 repartition: bool = False) -> DataFrame:
     """Best rule per (key, product), then the top ``top_n`` products per key.
@@ -67,21 +72,24 @@ def rank_offers(matches: DataFrame, key: str = "basket_id", top_n=5,
     coverage, confidence (3 places), lift (2 places), rule (whole lower-cased
     antecedent joined by ', ').
     """
-    offers = matches.select(key, "coverage", "confidence", "lift", "a_set", "c_set", "antecedents",
-                            "consequents", F.explode(F.array_except("c_set", "b_set")).alias("product"),
-                            *([top_n] if not isinstance(top_n, int) else []))
+    # Smaller is better: what is missing of full coverage, then the rule's place.
+    missing = F.round((1 - F.col("coverage")) * 1e9).cast("long")
+    offer = F.shiftleft(missing, _PLACE_BITS) + F.col("place")
+    limit = [] if isinstance(top_n, int) else [top_n.alias("_limit")]
+    facts = F.struct("coverage", "confidence", "lift", "a_set", "c_set")
+    offers = matches.select(key, offer.alias("_offer"), facts.alias("_facts"), *limit, F.explode(F.array_except("c_set", "b_set")).alias("product"))
     if repartition:
         offers = offers.repartition(key)
-    best = (offers.withColumn("_r", F.row_number().over(Window.partitionBy(key, "product").orderBy(*_offer_order())))
-            .where(F.col("_r") == 1).drop("_r"))
-    limit = F.lit(top_n) if isinstance(top_n, int) else top_n
-    ranked = (best.withColumn("rank", F.row_number().over(
-        Window.partitionBy(key).orderBy(*_offer_order()[:4], F.col("c_set").asc(), F.col("product").asc())).cast("int"))
-        .where(F.col("rank") <= limit))
-    return ranked.select(key, "rank", "product", "coverage",
-                         round_half_even(F.col("confidence"), 3).alias("confidence"),
-                         round_half_even(F.col("lift"), 2).alias("lift"),
-                         F.array_join("a_set", ", ").alias("rule"))
+    best = (offers.groupBy(key, "product", *(["_limit"] if limit else []))
+            .agg(F.min_by("_facts", "_offer").alias("_facts"), F.min("_offer").alias("_offer")))
+    order = [F.shiftright("_offer", _PLACE_BITS).asc(), F.col("_facts.lift").desc(), F.col("_facts.confidence").desc(),
+             F.col("_facts.a_set").asc(), F.col("_facts.c_set").asc(), F.col("product").asc()]
+    ranked = (best.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int"))
+              .where(F.col("rank") <= (F.col("_limit") if limit else F.lit(top_n))))
+    return ranked.select(key, "rank", "product", "_facts.coverage",
+                         round_half_even(F.col("_facts.confidence"), 3).alias("confidence"),
+                         round_half_even(F.col("_facts.lift"), 2).alias("lift"),
+                         F.array_join("_facts.a_set", ", ").alias("rule"))
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, top_n: int = 5, n_rules: int | None = None,

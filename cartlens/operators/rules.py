@@ -97,44 +97,63 @@ def top_itemsets(itemsets: DataFrame, n: int = 10) -> DataFrame:
         .select("rank", "itemsets", "freq", "support")
 
 
+def _names_with(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs (needle, name) where the name contains the needle, both lower-cased.
+
+    A name is listed under all its pieces of one to three characters, and a needle looks up its beginning,
+    so no text meets names that share nothing with it.
+    """
+    pieces = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.array(
+        *(F.substring(F.col("name"), i, F.lit(n)) for n in (1, 2, 3))))
+    index = names.where("name <> ''").select("name", F.explode(F.array_distinct(F.flatten(pieces))).alias("piece"))
+    return (texts.where("needle <> ''").withColumn("piece", F.substring("needle", 1, 3)).join(index, "piece")
+            .where(F.contains("name", "needle")).select("needle", "name"))
+
+
 def answer_rule_requests(requests: DataFrame, rules: DataFrame, n_rules: int | None = None,
                          default_limit: int = 50, max_limit: int = 500) -> DataFrame:
     """Answer a table of explorer requests against one rule table.
 
-    Each request carries its own search text, bounds, sort column and limit.
-    The rule table is bounded by the mining thresholds and is broadcast when its
-    measured size allows; each request scans it once with its own predicates,
-    then a per-request window numbers the kept rules (a top-k per request).
+    Each request carries its own search text, bounds, sort column and limit. Equal questions are answered
+    once. A search text first finds the product names that contain it, and these names find their rules;
+    a question without search text looks at all rules, of which each task passes on its best ones only.
     """
+    from pyspark.sql import Window
+
     from cartlens.functions.joins import sized_broadcast
 
     metric_cols = [c for c in rules.columns if c not in ("antecedents", "consequents")]
-    needle = F.lower(strip_cell(F.col("product")))
-    req = requests.select(
+    question = ["needle", "min_c", "min_l", "sort_key", "lim"]
+    asked = requests.select(
         "request_id",
-        F.when(needle == "", F.lit(None)).otherwise(needle).alias("needle"),
-        F.coalesce("min_confidence", F.lit(0.0)).alias("min_c"),
-        F.coalesce("min_lift", F.lit(0.0)).alias("min_l"),
-        F.coalesce(F.col("sort_by"), F.lit("lift")).alias("sort_key"),
+        F.coalesce(F.lower(strip_cell(F.col("product"))), F.lit("")).alias("needle"),
+        F.greatest(F.coalesce("min_confidence", F.lit(0.0)), F.lit(0.0)).alias("min_c"),
+        F.greatest(F.coalesce("min_lift", F.lit(0.0)), F.lit(0.0)).alias("min_l"),
+        F.when(F.col("sort_by").isin(metric_cols), F.col("sort_by")).otherwise("lift").alias("sort_key"),
         F.least(F.greatest(F.coalesce("row_limit", F.lit(default_limit)), F.lit(1)), F.lit(max_limit)).alias("lim"))
-    rl = rules.select("antecedents", "consequents", *metric_cols)
-    side = sized_broadcast(rl, n_rules)
-    hit = F.col("needle").isNull() | F.exists(F.concat("antecedents", "consequents"),
-                                              lambda x: F.contains(F.lower(x), F.col("needle")))
-    cond = (hit & ((F.col("min_c") <= 0) | (F.col("confidence") >= F.col("min_c")))
-            & ((F.col("min_l") <= 0) | (F.col("lift") >= F.col("min_l"))))
-    joined = req.join(side, cond, "inner")
+    questions = asked.select(*question).distinct()
+    names = F.array_distinct(F.transform(F.concat("antecedents", "consequents"), F.lower))
+    listed = rules.select("antecedents", "consequents", *metric_cols, names.alias("names"))
+    # The empty name lists every rule for questions without search text.
+    listed = listed.withColumn("name", F.explode(F.array_append("names", F.lit(""))))
+    found = _names_with(questions.select("needle").distinct(), listed.select("name").distinct())
+    found = found.unionAll(questions.where("needle = ''").select("needle", F.col("needle").alias("name")).distinct())
+    # A rule with several fitting names is kept at the first of them.
+    first = F.array_min(F.filter("names", lambda name: F.contains(name, F.col("needle")))) == F.col("name")
+    fits = ((F.col("needle") == "") | first) & (F.col("confidence") >= F.col("min_c")) & (F.col("lift") >= F.col("min_l"))
+    joined = questions.join(found, "needle").join(sized_broadcast(listed), "name").where(fits)
     sort_value = F.col("lift")
-    for name in reversed(metric_cols):
-        sort_value = F.when(F.col("sort_key") == F.lit(name), F.col(name)).otherwise(sort_value)
-    from pyspark.sql import Window
-    w = Window.partitionBy("request_id").orderBy(sort_value.desc(), *rule_key_order())
-    ranked = joined.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("lim"))
-    return ranked.select("request_id", "rank", F.array_sort("antecedents").alias("antecedents"),
-                         F.array_sort("consequents").alias("consequents"),
-                         round_half_even(F.col("support"), 4).alias("support"),
-                         round_half_even(F.col("confidence"), 4).alias("confidence"),
-                         round_half_even(F.col("lift"), 2).alias("lift"))
+    for name in metric_cols:
+        sort_value = F.when(F.col("sort_key") == name, F.col(name)).otherwise(sort_value)
+    w = Window.partitionBy(*question).orderBy(sort_value.desc(), *rule_key_order())
+    ranked = (joined.withColumn("rank", F.row_number().over(w).cast("int"))
+              .where((F.col("rank") <= max_limit) & (F.col("rank") <= F.col("lim"))))
+    answers = ranked.select(*question, "rank", F.array_sort("antecedents").alias("antecedents"),
+                            F.array_sort("consequents").alias("consequents"),
+                            round_half_even(F.col("support"), 4).alias("support"),
+                            round_half_even(F.col("confidence"), 4).alias("confidence"),
+                            round_half_even(F.col("lift"), 2).alias("lift"))
+    return asked.join(answers, question).drop(*question)
 
 
 def rule_lift_by_group(baskets: DataFrame, rules: DataFrame, group: list[str]) -> DataFrame:
