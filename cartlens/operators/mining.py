@@ -12,7 +12,8 @@ DataFrame operations:
    reach the minimum count. Only occurrences of frequent sets are carried to the
    next level (a semi-join against that level's frequent sets).
 
-No basket is truncated; long baskets only cost their own candidates.
+No basket is truncated; long baskets only cost their own candidates. Sets of any length are grown from
+projected baskets instead (``Miner._grown``), so that long sets do not cost every subset of every basket.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from cartlens.functions.joins import sized_broadcast
 ITEMSET_COLUMNS = ["itemsets", "n_items", "freq", "support"]
 RULE_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift",
                 "antecedent_support", "consequent_support"]
+# Products of a projection whose selections are listed in one step; longer ones grow product by product.
+MAX_SELECTED = 20
 METRIC_COLUMNS = ["leverage", "conviction", "zhangs_metric", "jaccard", "certainty", "kulczynski"]
 
 
@@ -105,18 +108,62 @@ class Miner:
         return (sets.where(F.size("items") >= 2)
                 .groupBy(*g, "items").agg(F.sum("_w").alias("weight")))
 
+    def _grown(self, weighted: DataFrame, min_support: float) -> list[DataFrame]:
+        """All frequent sets of two or more products, by pattern growth.
+
+        For every frequent set the baskets that hold it are kept as projections: the products after its last
+        one, without those too rare beside the set. Equal projections are one weighted row, so a level costs
+        what its different projections cost, not the number of baskets. A set with a single projection is
+        finished at once: every selection of that projection's products is exactly as frequent as the whole.
+        """
+        key = [*self.group_cols, "itemset"]
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*key, "rest").agg(F.sum("weight").alias("weight"))
+
+        def projected(rows: DataFrame, items: str, head) -> DataFrame:
+            """Each set (``head``) with one more product of ``items``, and the products behind that one."""
+            longer = rows.select(*rows.columns, F.posexplode(items).alias("_at", "_item")).where(F.col("_at") < F.size(items) - 1)
+            return merged(longer.select(*self.group_cols, F.concat(head, F.array("_item")).alias("itemset"),
+                                        F.expr(f"slice({items}, _at + 2, size({items}))").alias("rest"), "weight"))
+
+        found = []
+        level = self._keep(projected(weighted, "items", F.expr("cast(array() as array<string>)")))
+        while True:
+            counts = level.select(*key, "weight", F.explode("rest").alias("item")).groupBy(*key, "item").agg(F.sum("weight").alias("freq"))
+            counts = self._keep(self._frequent(counts, min_support).drop("n"))
+            n_found = counts.count()
+            if n_found == 0:
+                return found
+            found.append(counts.select(*self.group_cols, F.concat("itemset", F.array("item")).alias("itemsets"), "freq"))
+            # At most one row per frequent set, holding products that are frequent beside it.
+            partners = counts.groupBy(*key).agg(F.collect_set("item").alias("partners"))
+            kept = self._keep(merged(level.join(sized_broadcast(partners, n_found), key)
+                                     .withColumn("rest", F.array_intersect("rest", "partners"))
+                                     .where(F.size("rest") >= 2)))
+            single = (kept.groupBy(*key).agg(F.count(F.lit(1)).alias("ways"), F.first("rest").alias("rest"), F.first("weight").alias("freq"))
+                      .where((F.col("ways") == 1) & (F.size("rest") <= MAX_SELECTED)))
+            single = self._keep(single)
+            found.append(self._frequent(single, min_support).select(*key, "freq", "rest", F.explode(F.expr("sequence(1L, shiftleft(1L, size(rest)) - 1)")).alias("mask"))
+                         .where(F.bit_count("mask") >= 2)
+                         .select(*self.group_cols, F.expr("concat(itemset, filter(rest, (x, i) -> getbit(mask, i) = 1))").alias("itemsets"), "freq"))
+            open_sets = kept.join(single.select(*key), key, "left_anti")
+            level = self._keep(projected(open_sets, "rest", F.col("itemset")))
+
     def itemsets(self, min_support: float, max_len: int | None = 3) -> DataFrame:
         """Frequent itemsets: ``[group...], itemsets, n_items, freq, support, n``."""
         g = self.group_cols
         level1 = self._keep(self._frequent(self.item_counts, min_support))
         n1 = level1.count()
         levels = [level1.select(*g, F.array("item").alias("itemsets"), "freq")]
-        if n1 >= 2 and (max_len is None or max_len >= 2):
+        if n1 >= 2 and max_len is None:
+            levels += self._grown(self._keep(self._pruned_weighted(level1, n1)), min_support)
+        elif n1 >= 2 and max_len >= 2:
             weighted = self._keep(self._pruned_weighted(level1, n1))
             occ = weighted.select(*g, "items", "weight", F.posexplode("items").alias("last", "item")) \
                 .select(*g, "items", "weight", F.array("item").alias("itemset"), "last")
             k = 1
-            while max_len is None or k < max_len:
+            while k < max_len:
                 ext = (occ.where(F.col("last") < F.size("items") - 1)
                        .select(*g, "items", "weight", "itemset",
                                F.explode(F.sequence(F.col("last") + 1, F.size("items") - 1)).alias("pos"))
@@ -130,7 +177,7 @@ class Miner:
                     break
                 levels.append(counts.select(*g, F.col("itemset").alias("itemsets"), "freq"))
                 k += 1
-                if max_len is not None and k >= max_len:
+                if k >= max_len:
                     break
                 occ = self._keep(ext.join(sized_broadcast(counts.select(*g, "itemset"), n_level),
                                           [*g, "itemset"], "left_semi"))

@@ -16,6 +16,7 @@ from cartlens.sources import csv_lines, results
 from cartlens.sources.csv_files import read_csv_files
 from cartlens.sources.feed import BASKET_COLUMNS, clean_feed
 from cartlens.sources.tables import read_table
+from cartlens.sources.versions import current_version, save_version
 
 ENSURED_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction"]
 
@@ -32,16 +33,16 @@ def ensure_rules(spark: SparkSession, basket_table: DataFrame, rules_path: str,
                  **thresholds: float) -> DataFrame:
     """The saved rule table at ``rules_path``, mined (with support fallback) and saved when absent.
 
-    A saved table is trusted whatever thresholds it was mined with; ``refresh``
-    re-mines and overwrites it. A table whose writing was broken off raises an error.
-    ``thresholds`` are those of ``mine_rules_with_fallback``.
+    A saved table is trusted whatever thresholds it was mined with; ``refresh`` re-mines and replaces it.
+    Until the new rules are complete the old ones stay readable (see ``versions``). A path that holds only
+    a broken-off table raises an error. ``thresholds`` are those of ``mine_rules_with_fallback``.
     """
     if not refresh and path_exists(spark, rules_path):
-        if not path_exists(spark, f"{rules_path}/_SUCCESS"):
+        if current_version(spark, rules_path) is None:
             raise ValueError(f"the rule table at {rules_path} is incomplete; pass refresh=True to replace it")
         return results.read_rules(spark, rules_path)
     rules, _, _ = mine_rules_with_fallback(basket_table, **thresholds)
-    results.write_table(rules, rules_path)
+    save_version(rules, rules_path)
     return results.read_rules(spark, rules_path)
 
 

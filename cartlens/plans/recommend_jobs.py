@@ -14,10 +14,11 @@ from cartlens.operators import recommend as rec
 from cartlens.operators.mining import Miner, association_rules
 from cartlens.plans.common import (DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, raw_rows,
                                    service_rules)
-from cartlens.session import new_work_path, path_exists
+from cartlens.session import new_work_path
 from cartlens.sources.feed import clean_feed
 from cartlens.sources.results import read_table_at, write_table
 from cartlens.sources.tables import read_table
+from cartlens.sources.versions import current_version, save_version
 
 
 def match_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
@@ -60,18 +61,18 @@ RULE_RELEASES = ("2026-04-01 00:00:00Z", "2026-07-01 00:00:00Z", "2026-10-01 00:
 def released_rules(spark: SparkSession, data_dir: str, instant: str, rules_path: str) -> DataFrame:
     """The rule release of ``instant``: mined from the baskets received before it, and saved on first use.
 
-    A saved release is read as it is. One whose writing was broken off is not
-    replaced: Spark then reports that its folder exists.
+    A saved release is read as it is. One whose writing was broken off is mined again.
     """
     path = f"{rules_path}/release={instant[:10]}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    saved = current_version(spark, path)
+    if saved is None:
         known = clean_feed(raw_rows(spark, data_dir).where(F.col("received_at") < F.lit(instant).cast("timestamp")))
         miner = Miner(known.persist())
         itemsets = miner._keep(miner.itemsets(MIN_SUPPORT, MAX_LEN))
-        association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()).write.parquet(path)
+        saved = save_version(association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()), path)
         miner.release()
         known.unpersist()
-    return read_table_at(spark, path)
+    return read_table_at(spark, saved)
 
 
 def recommend_from_rule_releases(spark: SparkSession, data_dir: str, releases: tuple[str, ...] = RULE_RELEASES,

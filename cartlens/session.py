@@ -74,4 +74,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["build_session", "checkpoint_root", "is_folder", "new_work_path", "path_exists"]
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if there is no such path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
+__all__ = ["build_session", "checkpoint_root", "folder_names", "is_folder", "new_work_path", "path_exists"]

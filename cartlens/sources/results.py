@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.name_sets import join_names, split_names
+from cartlens.sources.versions import current_version
 
 ITEMSETS_SCHEMA = "itemsets array<string>, n_items int, freq bigint, support double"
 RULE_METRIC_COLUMNS = ["support", "confidence", "lift", "antecedent_support", "consequent_support",
@@ -73,7 +74,8 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    """Read a rule table, plain or saved in versions (then the newest complete one)."""
+    df = spark.read.parquet(current_version(spark, path) or path)
     metrics = [c for c in df.columns if c not in ("antecedents", "consequents")]
     return df.select(F.array_sort(F.array_distinct("antecedents")).alias("antecedents"),
                      F.array_sort(F.array_distinct("consequents")).alias("consequents"),

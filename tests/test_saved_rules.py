@@ -42,6 +42,23 @@ def test_half_written_rules_are_refused(spark, baskets, tmp_path):
         pipeline.ensure_rules(spark, baskets, str(tmp_path / "rules"))
 
 
+def test_refresh_that_breaks_off_leaves_the_old_rules(spark, baskets, tmp_path):
+    path = tmp_path / "rules"
+    before = _pairs(pipeline.ensure_rules(spark, baskets, str(path)))
+    (path / "version=2" / "_temporary").mkdir(parents=True)
+    assert _pairs(pipeline.ensure_rules(spark, baskets, str(path))) == before
+    assert _pairs(pipeline.ensure_rules(spark, baskets, str(path), refresh=True, min_lift=500.0)) == {}
+    assert {f.name for f in path.iterdir()} == {"version=1", "version=2", "version=3"}
+
+
+def test_plain_table_is_read_and_then_replaced(spark, baskets, tmp_path):
+    path = str(tmp_path / "rules")
+    pipeline.mine_rules_with_fallback(baskets)[0].write.parquet(path)
+    assert len(_pairs(pipeline.ensure_rules(spark, baskets, path))) == 2
+    assert _pairs(pipeline.ensure_rules(spark, baskets, path, refresh=True, min_lift=500.0)) == {}
+    assert _pairs(pipeline.ensure_rules(spark, baskets, path)) == {}
+
+
 def test_comparison_finds_planted_differences(spark):
     schema = "antecedents array<string>, consequents array<string>, support double, confidence double, lift double"
     saved = spark.createDataFrame([(["a"], ["b"], .1, .5, 2.), (["b"], ["a"], .1, .4, 2.), (["c"], ["a"], .1, .4, 2.)],
