@@ -20,7 +20,7 @@ MAX_ROUNDS = 300
 _PIECE = 1 << 16
 
 
-def _points(batch: pa.RecordBatch) -> np.ndarray:
+def points_of(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
 
 
@@ -29,23 +29,26 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(squares - 2 * points @ centres.T, 0)
 
 
-def _summed(vectors: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The sum of ``count`` over all batches of points; only one vector of ``size`` reaches the driver."""
+def summed(vectors: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int, add: np.ufunc = np.add) -> np.ndarray:
+    """The sum of ``count`` over all batches of points; only one vector of ``size`` reaches the driver.
+
+    With ``np.minimum`` as ``add`` it is the smallest value at each place.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
+        total = np.zeros(size) if add is np.add else np.full(size, np.inf)
         for batch in batches:
             if len(batch):
-                total += count(_points(batch))
+                total = add(total, count(points_of(batch)))
         pieces = [total[i:i + _PIECE].tobytes() for i in range(0, size, _PIECE)]
         yield pa.RecordBatch.from_pydict({"piece": pa.array(range(len(pieces)), pa.int32()), "sums": pa.array(pieces, pa.binary())})
 
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(raw) for raw in pdf["sums"]], axis=0)
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = add.reduce([np.frombuffer(raw) for raw in pdf["sums"]], axis=0)
         return pd.DataFrame({"piece": pdf["piece"].iloc[:1], "sums": [total.tobytes()]})
 
     schema = "piece int, sums binary"
-    rows = vectors.select("features").mapInArrow(partial, schema).groupBy("piece").applyInPandas(add, schema).collect()
+    rows = vectors.select("features").mapInArrow(partial, schema).groupBy("piece").applyInPandas(combine, schema).collect()
     return np.concatenate([np.frombuffer(raw) for _, raw in sorted(rows)])
 
 
@@ -62,7 +65,7 @@ def _starts(vectors: DataFrame, k: int, seeds: list[int]) -> np.ndarray:
             for batch in batches:
                 if not len(batch):
                     continue
-                points = _points(batch)
+                points = points_of(batch)
                 names = pd.util.hash_array(np.array(batch.column("product").to_pylist(), dtype=object))
                 for run, seed in enumerate(seeds):
                     mixed = pd.util.hash_array(names ^ np.uint64(seed * 1_000_003 + step + 1))
@@ -109,7 +112,7 @@ def best_labellings(vectors: DataFrame, ks: list[int], seeds) -> tuple[DataFrame
                 facts += [changed, near[np.arange(len(points)), a + label].sum()]
             return np.concatenate([(member.T @ points).ravel(), member.sum(axis=0), facts])
 
-        sums = _summed(vectors, move, bounds[-1] * (width + 1) + 2 * len(active))
+        sums = summed(vectors, move, bounds[-1] * (width + 1) + 2 * len(active))
         totals = sums[:bounds[-1] * width].reshape(-1, width)
         counts = sums[bounds[-1] * width:bounds[-1] * (width + 1)]
         facts = sums[bounds[-1] * (width + 1):].reshape(-1, 2)
@@ -128,7 +131,7 @@ def best_labellings(vectors: DataFrame, ks: list[int], seeds) -> tuple[DataFrame
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = [pa.array(_distances(_points(batch), c).argmin(axis=1) if len(batch) else [], pa.int32()) for c in final]
+            labels = [pa.array(_distances(points_of(batch), c).argmin(axis=1) if len(batch) else [], pa.int32()) for c in final]
             yield pa.RecordBatch.from_arrays([batch.column("product"), *labels], ["product", *(f"k_{k}" for k in ks)])
 
     schema = T.StructType([T.StructField("product", T.StringType()), *(T.StructField(f"k_{k}", T.IntegerType()) for k in ks)])

@@ -10,9 +10,11 @@ distributed pair count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -20,7 +22,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.joins import sized_broadcast
 from cartlens.functions.ranking import with_global_rank
-from cartlens.operators.kmeans import best_labellings
+from cartlens.operators.kmeans import best_labellings, points_of, summed
+from cartlens.operators.principal import principal_directions
+
+COLUMN_SLICE = 4096  # columns of sparse rows that are multiplied at a time
 
 
 def co_occurrence(baskets: DataFrame) -> DataFrame:
@@ -142,62 +147,94 @@ def kmeans_segments(vectors: DataFrame, k: int = 4, n_init: int = 10, seeds=None
             .select("product", F.col("new").cast("int").alias("cluster"), F.lit(cost).alias("cost")))
 
 
+def _sparse_rows(vectors: DataFrame) -> DataFrame:
+    """Each product's ``places`` and ``values`` that exceed the column's smallest value, packed as bytes.
+
+    Moving all points by the same amount changes no distance, and in a co-occurrence column the smallest
+    value is that of the products never bought together, so most cells vanish.
+    """
+    width = vectors.select(F.size("features")).first()[0]
+    lowest = summed(vectors, lambda points: points.min(axis=0), width, np.minimum)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = points_of(batch) - lowest if len(batch) else []
+            places = [np.flatnonzero(row).astype(np.int32) for row in rows]
+            yield pa.RecordBatch.from_pydict({
+                "product": batch.column("product"), "places": pa.array([p.tobytes() for p in places], pa.binary()),
+                "values": pa.array([row[p].tobytes() for row, p in zip(rows, places)], pa.binary())})
+
+    return vectors.select("product", "features").mapInArrow(pack, "product string, places binary, values binary")
+
+
+def _products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Dot products of every left with every right sparse row, a slice of columns at a time."""
+    sides = []
+    for rows in (left, right):
+        places = [np.frombuffer(raw, np.int32) for raw in rows["places"]]
+        column = np.concatenate(places)
+        order = np.argsort(column, kind="stable")
+        row = np.repeat(np.arange(len(rows)), [len(p) for p in places])
+        sides.append((column[order], row[order], np.concatenate([np.frombuffer(raw) for raw in rows["values"]])[order], len(rows)))
+    total = np.zeros((len(left), len(right)))
+    for start in range(0, max(max(column[-1:], default=-1) for column, *_ in sides) + 1, COLUMN_SLICE):
+        parts = []
+        for column, row, value, n in sides:
+            a, b = np.searchsorted(column, [start, start + COLUMN_SLICE])
+            part = np.zeros((n, COLUMN_SLICE))
+            part[row[a:b], column[a:b] - start] = value[a:b]
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total
+
+
 def _block_sums(label_cols: list[str]):
-    """Per block pair: distance sums from each left product to each right cluster."""
-
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"product": [], "labelling": [], "cluster": [], "dist": [], "n": []})
-        x = np.stack(left["features"].to_numpy()).astype(float)
-        y = np.stack(right["features"].to_numpy()).astype(float)
-        sq = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * x @ y.T
-        d = np.sqrt(np.maximum(sq, 0.0))
-        same = left["product"].to_numpy()[:, None] == right["product"].to_numpy()[None, :]
-        d[same] = 0.0
-        out = []
-        for li, col in enumerate(label_cols):
-            labels = right[col].to_numpy()
-            for c in np.unique(labels[labels >= 0]):
-                mask = labels == c
-                out.append(pd.DataFrame({
-                    "product": left["product"].to_numpy(), "labelling": li, "cluster": int(c),
-                    "dist": d[:, mask].sum(1), "n": int(mask.sum())}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(
-            {"product": [], "labelling": [], "cluster": [], "dist": [], "n": []})
+    """For two blocks of products: distance sums from each product to each cluster of the other block."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        in_first = rows["_blk"] == key[0]
+        left, right = rows[in_first], rows if key[0] == key[1] else rows[~in_first]
+        squares = [np.array([np.square(np.frombuffer(raw)).sum() for raw in side["values"]]) for side in (left, right)]
+        d = np.sqrt(np.maximum(squares[0][:, None] + squares[1] - 2.0 * _products(left, right), 0.0))
+        directions = [(left, right, d), (right, left, d.T)]
+        if key[0] == key[1]:
+            np.fill_diagonal(d, 0.0)
+            directions = directions[:1]
+        out = [pd.DataFrame({"product": [], "labelling": [], "cluster": [], "dist": [], "n": []})]
+        for start, end, far in directions:
+            for labelling, col in enumerate(label_cols):
+                labels = end[col].to_numpy()
+                for c in np.unique(labels[labels >= 0]):
+                    mask = labels == c
+                    out.append(pd.DataFrame({"product": start["product"].to_numpy(), "labelling": labelling, "cluster": int(c),
+                                             "dist": far[:, mask].sum(axis=1), "n": int(mask.sum())}))
+        return pd.concat(out[1:] or out, ignore_index=True)
 
     return run
 
 
 def silhouette_values(vectors: DataFrame, labels: DataFrame, label_cols: list[str],
-                      block_size: int = 256) -> DataFrame:
+                      block_size: int = 512) -> DataFrame:
     """Per product and labelling: Euclidean silhouette (Rousseeuw 1987).
 
     ``labels`` has ``product`` and one integer column per labelling (negative or
-    null = unlabelled). Distances are computed block by block: products are cut
-    into blocks of ``block_size``, and each pair of blocks meets once in a
-    cogrouped pandas task that multiplies the two blocks with NumPy and returns
-    only per-cluster distance sums, never the pairs themselves. The work is
-    quadratic in the number of products, as the exact silhouette requires.
-    Returns ``product, labelling, cluster, s``; a product alone in its cluster
-    scores 0.
+    null = unlabelled). Products are cut into blocks of ``block_size``; every two blocks
+    meet once, as sparse rows, in a task that returns only distance sums per cluster,
+    never the pairs themselves. The work is quadratic in the number of products, as the
+    exact silhouette requires. Returns ``product, labelling, cluster, s``; a product alone
+    in its cluster scores 0.
     """
     lab = labels.select("product", *[F.coalesce(F.col(c), F.lit(-1)).cast("int").alias(c) for c in label_cols])
-    v = vectors.join(lab, "product")
-    v = with_global_rank(v, [F.col("product").asc()], "_pos", start=0).persist()
-    n = v.count()
-    if n == 0:
+    if vectors.isEmpty():
         return vectors.sparkSession.createDataFrame([], "product string, labelling int, cluster int, s double")
-    n_blocks = (n + block_size - 1) // block_size
-    v = v.withColumn("_blk", (F.col("_pos") / F.lit(block_size)).cast("int"))
-    # Both sides are fresh projections of ``v`` so that their columns have
-    # distinct identities in the cogroup.
-    left = v.select(F.col("_blk").alias("bi"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("bj"),
-                    F.col("product").alias("product"), F.col("features").alias("features"))
-    right = v.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("bi"), F.col("_blk").alias("bj"),
-                     F.col("product").alias("product"), F.col("features").alias("features"),
-                     *[F.col(c).alias(c) for c in label_cols])
+    v = with_global_rank(_sparse_rows(vectors).join(lab, "product"), [F.col("product").asc()], "_pos", start=0).persist()
+    n_blocks = (v.count() + block_size - 1) // block_size
+    if n_blocks == 0:
+        return vectors.sparkSession.createDataFrame([], "product string, labelling int, cluster int, s double")
+    block = (F.col("_pos") / F.lit(block_size)).cast("int")
+    meetings = v.withColumn("_blk", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     schema = "product string, labelling int, cluster int, dist double, n long"
-    sums = (left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj"))
+    sums = (meetings.groupBy(F.least("_blk", "_other").alias("_first"), F.greatest("_blk", "_other").alias("_second"))
             .applyInPandas(_block_sums(label_cols), schema))
     per_cluster = sums.groupBy("product", "labelling", "cluster").agg(F.sum("dist").alias("dist"),
                                                                       F.sum("n").alias("n"))
@@ -243,30 +280,24 @@ def select_k(vectors: DataFrame, k_min: int = 2, k_max: int = 8, n_init: int = 1
 
 
 def pca_projection(vectors: DataFrame, k: int = 2) -> DataFrame:
-    """Principal-component coordinates of the centred vectors.
+    """Coordinates ``pc1``..``pc<k>`` of each product on the main directions of all vectors (see ``principal``).
 
-    MLlib fits the components; each component's sign is fixed so that its
-    largest-magnitude loading is positive, and the centred vectors are projected
-    with Spark expressions.
+    Fewer than three products give no rows.
     """
     vectors = vectors.persist()
-    n = vectors.count()
-    if n < 3:
-        return vectors.sparkSession.createDataFrame([], "product string, pc1 double, pc2 double")
-    means = (vectors.select(F.posexplode("features").alias("j", "x")).groupBy("j").agg(F.avg("x").alias("mu"))
-             .agg(F.sort_array(F.collect_list(F.struct("j", "mu"))).alias("m"))
-             .select(F.transform("m", lambda e: e["mu"]).alias("mu")))
-    centred = vectors.crossJoin(F.broadcast(means)).select(
-        "product", F.zip_with("features", "mu", lambda x, m: x - m).alias("c"))
-    model = PCA(k=k, inputCol="cv", outputCol="pcs").fit(centred.select(array_to_vector("c").alias("cv")))
-    pc = model.pc.toArray()
-    signs = []
-    for j in range(k):
-        col = pc[:, j]
-        signs.append(1.0 if col[int(np.argmax(np.abs(col)))] >= 0 else -1.0)
-    proj = model.transform(centred.select("product", array_to_vector("c").alias("cv")))
-    arr = vector_to_array("pcs")
-    return proj.select("product", *[(arr[j] * F.lit(signs[j])).alias(f"pc{j + 1}") for j in range(k)])
+    names = [f"pc{i + 1}" for i in range(k)]
+    schema = ", ".join(["product string", *(f"{name} double" for name in names)])
+    if vectors.count() < 3:
+        return vectors.sparkSession.createDataFrame([], schema)
+    mean, directions = principal_directions(vectors, k)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = (points_of(batch) - mean) @ directions
+                yield pa.RecordBatch.from_arrays([batch.column("product"), *(pa.array(c) for c in found.T)], ["product", *names])
+
+    return vectors.select("product", "features").mapInArrow(project, schema)
 
 
 def segment_agreement(a: DataFrame, b: DataFrame) -> DataFrame:
