@@ -148,25 +148,38 @@ def recommend_for_top_antecedent(rules: DataFrame, top_n: int = 5) -> DataFrame:
             .select("seed_product", "seed_rules", "rank", "product", "coverage", "confidence", "lift", "rule"))
 
 
-def holdout_hit_rate(train_rules: DataFrame, test_baskets: DataFrame, top_n: int = 5) -> DataFrame:
-    """Hide each test basket's last item, recommend from the rest, and count hits.
-
-    ``test_baskets`` holds baskets of two or more items. One row: n_test,
-    n_answered, n_hits, hit_rate.
-    """
-    tests = test_baskets.select(
+def hide_last_items(baskets: DataFrame) -> DataFrame:
+    """Each basket without its last item, and that item lower-cased as ``hidden``."""
+    return baskets.select(
         "basket_id",
         F.lower(F.element_at("items", -1)).alias("hidden"),
         F.slice("items", 1, F.size("items") - 1).alias("items"))
-    n_rules = train_rules.count()
+
+
+def rule_suggestions(tests: DataFrame, rules: DataFrame, top_n: int = 5) -> DataFrame:
+    """``basket_id, suggested``: the products that the rules offer each basket; none gives no row."""
+    n_rules = rules.count()
     if n_rules == 0:
         recs = tests.select("basket_id").limit(0).withColumn("product", F.lit(None).cast("string"))
     else:
-        recs = recommend(tests, train_rules, top_n, n_rules=n_rules)
-    per_basket = recs.groupBy("basket_id").agg(F.collect_list("product").alias("suggested"))
-    scored = tests.join(per_basket, "basket_id", "left")
+        recs = recommend(tests, rules, top_n, n_rules=n_rules)
+    return recs.groupBy("basket_id").agg(F.collect_list("product").alias("suggested"))
+
+
+def hit_rate(tests: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """One row: n_test, n_answered, n_hits (the hidden item is among the suggested ones) and hit_rate."""
+    scored = tests.join(suggestions, "basket_id", "left")
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count("suggested").alias("n_answered"),
         F.count(F.when(F.array_contains(F.col("suggested"), F.col("hidden")), True)).alias("n_hits"),
     ).withColumn("hit_rate", F.coalesce(F.try_divide(F.col("n_hits").cast("double"), F.col("n_test")), F.lit(0.0)))
+
+
+def holdout_hit_rate(train_rules: DataFrame, test_baskets: DataFrame, top_n: int = 5) -> DataFrame:
+    """Hide each test basket's last item, recommend from the rest, and count hits.
+
+    ``test_baskets`` holds baskets of two or more items.
+    """
+    tests = hide_last_items(test_baskets)
+    return hit_rate(tests, rule_suggestions(tests, train_rules, top_n))

@@ -71,6 +71,22 @@ def basket_sources_reconcile(spark: SparkSession, data_dir: str, out_path: str |
     return reconcile.reconcile(compared)
 
 
+def basket_sources_merge(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One complete basket table from the till feed and the store exports.
+
+    Writes ``<out>/baskets``, ``<out>/unreadable_lines`` (export lines without a basket number) and
+    ``<out>/disagreements`` (baskets whose sources hold different products).
+    """
+    out_path = out_path or new_work_path(spark, "merged_baskets")
+    lines = read_table(spark, data_dir, "store_export_lines")
+    feed = baskets(spark, data_dir).withColumn("day", utc_month("checkout_at", "yyyy-MM-dd"))
+    write_table(reconcile.unreadable_lines(lines), f"{out_path}/unreadable_lines")
+    write_table(reconcile.merge_sources(feed, lines), f"{out_path}/baskets")
+    merged = read_table_at(spark, f"{out_path}/baskets")
+    write_table(merged.where("items_differ"), f"{out_path}/disagreements")
+    return merged
+
+
 # The same results stated in DuckDB SQL (input tables registered as views), for the tests.
 MISSING_PROFILE_SQL = """
 WITH w AS (SELECT count(*) AS n_rows, greatest(coalesce(max(len(cells)), 0), 1) AS w FROM basket_rows),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import recommend as rec
+from cartlens.operators.baselines import compare_recommenders
 from cartlens.operators.mining import Miner, association_rules
 from cartlens.plans.common import (DEFAULT_RULES_WITH, MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, baskets, raw_rows,
                                    service_rules)
@@ -20,6 +21,8 @@ from cartlens.sources.results import read_table_at, write_table
 from cartlens.sources.tables import read_table
 from cartlens.sources.versions import current_version, save_version
 
+HOLDOUT_CUTOFF = "2026-11-01 00:00:00Z"  # evaluations learn from earlier baskets and test on later ones
+
 
 def match_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Every (basket, rule) sharing a lower-cased product, with coverage."""
@@ -103,16 +106,27 @@ def recommend_from_rule_releases(spark: SparkSession, data_dir: str, releases: t
     return read_table_at(spark, f"{out_path}/answers")
 
 
-def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cutoff: str = "2026-11-01 00:00:00Z") -> DataFrame:
-    """Mine on baskets before ``cutoff``; hide the last item of later baskets; count top-5 hits."""
+def _holdout(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Baskets before ``cutoff``, the rules mined from them, and the later baskets of two or more items."""
     b = baskets(spark, data_dir)
     cut = F.lit(cutoff).cast("timestamp")
     train = b.where(F.col("checkout_at") < cut)
-    test = b.where((F.col("checkout_at") >= cut) & (F.size("items") >= 2))
     miner = Miner(train)
     itemsets = miner._keep(miner.itemsets(MIN_SUPPORT, MAX_LEN))
     rules = miner._keep(association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()))
-    return rec.holdout_hit_rate(rules, test, 5)
+    return train, rules, b.where((F.col("checkout_at") >= cut) & (F.size("items") >= 2))
+
+
+def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
+    """Mine on baskets before ``cutoff``; hide the last item of later baskets; count top-5 hits."""
+    _, rules, later = _holdout(spark, data_dir, cutoff)
+    return rec.holdout_hit_rate(rules, later, 5)
+
+
+def recommender_comparison(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
+    """Do the rules suggest better than popular or similar products? Hit rates on the baskets since ``cutoff``."""
+    train, rules, later = _holdout(spark, data_dir, cutoff)
+    return compare_recommenders(train, rules, rec.hide_last_items(later).persist(), 5)
 
 
 # The same results stated in DuckDB SQL (input tables registered as views), for the tests.
