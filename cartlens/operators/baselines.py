@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.joins import sized_broadcast
+from cartlens.functions.ranking import with_global_rank
 from cartlens.operators.profile import item_counts
 from cartlens.operators.recommend import hit_rate, rule_suggestions
 from cartlens.operators.segments import co_occurrence
@@ -39,20 +40,26 @@ def similar_suggestions(train: DataFrame, tests: DataFrame, top_n: int = 5) -> D
     Equal baskets are answered once. Products never bought with any of the items are not suggested.
     """
     together = co_occurrence(_lowered(train)).persist()
-    alone = together.where("product_a = product_b").select("product_a", F.col("n_baskets").cast("double").alias("n")).persist()
-    sizes = sized_broadcast(alone)
-    near = (together.where("product_a <> product_b").join(sizes.withColumnRenamed("n", "n_a"), "product_a")
-            .join(sizes.select(F.col("product_a").alias("product_b"), F.col("n").alias("n_b")), "product_b")
-            .select(F.col("product_a").alias("item"), F.col("product_b").alias("product"),
-                    (F.col("n_baskets") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("similarity"))).persist()
-    queries = _lowered(tests)
-    scores = (queries.select("items").distinct().select("items", F.explode("items").alias("item")).join(sized_broadcast(near), "item")
-              .where(~F.array_contains("items", F.col("product")))
-              .groupBy("items", "product").agg(F.round(F.sum("similarity"), 9).alias("score")))
-    rank = F.row_number().over(Window.partitionBy("items").orderBy(F.col("score").desc(), "product"))
-    answers = (scores.withColumn("rank", rank).where(F.col("rank") <= top_n)
-               .groupBy("items").agg(F.array_sort(F.collect_list(F.struct("rank", "product")))["product"].alias("suggested")))
-    return queries.join(answers, "items").select("basket_id", "suggested")
+    alone = together.where("product_a = product_b").select(F.col("product_a").alias("name"), F.col("n_baskets").cast("double").alias("n"))
+    sold = with_global_rank(alone, [F.col("name").asc()], "place").select("name", "place", "n").persist()
+    n_sold = sold.count()
+    side = lambda end: sized_broadcast(sold.select(F.col("name").alias(f"product_{end}"), F.col("place").alias(end), F.col("n").alias(f"n_{end}")), n_sold)
+    # A product counts as infinitely unlike itself, which takes the basket's own items out of the sums.
+    similarity = F.when(F.col("a") == F.col("b"), F.lit(float("-inf"))).otherwise(F.col("n_baskets") / F.sqrt(F.col("n_a") * F.col("n_b")))
+    near = together.join(side("a"), "product_a").join(side("b"), "product_b").select("a", "b", similarity.alias("similarity")).persist()
+    # These rows hold three numbers, a tenth of the row size that the limit for broadcasts stands for.
+    near = sized_broadcast(near, near.count() // 10)
+
+    baskets = _lowered(tests)
+    queries = baskets.groupBy("items").agg(F.min("basket_id").alias("query")).persist()
+    asked = (queries.select("query", F.explode("items").alias("product_a")).join(side("a"), "product_a")
+             .select("query", "a").repartition("query"))
+    scores = (asked.join(near, "a").groupBy("query", "b").agg(F.round(F.sum("similarity"), 9).alias("score"))
+              .where(F.col("score") > float("-inf")))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.col("score").desc(), "b"))
+    best = scores.withColumn("rank", rank).where(F.col("rank") <= top_n).join(side("b"), "b")
+    answers = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "product_b")))["product_b"].alias("suggested"))
+    return baskets.join(queries.join(answers, "query"), "items").select("basket_id", "suggested")
 
 
 def compare_recommenders(train: DataFrame, rules: DataFrame, tests: DataFrame, top_n: int = 5) -> DataFrame:
