@@ -113,7 +113,10 @@ def _holdout(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame
     train = b.where(F.col("checkout_at") < cut)
     miner = Miner(train)
     itemsets = miner._keep(miner.itemsets(MIN_SUPPORT, MAX_LEN))
-    rules = miner._keep(association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()))
+    # Rules are saved and read again: planning their many later joins on top of the mining plan takes minutes.
+    saved = new_work_path(spark, "holdout_rules")
+    write_table(association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()), saved)
+    rules = read_table_at(spark, saved)
     return train, rules, b.where((F.col("checkout_at") >= cut) & (F.size("items") >= 2))
 
 
