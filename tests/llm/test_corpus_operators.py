@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import (components, decontamination, fingerprints, language, licenses, mixing, quality,
                           repeated_passages, repeats_index, similarity, token_counts, toxicity)
+from cartlens.session import checkpoint_root
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 FOLD = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -58,6 +59,18 @@ def test_similar_groups_equal_all_pairs(docs, by_id, edited_copies, monkeypatch,
     assert len(set(root.values())) < len(root)
 
 
+def _files_below(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+def test_similar_groups_leave_only_their_result_on_disk(edited_copies):
+    folder = checkpoint_root(edited_copies[0].sparkSession)
+    before = _files_below(folder)
+    similarity.similar_groups(edited_copies[0], 3, 0.9)
+    left = {os.path.relpath(f, folder).split(os.sep)[1] for f in _files_below(folder) - before}
+    assert "similar-groups" in left and left <= {"similar-groups", "component-edges"}
+
+
 def test_similar_pair_that_both_nearly_match_a_third(spark):
     # Of 1,000 words each, the last two texts share 960, and all three share 940.
     name = lambda kind, n: [f"{kind}{i}" for i in range(n)]
