@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import (components, decontamination, fingerprints, language, licenses, mixing, quality,
                           repeated_passages, repeats_index, similarity, token_counts, toxicity)
+from cartlens.llm.tables import saved
 from cartlens.session import checkpoint_root
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -71,6 +72,17 @@ def test_similar_groups_leave_only_their_result_on_disk(edited_copies):
     assert "similar-groups" in left and left <= {"similar-groups", "component-edges"}
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = lambda: _files_below_any(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    before = blocks()
+    rows = saved(spark.range(1000).selectExpr("id % 7 as k", "id").groupBy("k").agg(F.sum("id").alias("total")), "sums")
+    assert blocks() <= before and rows.count() == 7
+
+
+def _files_below_any(folders):
+    return {f for folder in folders for d, _, names in os.walk(folder) for f in names if f.startswith("shuffle_")}
+
+
 def test_similar_pair_that_both_nearly_match_a_third(spark):
     # Of 1,000 words each, the last two texts share 960, and all three share 940.
     name = lambda kind, n: [f"{kind}{i}" for i in range(n)]
