@@ -9,7 +9,7 @@ from cartlens.operators.quality import utc_month
 from cartlens.plans.common import BASKETS_CTE, baskets, raw_rows
 from cartlens.session import new_work_path
 from cartlens.sources import csv_lines
-from cartlens.sources.feed import BASKET_COLUMNS
+from cartlens.sources.feed import clean_feed
 from cartlens.sources.results import read_table_at, write_table
 from cartlens.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def basket_feed_ingest(spark: SparkSession, data_dir: str, out_path: str | None
     by default). Returns the table as written.
     """
     out_path = out_path or new_work_path(spark, "baskets")
-    write_table(baskets(spark, data_dir).select(*BASKET_COLUMNS), out_path)
+    write_table(clean_feed(raw_rows(spark, data_dir)), out_path)
     return read_table_at(spark, out_path)
 
 
