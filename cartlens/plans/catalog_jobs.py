@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartlens.operators import catalog
 from cartlens.operators.profile import item_counts
 from cartlens.operators.rules import rule_products
-from cartlens.plans.common import BASKETS_CTE, DEFAULT_RULES_WITH, baskets, default_rules
+from cartlens.plans.common import BASKETS_CTE, DEFAULT_RULES_WITH, baskets, default_rules, raw_rows
+from cartlens.sources.feed import clean_feed
 from cartlens.sources.tables import read_table
 
 
@@ -39,7 +40,8 @@ def tag_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shelf-plan aisle: size, share of placed products, five best sellers."""
     placed = catalog.placed_products(read_table(spark, data_dir, "shelf_plan"))
-    freq = item_counts(baskets(spark, data_dir))
+    # The baskets are read once; only the products' counts are needed again.
+    freq = item_counts(clean_feed(raw_rows(spark, data_dir))).persist()
     return catalog.segment_summary(placed, freq, 5, "aisle").select(
         F.col("aisle").cast("int"), "size", "share", "top_products")
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from cartlens.plans import catalog_jobs
 from cartlens.plans.common import raw_rows
 from cartlens.sources.feed import clean_feed
 from cartlens.sources.tables import SCHEMAS
@@ -26,3 +27,8 @@ def test_cleaning_takes_one_exchange(spark, feed_dir):
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(basket_id") == plan.count("Exchange") == 1
     assert sorted(r.basket_id for r in cleaned.collect()) == list(range(9))
+
+
+def test_aisle_summary_does_not_cache_the_baskets(spark, feed_dir):
+    assert catalog_jobs.largest_segment(spark, feed_dir).collect()[0].top_products == ["milk", "soap"]
+    assert not clean_feed(raw_rows(spark, feed_dir)).storageLevel.useMemory
