@@ -63,7 +63,9 @@ def basket_sources_reconcile(spark: SparkSession, data_dir: str, out_path: str |
     """
     out_path = out_path or new_work_path(spark, "reconcile")
     lines = read_table(spark, data_dir, "store_export_lines")
-    feed = baskets(spark, data_dir).withColumn("day", utc_month("checkout_at", "yyyy-MM-dd"))
+    # The products of a basket do not matter here, so only what is compared is cached.
+    feed = (clean_feed(raw_rows(spark, data_dir))
+            .select("basket_id", "store_code", utc_month("checkout_at", "yyyy-MM-dd").alias("day")).persist())
     write_table(reconcile.unreadable_lines(lines), f"{out_path}/unreadable_lines")
     write_table(reconcile.missing_baskets(feed, reconcile.exported_baskets(lines)), f"{out_path}/compared")
     compared = read_table_at(spark, f"{out_path}/compared")

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from cartlens.plans import catalog_jobs
+from cartlens.plans import catalog_jobs, ingest
 from cartlens.plans.common import raw_rows
 from cartlens.sources.feed import clean_feed
 from cartlens.sources.tables import SCHEMAS
@@ -32,3 +32,9 @@ def test_cleaning_takes_one_exchange(spark, feed_dir):
 def test_aisle_summary_does_not_cache_the_baskets(spark, feed_dir):
     assert catalog_jobs.largest_segment(spark, feed_dir).collect()[0].top_products == ["milk", "soap"]
     assert not clean_feed(raw_rows(spark, feed_dir)).storageLevel.useMemory
+
+
+def test_reconciliation_does_not_cache_the_products(spark, feed_dir):
+    got = {(r.store_code, r.day): tuple(r)[2:] for r in ingest.basket_sources_reconcile(spark, feed_dir).collect()}
+    assert got == {("S0", "2026-03-01"): (5, 1, 0, 4), ("S1", "2026-03-01"): (4, 1, 1, 4)}
+    assert not clean_feed(raw_rows(spark, feed_dir)).storageLevel.useMemory
