@@ -35,20 +35,21 @@ def _rule_side(rules: DataFrame) -> DataFrame:
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None,
-                key: str = "basket_id", basket_set: str | None = None, with_plan: bool = False):
+                key: str = "basket_id", basket_set: str | None = None, with_plan: bool = False, keep: tuple[str, ...] = ()):
     """Every (basket, rule) whose lower-cased antecedent shares a product with the basket.
 
     ``baskets`` has ``key`` and ``items`` (or an already lower-cased ``basket_set``
     column). Output: key, antecedents, consequents, coverage, confidence, lift,
-    plus ``b_set``, ``a_set``, ``c_set`` and ``place`` for ranking. With ``with_plan`` it
+    plus ``b_set``, ``a_set``, ``c_set`` and ``place`` for ranking, and the columns
+    ``keep`` of ``baskets``. With ``with_plan`` it
     returns ``(matches, broadcast)``, telling whether the rule side was
     broadcast (so the basket side kept its partitioning).
     """
     if n_rules is None:
         n_rules = rules.count()
     b_set = F.col(basket_set) if basket_set else lower_set(F.col("items"))
-    b = baskets.select(key, b_set.alias("b_set"))
-    b_exp = b.select(key, "b_set", F.explode("b_set").alias("item"))
+    b = baskets.select(key, b_set.alias("b_set"), *keep)
+    b_exp = b.select(key, "b_set", *keep, F.explode("b_set").alias("item"))
     r = _rule_side(rules)
     r_exp = r.select("*", F.explode("a_set").alias("item")).persist()
     # The exploded rule side (one row per antecedent product) is counted before
@@ -60,7 +61,7 @@ def match_rules(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None
     matches = (joined.where(F.col("item") == F.array_min(shared))
                .select(key, "antecedents", "consequents",
                        (F.size(shared) / F.size("a_set")).alias("coverage"),
-                       "confidence", "lift", "b_set", "a_set", "c_set", "place"))
+                       "confidence", "lift", "b_set", "a_set", "c_set", "place", *keep))
     return (matches, broadcast) if with_plan else matches
 
 
@@ -126,9 +127,7 @@ def answer_requests(valid: DataFrame, rules: DataFrame, n_rules: int | None = No
         n_rules = rules.count()
     accepted = valid.where(F.col("rejected_reason").isNull())
     matches, broadcast = match_rules(accepted, rules, n_rules, key="request_id", basket_set="basket",
-                                     with_plan=True)
-    limits = accepted.select("request_id", "limit")
-    matches = matches.join(limits, "request_id")
+                                     with_plan=True, keep=("limit",))
     return rank_offers(matches, key="request_id", top_n=F.col("limit"), repartition=not broadcast)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from cartlens.operators.recommend import answer_requests, validate_requests
 from cartlens.plans import catalog_jobs, ingest
 from cartlens.plans.common import raw_rows
 from cartlens.sources.feed import clean_feed
@@ -38,3 +39,13 @@ def test_reconciliation_does_not_cache_the_products(spark, feed_dir):
     got = {(r.store_code, r.day): tuple(r)[2:] for r in ingest.basket_sources_reconcile(spark, feed_dir).collect()}
     assert got == {("S0", "2026-03-01"): (5, 1, 0, 4), ("S1", "2026-03-01"): (4, 1, 1, 4)}
     assert not clean_feed(raw_rows(spark, feed_dir)).storageLevel.useMemory
+
+
+def test_answers_read_the_requests_once(spark, tmp_path):
+    requests = [(1, dt.datetime(2026, 3, 1), ["Tea"], 1), (2, dt.datetime(2026, 3, 1), ["tea"], None)]
+    spark.createDataFrame(requests, SCHEMAS["recommend_requests"]).write.parquet(f"{tmp_path}/requests")
+    rules = spark.createDataFrame([(["tea"], ["milk"], 0.5, 2.0), (["tea"], ["soap"], 0.4, 1.9)],
+                                  "antecedents array<string>, consequents array<string>, confidence double, lift double")
+    answers = answer_requests(validate_requests(spark.read.parquet(f"{tmp_path}/requests")), rules)
+    assert answers._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert sorted((r.request_id, r.rank, r["product"]) for r in answers.collect()) == [(1, 1, "milk"), (2, 1, "milk"), (2, 2, "soap")]
