@@ -83,15 +83,18 @@ class ToxicityModel:
 
 def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0.02, seed: int = 3) -> ToxicityModel:
     """Fit embeddings and softmax by Adam on whole rounds over all texts."""
-    parts, size = [], 0
+    parts, size, bounds = [], 0, [(0, 0)]  # where each block's n-grams and passages begin
     for first, block in blocks(texts):
         grams, starts, sizes, owner = passages(block)
         parts.append((grams, starts + size, sizes, owner + first))
         size += len(grams)
+        bounds.append((size, bounds[-1][1] + len(starts)))
     y = np.array(labels)
     if not parts or len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 20.0 if labels and labels[0] else -20.0)
     grams, starts, sizes, owner = (np.concatenate(p) for p in zip(*parts))
+    del parts
+    spans = [(slice(g, h), slice(p, q), g) for (g, p), (h, q) in zip(bounds, bounds[1:])]
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.001, (1 << BUCKET_BITS, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
@@ -99,7 +102,8 @@ def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0
     for step in range(1, rounds + 1):
         embedding, softmax, bias = params
         toxic = (embedding @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
-        near = _means(toxic[grams], starts, sizes)
+        # Block by block: the sums behind the means take several times the room of the n-grams.
+        near = np.concatenate([_means(toxic[grams[g]], starts[p] - begin, sizes[p]) for g, p, begin in spans])
         # The highest passage of every text.
         top = np.maximum.reduceat(near, with_text)
         best = np.flatnonzero(near == np.repeat(top, np.diff(np.append(with_text, len(near)))))
@@ -122,7 +126,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0
     embedding, softmax, bias = params
     weights = (embedding @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
     # N-grams that no training text has count nearly like the average one; a misspelt insult has some of them.
-    seen = np.bincount(grams, minlength=len(weights))
+    seen = sum(np.bincount(grams[g], minlength=len(weights)) for g, *_ in spans)
     weights[seen == 0] = UNSEEN * (weights * seen).sum() / seen.sum()
     return ToxicityModel(weights, float(bias[1] - bias[0]))
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -295,3 +296,14 @@ def test_texts_that_share_an_id_stay_whole(spark):
     got = sorted(((r.doc_id or 0, bytes(r.kept).decode()) for r in repeated_passages.remove_repeats(docs).collect()))
     assert got == [(0, part), (1, part + " one"), (2, "other " + part), (2, part + " two"), (3, "three"), (3, "three")]
     assert {r.n_bytes for r in repeated_passages.without_repeats(docs).collect()} == {"old"}
+
+
+def test_toxicity_training_holds_few_copies_of_its_ngrams():
+    rnd = random.Random(1)
+    names = ["".join(rnd.choices("abcdefgh", k=rnd.randint(2, 9))) for _ in range(3000)]
+    texts = [" ".join(rnd.choices(names, k=400)) for _ in range(4000)]  # made-up words
+    tracemalloc.start()
+    toxicity.train(texts, [i % 2 for i in range(4000)], rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
