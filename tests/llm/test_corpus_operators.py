@@ -7,6 +7,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -307,3 +308,34 @@ def test_toxicity_training_holds_few_copies_of_its_ngrams():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 300e6
+
+
+def test_repeats_index_holds_few_surroundings_at_a_time():
+    class Task:
+        """Runs the function of a mapInArrow step in this process."""
+        repartition = sortWithinPartitions = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    # Made up for the test: seeds that each stand in eight passages, with one letter changed.
+    draw, rows = random.Random(2), []
+    for seed in range(1500):
+        passage = draw.randbytes(176).hex().encode()[:176]
+        rows += [(seed, 1500 * copy + seed, 76, passage[:copy] + b"-" + passage[copy + 1:]) for copy in range(8)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["seed", "doc_id", "place", "bytes"])
+    run = repeated_passages._index_copies(Task(), 100)
+    tracemalloc.start()
+    copies = sum(len(spans) for spans in run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert copies == 1500 * 7
+    assert peak < 60e6
+
+
+def test_tasks_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n_bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 10_000).alias("text"))
+    found = [r.n_bytes for r in saved(docs.mapInArrow(sizes, "n_bytes long"), "batch-sizes").collect()]
+    assert sum(found) >= 400 * 50_000 and max(found) < 5 << 20
