@@ -44,3 +44,17 @@ def test_plain_recommenders_equal_brute_force(spark):
         hits = sum(row[-1].lower() in answer for row, answer in zip(later, answers))
         assert tuple(rows[method])[1:] == (42, sum(map(bool, answers)), hits, hits / 42, len({p for a in answers for p in a}))
     assert tuple(rows["rules"])[1:] == (42, 0, 0, 0.0, 0)
+
+
+def test_similar_products_are_scored_block_by_block(spark, monkeypatch):
+    draw = random.Random(6)
+    names = [f"p{i:03}" for i in range(150)]
+    table = lambda n: spark.createDataFrame([(i, draw.sample(names, 4)) for i in range(n)], "basket_id long, items array<string>")
+    train, tests = table(300).cache(), table(60).cache()
+    answers = lambda: {r.basket_id: r.suggested for r in baselines.similar_suggestions(train, tests, 3).collect()}
+    whole, blocks, score = answers(), [], baselines._best_of_block
+    monkeypatch.setattr(baselines, "_best_of_block", lambda n, width, top_n: blocks.append(width) or score(n, width, top_n))
+    monkeypatch.setattr(baselines, "MATRIX_CELLS", 150 * 64)
+    monkeypatch.setattr(baselines, "QUERIES", 25)
+    assert answers() == whole and len(whole) == 60
+    assert blocks == [64]
