@@ -83,9 +83,8 @@ def rank_offers(matches: DataFrame, key: str = "basket_id", top_n=5,
         offers = offers.repartition(key)
     best = (offers.groupBy(key, "product", *(["_limit"] if limit else []))
             .agg(F.min_by("_facts", "_offer").alias("_facts"), F.min("_offer").alias("_offer")))
-    order = [F.shiftright("_offer", _PLACE_BITS).asc(), F.col("_facts.lift").desc(), F.col("_facts.confidence").desc(),
-             F.col("_facts.a_set").asc(), F.col("_facts.c_set").asc(), F.col("product").asc()]
-    ranked = (best.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int"))
+    # Offers order the products by themselves, so callers that need only the products never carry the facts along.
+    ranked = (best.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("_offer", "product")).cast("int"))
               .where(F.col("rank") <= (F.col("_limit") if limit else F.lit(top_n))))
     return ranked.select(key, "rank", "product", "_facts.coverage",
                          round_half_even(F.col("_facts.confidence"), 3).alias("confidence"),

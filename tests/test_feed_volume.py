@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from cartlens.operators.recommend import answer_requests, validate_requests
+from cartlens.operators.recommend import answer_requests, recommend, validate_requests
 from cartlens.plans import catalog_jobs, ingest
 from cartlens.plans.common import raw_rows
 from cartlens.sources.feed import clean_feed
@@ -49,3 +49,11 @@ def test_answers_read_the_requests_once(spark, tmp_path):
     answers = answer_requests(validate_requests(spark.read.parquet(f"{tmp_path}/requests")), rules)
     assert answers._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     assert sorted((r.request_id, r.rank, r["product"]) for r in answers.collect()) == [(1, 1, "milk"), (2, 1, "milk"), (2, 2, "soap")]
+
+
+def test_offers_are_ranked_without_their_facts(spark):
+    baskets = spark.createDataFrame([(1, ["tea"])], "basket_id long, items array<string>")
+    rules = spark.createDataFrame([(["tea"], ["milk"], 0.5, 2.0)], "antecedents array<string>, consequents array<string>, confidence double, lift double")
+    products = recommend(baskets, rules).select("basket_id", "product")
+    assert "min_by(" not in products._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in products.collect()] == [(1, "milk")]
