@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.cleaning import with_clean_items
+from cartlens.functions.cleaning import has_items, with_clean_items
 from cartlens.operators import recommend as rec
 from cartlens.operators.mining import RULE_COLUMNS, Miner, association_rules
 from cartlens.plans.common import MAX_LEN, MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, mined
@@ -51,10 +51,14 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
 
 
 def clean_basket_stream(rows: DataFrame) -> DataFrame:
-    """Cleaned, de-duplicated baskets from a stream of feed messages."""
-    cleaned = (with_clean_items(rows.select("basket_id", "store_code", "checkout_at", "cells")).drop("cells")
-               .where(F.size("items") > 0))
-    return cleaned.dropDuplicates(["basket_id"]).withColumn("n_items", F.size("items"))
+    """Cleaned, de-duplicated baskets from a stream of feed messages.
+
+    Messages without a product go first, by a test that cleans nothing. The others are cleaned after
+    the exchange that finds repeats: once per basket, and by as many tasks as it has partitions.
+    """
+    once = (rows.select("basket_id", "store_code", "checkout_at", "cells").where(has_items())
+            .dropDuplicates(["basket_id"]))
+    return with_clean_items(once).drop("cells").withColumn("n_items", F.size("items"))
 
 
 def _run(query, stop_after_batches: int | None = None) -> None:

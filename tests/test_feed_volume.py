@@ -4,11 +4,13 @@ import datetime as dt
 
 import pytest
 
+from cartlens.functions.cleaning import has_items, with_clean_items
 from cartlens.operators.recommend import answer_requests, recommend, validate_requests
 from cartlens.plans import catalog_jobs, ingest
 from cartlens.plans.common import raw_rows
 from cartlens.sources.feed import clean_feed
 from cartlens.sources.tables import SCHEMAS
+from cartlens.streaming.jobs import clean_basket_stream
 
 
 @pytest.fixture
@@ -30,6 +32,24 @@ def test_cleaning_takes_one_exchange(spark, feed_dir):
     assert sorted(r.basket_id for r in cleaned.collect()) == list(range(9))
 
 
+def test_streams_clean_after_the_exchange(spark, feed_dir):
+    cleaned = clean_basket_stream(raw_rows(spark, feed_dir))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "array_position(" in plan[:plan.index("Exchange")] and "array_position(" not in plan[plan.index("Exchange"):]
+    assert "array_position(transform(" not in plan  # names are lower-cased once per basket, not once per item
+    assert sorted((r[0], r[1]) for r in cleaned.select("basket_id", "items").collect()) == \
+        [(i, ["Tea", "milk"] if i % 3 else ["Tea"]) for i in range(9)]
+
+
+def test_messages_without_a_product_are_found_before_cleaning(spark):
+    # Made-up cells: placeholders, white space and nulls in several mixtures.
+    cells = [None, [], [None], [" nan ", "-"], [None, "\u00a0"], ["NULL", None, " Tea"], ["tea", "Tea", "milk"], ["n/a", "soap"]]
+    rows = spark.createDataFrame(list(enumerate(cells)), "id int, cells array<string>")
+    got = with_clean_items(rows.withColumn("any", has_items())).orderBy("id").collect()
+    assert [r["items"] for r in got] == [[], [], [], [], [], ["Tea"], ["tea", "milk"], ["soap"]]
+    assert [r["any"] for r in got] == [bool(r["items"]) for r in got]
+
+
 def test_aisle_summary_does_not_cache_the_baskets(spark, feed_dir):
     assert catalog_jobs.largest_segment(spark, feed_dir).collect()[0].top_products == ["milk", "soap"]
     assert not clean_feed(raw_rows(spark, feed_dir)).storageLevel.useMemory
