@@ -232,8 +232,8 @@ def hourly_baskets_stream(spark: SparkSession, source: str, out: str, checkpoint
     """
     _use_rocksdb(spark)
     rows = read_stream(spark, source, "basket_rows", max_files)
-    cleaned = (with_clean_items(rows.select("basket_id", "store_code", "checkout_at", "cells")).drop("cells")
-               .where(F.size("items") > 0)
+    # A basket counts when cleaning would leave it a product; which ones does not matter here.
+    cleaned = (rows.where(has_items()).select("basket_id", "store_code", "checkout_at")
                .withWatermark("checkout_at", lateness)
                .dropDuplicatesWithinWatermark(["basket_id"]))
     counts = (cleaned.groupBy("store_code", F.window("checkout_at", "1 hour").alias("w"))
