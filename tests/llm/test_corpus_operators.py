@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.llm import (components, decontamination, fingerprints, language, licenses, mixing, quality,
-                          repeated_passages, repeats_index, similarity, token_counts, toxicity)
+                          repeated_passages, repeats_index, similarity, text_arrays, token_counts, toxicity)
 from cartlens.llm.tables import saved
 from cartlens.session import checkpoint_root
 
@@ -310,6 +310,17 @@ def test_toxicity_training_holds_few_copies_of_its_ngrams():
     assert peak < 300e6
 
 
+def test_seeds_are_found_in_small_blocks():
+    rnd = random.Random(3)
+    texts = [" ".join(str(rnd.randrange(5000)) for _ in range(400)) for _ in range(600)]  # made-up numbers
+    tracemalloc.start()
+    found = sum(len(repeated_passages.seeds(block)[0]) for _, block in text_arrays.blocks(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 20_000
+    assert peak < 12e6
+
+
 def test_repeats_index_holds_few_surroundings_at_a_time():
     class Task:
         """Runs the function of a mapInArrow step in this process."""
