@@ -1,6 +1,9 @@
 """Principal directions and silhouettes against NumPy, over several blocks and passes."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from cartlens.operators import principal
@@ -52,3 +55,16 @@ def test_silhouette_equals_brute_force(spark, monkeypatch, block_size):
             expected[f"p{i:03}", labelling] = (found[i], 0.0 if (found == found[i]).sum() == 1 else (b - a) / max(a, b))
     assert got.keys() == expected.keys()
     assert all(got[key][0] == c and got[key][1] == pytest.approx(s, abs=1e-6) for key, (c, s) in expected.items())
+
+
+def test_products_of_full_rows_take_little_memory():
+    draw = np.random.default_rng(3)
+    points = draw.random((2, 200, 3000))
+    sides = [pd.DataFrame({"places": [np.arange(3000, dtype=np.int32).tobytes()] * 200, "values": [row.tobytes() for row in side]})
+             for side in points]
+    tracemalloc.start()
+    got = seg._products(*sides)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(got, points[0] @ points[1].T)
+    assert peak < points[0].nbytes * 2  # less than the rows themselves
