@@ -147,3 +147,13 @@ def test_clean_feed_lays_baskets_out_once(spark, tmp_path):
     baskets = clean_feed(spark.read.parquet(str(tmp_path / "rows")))
     count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert count(baskets.groupBy("basket_id").agg(F.max("n_items"))) == count(baskets)
+
+
+def test_pairs_are_counted_in_one_pass(spark):
+    from cartlens.operators.segments import co_occurrence
+
+    baskets = spark.createDataFrame([(1, ["b", "a"]), (2, ["a", "b", "c"]), (3, ["a"])], "basket_id long, items array<string>")
+    pairs = co_occurrence(baskets)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in pairs.collect()} == {("a", "a", 3), ("b", "b", 2), ("c", "c", 1), ("a", "b", 2), ("b", "a", 2),
+                                                   ("a", "c", 1), ("c", "a", 1), ("b", "c", 1), ("c", "b", 1)}
