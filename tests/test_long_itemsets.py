@@ -57,3 +57,20 @@ def test_groups_have_their_own_long_sets(spark):
 
 def test_no_baskets_no_sets(spark):
     assert frequent_itemsets(_table(spark, []), 0.1, None).count() == 0
+
+
+def test_only_sets_with_frequent_parts_are_counted(spark, monkeypatch):
+    counted = set()
+    frequent = Miner._frequent
+
+    def watched(self, counts, min_support):
+        if "itemset" in counts.columns:
+            counted.update(tuple(r.itemset) for r in counts.collect())
+        return frequent(self, counts, min_support)
+
+    monkeypatch.setattr(Miner, "_frequent", watched)
+    # "b" and "c" meet only once, "a" meets both often; "d", "e" and "f" are often together.
+    sold = [["a", "b", "c"], ["a", "b"], ["a", "c"], ["d", "e", "f"], ["d", "e", "f"]]
+    baskets = spark.createDataFrame(list(enumerate(sold)), "basket_id long, items array<string>")
+    found = {tuple(r.itemsets) for r in Miner(baskets).itemsets(0.4, 3).collect()}
+    assert {s for s in found if len(s) == 3} == {s for s in counted if len(s) == 3} == {("d", "e", "f")}
