@@ -160,17 +160,21 @@ def rule_lift_by_group(baskets: DataFrame, rules: DataFrame, group: list[str]) -
     """Lift of every rule within each group of baskets that holds both of its sides somewhere.
 
     The distinct sides of all rules, and each rule's two sides together, are counted in one
-    pass: baskets meet a side through its products and hold it when all of them are there.
+    pass: a basket meets a side through one product, the one that the fewest sides share, and
+    holds it when the others are there too. So baskets are never put together again.
     """
     both = F.array_sort(F.array_union("antecedents", "consequents"))
     rules = rules.select("antecedents", "consequents", F.array_sort("antecedents").alias("_a"),
                          F.array_sort("consequents").alias("_c"), both.alias("_b")).persist()
     sides = rules.select(F.explode(F.array("_a", "_c", "_b")).alias("side")).distinct()
-    parts = sides.select("side", F.size("side").alias("_size"), F.explode("side").alias("item"))
-    items = baskets.select("basket_id", *group, F.explode(F.array_distinct("items")).alias("item"))
-    held = (items.join(sized_broadcast(parts, 5 * rules.count()), "item")
-            .groupBy("basket_id", *group, "side", "_size").agg(F.count(F.lit(1)).alias("_n")).where("_n = _size")
-            .groupBy(*group, "side").agg(F.count(F.lit(1)).alias("_held")))
+    parts = sides.select("side", F.explode("side").alias("item"))
+    shared = parts.groupBy("item").agg(F.count(F.lit(1)).alias("_sides"))
+    keys = parts.join(shared, "item").groupBy("side").agg(F.min(F.struct("_sides", "item"))["item"].alias("item"))
+    items = baskets.select(*group, "items", F.explode(F.array_distinct("items")).alias("item"))
+    # Counts per group and side are small, and three joins read them.
+    held = (items.join(sized_broadcast(keys, 3 * rules.count()), "item")
+            .where((F.size("side") == 1) | F.forall("side", lambda x: F.array_contains("items", x)))
+            .groupBy(*group, "side").agg(F.count(F.lit(1)).alias("_held"))).persist()
     sizes = baskets.groupBy(*group).agg(F.count(F.lit(1)).alias("n_baskets"))
     counts = lambda side, name: held.select(*group, F.col("side").alias(side), F.col("_held").alias(name))
     return (rules.join(counts("_a", "_na"), "_a").join(counts("_c", "_nc"), [*group, "_c"])

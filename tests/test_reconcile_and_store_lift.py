@@ -26,3 +26,11 @@ def test_lift_per_store(spark):
            for r in rule_lift_by_group(baskets, rules, ["store"]).collect()}
     assert got == {("s", 2): (4, 1, round(4 / 6, 6)), ("s", 1): (4, 2, round(8 / 6, 6)), ("t", 2): (2, 0, 0.0),
                    ("t", 1): (2, 1, 2.0), ("u", 1): (1, 1, 1.0)}
+
+
+def test_store_lift_does_not_put_baskets_together_again(spark):
+    baskets = spark.createDataFrame([(1, "s", ["a", "b"]), (2, "s", ["a"])], "basket_id long, store string, items array<string>")
+    rules = spark.createDataFrame([(["a"], ["b"])], "antecedents array<string>, consequents array<string>")
+    lifts = rule_lift_by_group(baskets, rules, ["store"])
+    assert "keys=[basket_id" not in lifts._jdf.queryExecution().executedPlan().toString()
+    assert [(r.n_baskets, r.n_both, r.lift) for r in lifts.collect()] == [(2, 1, 1.0)]
