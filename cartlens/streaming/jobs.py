@@ -158,16 +158,16 @@ def refresh_rules_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        new = (batch.select(F.array_sort(F.array_distinct("items")).alias("items"))
+        new = (batch.select(F.sort_array(F.array_distinct("items")).alias("items"))
                .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
         # A batch that is repeated after a crash may have left its own version behind.
         previous = latest_version(s, state_dir, before=batch_id)
         if previous is not None:
             new = new.unionByName(previous.select("items", "weight"))
-        merged = new.groupBy("items").agg(F.sum("weight").alias("weight"))
+        # Cached, the sets stay laid out by their items, and mining need not exchange them again.
+        merged = new.groupBy("items").agg(F.sum("weight").alias("weight")).persist()
         merged.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
-        weighted = s.read.parquet(f"{state_dir}/batch={batch_id}")
-        miner = Miner(weighted, weight_col="weight")
+        miner = Miner(merged, weight_col="weight")
         itemsets = miner._keep(miner.itemsets(min_support, max_len))
         rules = association_rules(itemsets, min_confidence, min_lift, itemsets.count()).select(*RULE_COLUMNS)
         rules.write.mode("overwrite").parquet(f"{rules_dir}/batch={batch_id}")
@@ -179,6 +179,7 @@ def refresh_rules_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def rules_stream_refresh(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+        merged.unpersist()
     """Rule table kept current from the feed stream; returns the final published table."""
     work = work or new_work_path(spark, "rules_stream")
     refresh_rules_stream(spark, table_path(data_dir, "basket_rows"), work, f"{work}/checkpoint")

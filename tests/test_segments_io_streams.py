@@ -196,3 +196,13 @@ def test_streaming_jobs_end_equal_to_batch_jobs(spark, small_dir):
     assert _same(stream.recommend_requests_stream(spark, small_dir),
                  recommend_jobs.recommend_for_requests(spark, small_dir),
                  ["request_id", "rank", "product", "coverage", "confidence", "lift", "rule"])
+
+
+def test_refreshed_rules_are_mined_from_cached_sets(spark, small_dir, tmp_path, monkeypatch):
+    from cartlens.streaming import jobs
+
+    cached = []
+    miner = jobs.Miner
+    monkeypatch.setattr(jobs, "Miner", lambda sets, **kwargs: cached.append(sets.storageLevel.useMemory) or miner(sets, **kwargs))
+    jobs.rules_stream_refresh(spark, small_dir, str(tmp_path / "work"))
+    assert cached == [True]
