@@ -121,14 +121,21 @@ def latest_version(spark: SparkSession, out: str, before: int | None = None) ->
     return spark.read.parquet(f"{out}/batch={max(ids)}")
 
 
+def product_counts(baskets: DataFrame) -> DataFrame:
+    """Baskets per product, from baskets as ``clean_basket_stream`` gives them.
+
+    None of them is empty. Plain ``explode`` would test that again, by cleaning every basket once more.
+    """
+    return (baskets.select(F.explode_outer("items").alias("product"))
+            .groupBy("product").agg(F.count(F.lit(1)).alias("frequency")))
+
+
 def count_items_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        max_files: int | None = None, stop_after_batches: int | None = None) -> None:
     """Running product frequencies; each batch publishes the complete counts."""
     _use_rocksdb(spark)
     baskets = clean_basket_stream(read_stream(spark, source, "basket_rows", max_files))
-    counts = (baskets.select(F.explode("items").alias("product"))
-              .groupBy("product").agg(F.count(F.lit(1)).alias("frequency")))
-    query = (counts.writeStream.outputMode("complete")
+    query = (product_counts(baskets).writeStream.outputMode("complete")
              .foreachBatch(_versioned_writer(out, lambda df, _: df))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query, stop_after_batches)
@@ -172,6 +179,7 @@ def refresh_rules_stream(spark: SparkSession, source: str, out: str, checkpoint:
         rules = association_rules(itemsets, min_confidence, min_lift, itemsets.count()).select(*RULE_COLUMNS)
         rules.write.mode("overwrite").parquet(f"{rules_dir}/batch={batch_id}")
         miner.release()
+        merged.unpersist()
 
     query = (baskets.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -179,7 +187,6 @@ def refresh_rules_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def rules_stream_refresh(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-        merged.unpersist()
     """Rule table kept current from the feed stream; returns the final published table."""
     work = work or new_work_path(spark, "rules_stream")
     refresh_rules_stream(spark, table_path(data_dir, "basket_rows"), work, f"{work}/checkpoint")

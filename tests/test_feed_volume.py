@@ -10,7 +10,7 @@ from cartlens.plans import catalog_jobs, ingest
 from cartlens.plans.common import raw_rows
 from cartlens.sources.feed import clean_feed
 from cartlens.sources.tables import SCHEMAS
-from cartlens.streaming.jobs import clean_basket_stream
+from cartlens.streaming.jobs import clean_basket_stream, product_counts
 
 
 @pytest.fixture
@@ -77,3 +77,10 @@ def test_offers_are_ranked_without_their_facts(spark):
     products = recommend(baskets, rules).select("basket_id", "product")
     assert "min_by(" not in products._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in products.collect()] == [(1, "milk")]
+
+
+def test_counting_streamed_products_cleans_no_basket_twice(spark, feed_dir):
+    cleaned = clean_basket_stream(raw_rows(spark, feed_dir))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (cleaned, product_counts(cleaned))]
+    assert plans[0].count("array_position(") == plans[1].count("array_position(")
+    assert {tuple(r) for r in product_counts(cleaned).collect()} == {("Tea", 9), ("milk", 6)}
