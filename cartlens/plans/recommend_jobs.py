@@ -61,21 +61,20 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, out_path: str | N
 RULE_RELEASES = ("2026-04-01 00:00:00Z", "2026-07-01 00:00:00Z", "2026-10-01 00:00:00Z")
 
 
-def released_rules(spark: SparkSession, data_dir: str, instant: str, rules_path: str) -> DataFrame:
+def released_rules(received: DataFrame, instant: str, rules_path: str) -> DataFrame:
     """The rule release of ``instant``: mined from the baskets received before it, and saved on first use.
 
-    A saved release is read as it is. One whose writing was broken off is mined again.
+    ``received`` holds the cleaned baskets with their ``received_at``. A saved release is read as it is.
+    One whose writing was broken off is mined again.
     """
     path = f"{rules_path}/release={instant[:10]}"
-    saved = current_version(spark, path)
+    saved = current_version(received.sparkSession, path)
     if saved is None:
-        known = clean_feed(raw_rows(spark, data_dir).where(F.col("received_at") < F.lit(instant).cast("timestamp")))
-        miner = Miner(known.persist())
+        miner = Miner(received.where(F.col("received_at") < F.lit(instant).cast("timestamp")))
         itemsets = miner._keep(miner.itemsets(MIN_SUPPORT, MAX_LEN))
         saved = save_version(association_rules(itemsets, MIN_CONFIDENCE, MIN_LIFT, itemsets.count()), path)
         miner.release()
-        known.unpersist()
-    return read_table_at(spark, saved)
+    return read_table_at(received.sparkSession, saved)
 
 
 def recommend_from_rule_releases(spark: SparkSession, data_dir: str, releases: tuple[str, ...] = RULE_RELEASES,
@@ -91,18 +90,22 @@ def recommend_from_rule_releases(spark: SparkSession, data_dir: str, releases: t
     valid = rec.validate_requests(read_table(spark, data_dir, "recommend_requests")).persist()
     write_table(valid.where(F.col("rejected_reason").isNotNull())
                 .select("request_id", "requested_at", "rejected_reason"), f"{out_path}/rejected")
+    # Cached on first use: every release that is not saved yet is mined from the same cleaned baskets.
+    last = F.lit(releases[-1]).cast("timestamp")
+    received = clean_feed(raw_rows(spark, data_dir).where(F.col("received_at") < last), extra=("received_at",)).persist()
     answers = []
     for instant, following in zip(releases, [*releases[1:], None]):
         start = F.lit(instant).cast("timestamp")
         due = valid.where(F.col("requested_at") >= start)
         if following:
             due = due.where(F.col("requested_at") < F.lit(following).cast("timestamp"))
-        answers.append(rec.answer_requests(due, released_rules(spark, data_dir, instant, rules_path))
+        answers.append(rec.answer_requests(due, released_rules(received, instant, rules_path))
                        .withColumn("released_at", start))
     write_table(reduce(DataFrame.unionByName, answers)
                 .select("request_id", "rank", "released_at", "product", "coverage", "confidence", "lift", "rule"),
                 f"{out_path}/answers")
     valid.unpersist()
+    received.unpersist()
     return read_table_at(spark, f"{out_path}/answers")
 
 

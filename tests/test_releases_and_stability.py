@@ -47,3 +47,10 @@ def test_agreement_of_segmentations(spark, a, b, common, ari):
     rows = segment_agreement(table(a), table(b)).collect()
     assert {r["product"]: (r.segment_a, r.segment_b) for r in rows} == {p: (a.get(p), b.get(p)) for p in a | b}
     assert all(r.n_common == common and r.ari == (None if ari is None else pytest.approx(ari)) for r in rows)
+
+
+def test_releases_are_mined_from_baskets_cleaned_once(spark, small_dir, monkeypatch):
+    calls = []
+    monkeypatch.setattr(recommend_jobs, "clean_feed", lambda *args, **kwargs: calls.append(1) or clean_feed(*args, **kwargs))
+    recommend_jobs.recommend_from_rule_releases(spark, small_dir)
+    assert len(calls) == 1
